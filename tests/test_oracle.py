@@ -58,9 +58,11 @@ CASES = {
 ORDERED = {"top_brands", "category_leaderboard", "segment_distribution"}
 # Brand means that land on a rounding half may round either way depending
 # on summation order, so these compare within 0.01.
-# A flipped mean can in turn move a brand's rank, so ranks get more room;
-# test_brand_ranks checks the ranking itself exactly.
-TOLERANT = {"brand_dimension": 0.0101, "brand_analysis": 5.0}
+# Brand means are exact decimal means rounded half to even; a double mean
+# on a rounding half may land 0.01 away, which may in turn move ranks, so
+# ranks are left to test_brand_ranks, which checks them exactly.
+TOLERANT = {"brand_dimension": 0.0101, "brand_analysis": 0.0101}
+RANKS = ["rang_score", "rang_catalogue"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -68,7 +70,11 @@ TOLERANT = {"brand_dimension": 0.0101, "brand_analysis": 5.0}
 def test_matches_duckdb(spark, small_dir, odd_dir, name, which):
     data_dir = small_dir if which == "small" else odd_dir
     job, sql = CASES[name]
-    assert_same(job(spark, data_dir), duck(data_dir), sql, ordered=name in ORDERED,
+    result = job(spark, data_dir)
+    if name == "brand_analysis":
+        result = result.drop(*RANKS)
+        sql = f"SELECT * EXCLUDE ({', '.join(RANKS)}) FROM ({sql})"
+    assert_same(result, duck(data_dir), sql, ordered=name in ORDERED,
                 tol=TOLERANT.get(name, 0.0))
 
 

@@ -34,3 +34,41 @@ def round_away(col: Column | str, digits: int) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     scale = float(10 ** digits)
     return F.round(c * scale, 0) / scale
+
+
+# Grouped means are summed as decimals: a double sum depends on the order in
+# which partial sums are merged, so a mean on a rounding half could round
+# differently from one run to the next.  Values beyond the decimal range fall
+# back to the double mean.
+_MEAN_DECIMAL = "decimal(28,12)"
+
+
+def _exact_mean_parts(col: Column | str):
+    c = F.col(col) if isinstance(col, str) else col
+    dec = c.try_cast(_MEAN_DECIMAL)
+    total = F.try_sum(dec)
+    exact_ok = (F.count(dec) == F.count(c)) & total.isNotNull()
+    return c, total / F.count(c), exact_ok
+
+
+def mean_round_even(col: Column | str, digits: int) -> Column:
+    """Mean of a group rounded half to even at ``digits`` decimals."""
+    c, exact, ok = _exact_mean_parts(col)
+    return F.when(ok, F.bround(exact, digits).cast("double")).otherwise(
+        round_even(F.avg(c), digits))
+
+
+def mean_round_away(col: Column | str, digits: int) -> Column:
+    """Mean of a group rounded half away from zero at ``digits`` decimals."""
+    c, exact, ok = _exact_mean_parts(col)
+    return F.when(ok, F.round(exact, digits).cast("double")).otherwise(
+        round_away(F.avg(c), digits))
+
+
+def mean_round_away_sql(col: str, digits: int) -> str:
+    """``mean_round_away`` as Spark SQL text, for the SQL models."""
+    dec = f"TRY_CAST({col} AS DECIMAL(28,12))"
+    scale = 10 ** digits
+    return (f"CASE WHEN COUNT({dec}) = COUNT({col}) AND TRY_SUM({dec}) IS NOT NULL "
+            f"THEN CAST(ROUND(TRY_SUM({dec}) / COUNT({col}), {digits}) AS DOUBLE) "
+            f"ELSE ROUND(AVG({col}) * {scale}, 0) / {scale} END")

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.functions.numbers import mean_round_away_sql
+
 STAGING_CLEAN = """
 SELECT name AS nom_produit, brand AS marque, label AS categorie,
        price AS prix, `rank` AS score, segment_prix, score_popularite,
@@ -47,17 +49,17 @@ JOIN score_ranks s ON d.score_moyen <=> s.score_moyen
 JOIN size_ranks c ON d.nb_produits <=> c.nb_produits
 """
 
-CATEGORY_ANALYSIS = """
+CATEGORY_ANALYSIS = f"""
 SELECT label AS categorie,
        COUNT(*) AS nb_produits,
-       ROUND(AVG(price) * 100, 0) / 100 AS prix_moyen,
-       ROUND(AVG(`rank`) * 100, 0) / 100 AS score_moyen,
+       {mean_round_away_sql("price", 2)} AS prix_moyen,
+       {mean_round_away_sql("`rank`", 2)} AS score_moyen,
        ROUND(MIN(price) * 100, 0) / 100 AS prix_min,
        ROUND(MAX(price) * 100, 0) / 100 AS prix_max,
        COUNT_IF(est_premium = 1) AS nb_produits_premium,
        ROUND(CAST(COUNT_IF(est_premium = 1) AS DOUBLE) * 100 / COUNT(*) * 10, 0) / 10
          AS pct_premium
-FROM {fait_produits}
+FROM {{fait_produits}}
 GROUP BY label
 """
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.numbers import round_away
+from vitrine.functions.numbers import mean_round_away
 
 TOP_BRANDS = 5
 
@@ -31,8 +31,8 @@ def segment_distribution(fact: DataFrame) -> DataFrame:
     first; invalid segment values form their own groups."""
     return (fact.groupBy("segment_prix")
             .agg(F.count(F.lit(1)).alias("nb_produits"),
-                 round_away(F.avg("price"), 2).alias("prix_moyen"),
-                 round_away(F.avg("rank"), 2).alias("score_moyen"))
+                 mean_round_away("price", 2).alias("prix_moyen"),
+                 mean_round_away("rank", 2).alias("score_moyen"))
             .orderBy(F.col("prix_moyen").asc_nulls_last(), F.col("segment_prix").asc_nulls_last()))
 
 
@@ -52,8 +52,8 @@ def warehouse_summary(fact: DataFrame, dim_marques: DataFrame,
         F.coalesce(F.sum("p"), F.lit(0)).cast("long").alias("nb_produits"),
         F.coalesce(F.sum("m"), F.lit(0)).cast("long").alias("nb_marques"),
         F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("nb_categories"),
-        round_away(F.avg("x"), 2).alias("prix_moyen"),
-        round_away(F.avg("y"), 2).alias("score_moyen"))
+        mean_round_away("x", 2).alias("prix_moyen"),
+        mean_round_away("y", 2).alias("score_moyen"))
 
 
 def share_within(df: DataFrame, group: str, count: str = "nb_produits",

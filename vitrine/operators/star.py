@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.numbers import round_even
+from vitrine.functions.numbers import mean_round_even
 from vitrine.functions.ordering import dense_ids
 from vitrine.schemas import FACT_COLUMNS
 
@@ -28,8 +28,8 @@ def brand_dimension(enriched: DataFrame) -> DataFrame:
     code-point order of the brand."""
     per_brand = enriched.groupBy(F.col("brand").alias("marque")).agg(
         F.count("name").alias("nb_produits"),
-        round_even(F.avg("price"), 2).alias("prix_moyen"),
-        round_even(F.avg("rank"), 2).alias("score_moyen"))
+        mean_round_even("price", 2).alias("prix_moyen"),
+        mean_round_even("rank", 2).alias("score_moyen"))
     return dense_ids(per_brand, [F.col("marque").asc_nulls_last()], "marque_id").select(
         "marque", "nb_produits", "prix_moyen", "score_moyen", "marque_id")
 
