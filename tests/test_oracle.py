@@ -54,6 +54,22 @@ CASES = {
     "check_with_threshold": (J.check_with_threshold, S.CHECK_WITH_THRESHOLD_SQL),
     "quality_report": (J.quality_report, S.QUALITY_REPORT_SQL),
     "quality_gate": (J.quality_gate, S.QUALITY_GATE_SQL),
+    "brand_category_matrix": (J.brand_category_matrix, S.BRAND_CATEGORY_MATRIX_SQL),
+    "segment_by_category": (J.segment_by_category, S.SEGMENT_BY_CATEGORY_SQL),
+    "premium_share_by_brand": (J.premium_share_by_brand, S.PREMIUM_SHARE_BY_BRAND_SQL),
+    "skin_type_coverage": (J.skin_type_coverage, S.SKIN_TYPE_COVERAGE_SQL),
+    "brand_name_variants": (J.brand_name_variants, S.BRAND_NAME_VARIANTS_SQL),
+    "feed_file_audit": (J.feed_file_audit, S.FEED_FILE_AUDIT_SQL),
+    "source_quality_scorecard": (J.source_quality_scorecard, S.SOURCE_QUALITY_SCORECARD_SQL),
+    "duplicate_listing_groups": (J.duplicate_listing_groups, S.DUPLICATE_LISTING_GROUPS_SQL),
+    "ingredient_frequency": (J.ingredient_frequency, S.INGREDIENT_FREQUENCY_SQL),
+    "top_ingredients_per_category": (J.top_ingredients_per_category,
+                                     S.TOP_INGREDIENTS_PER_CATEGORY_SQL),
+    "approx_top_ingredients": (J.approx_top_ingredients, S.APPROX_TOP_INGREDIENTS_SQL),
+    "ingredient_pair_support": (J.ingredient_pair_support, S.INGREDIENT_PAIR_SUPPORT_SQL),
+    "current_price_snapshot": (J.current_price_snapshot, S.CURRENT_PRICE_SNAPSHOT_SQL),
+    "price_change_events": (J.price_change_events, S.PRICE_CHANGE_EVENTS_SQL),
+    "price_outliers": (J.price_outliers, S.PRICE_OUTLIERS_SQL),
 }
 ORDERED = {"top_brands", "category_leaderboard", "segment_distribution"}
 # Brand means that land on a rounding half may round either way depending
@@ -61,7 +77,8 @@ ORDERED = {"top_brands", "category_leaderboard", "segment_distribution"}
 # Brand means are exact decimal means rounded half to even; a double mean
 # on a rounding half may land 0.01 away, which may in turn move ranks, so
 # ranks are left to test_brand_ranks, which checks them exactly.
-TOLERANT = {"brand_dimension": 0.0101, "brand_analysis": 0.0101}
+TOLERANT = {"brand_dimension": 0.0101, "brand_analysis": 0.0101,
+            "brand_category_matrix": 0.0101}
 RANKS = ["rang_score", "rang_catalogue"]
 
 

@@ -278,3 +278,159 @@ def quality_report(spark, data_dir):
 
 def quality_gate(spark, data_dir):
     return quality.quality_gate(quality_suite(spark, data_dir))
+
+
+# ------------------------------------------------------------- warehouse
+
+def _warehouse(spark: SparkSession, root: str | None = None):
+    from vitrine.plans.warehouse import Warehouse
+    wh = Warehouse(spark, root or fresh_dir(spark, "warehouse"))
+    wh.create_layers()
+    return wh
+
+
+def full_refresh_load(spark, data_dir, root: str | None = None, replace: bool = True):
+    """Load the staging table by full refresh and return it as stored."""
+    wh = _warehouse(spark, root)
+    wh.full_refresh_load(staging_table(spark, data_dir), "staging", "stg_produits",
+                         replace=replace)
+    return spark.table("staging.stg_produits")
+
+
+def load_star(spark: SparkSession, data_dir: str, wh) -> DataFrame:
+    """Load the four tables: staging first, then the dimensions and the fact
+    derived from the stored staging table, so cleaning runs once."""
+    from vitrine.plans.warehouse import layer_of
+    manifest = [("staging", "stg_produits",
+                 wh.full_refresh_load(staging_table(spark, data_dir), "staging", "stg_produits"))]
+    built = star.split_star(spark.table("staging.stg_produits"))
+    for name in ("dim_marques", "dim_categories", "fait_produits"):
+        layer = layer_of(name)
+        manifest.append((layer, name, wh.full_refresh_load(getattr(built, name), layer, name)))
+    return spark.createDataFrame(manifest, "layer string, table_name string, nb_lignes bigint")
+
+
+def layered_load(spark, data_dir, root: str | None = None):
+    return load_star(spark, data_dir, _warehouse(spark, root))
+
+
+def load_row_counts(spark, data_dir, root: str | None = None):
+    """Rows read back from each stored table after a layered load."""
+    from vitrine.plans.warehouse import layer_of
+    wh = _warehouse(spark, root)
+    load_star(spark, data_dir, wh)
+    counts = [(t, wh.load_row_count(layer_of(t), t))
+              for t in ("stg_produits", "dim_marques", "dim_categories", "fait_produits")]
+    return spark.createDataFrame(counts, "table_name string, nb_lignes bigint")
+
+
+def publish_models(spark, data_dir, root: str | None = None):
+    """Load the tables, then publish the five views over them."""
+    wh = _warehouse(spark, root)
+    load_star(spark, data_dir, wh)
+    return wh.publish_models()
+
+
+def catalogue_refresh(spark, data_dir, root: str | None = None):
+    """The whole run: ingest and profile, build and load the four tables,
+    publish the views, run the ten checks on the stored tables and gate.
+
+    Returns the run summary; ``run_catalogue_refresh`` also ends the job
+    as failed when a check fails."""
+    from vitrine.plans.jobs import refresh
+    return refresh(spark, os.path.join(data_dir, CATALOGUE), root).summary
+
+
+# ------------------------------------------------------------- analytics
+
+def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.clean_catalogue(lines(spark, data_dir))
+
+
+def brand_category_matrix(spark, data_dir):
+    from vitrine.operators.catalogue_stats import brand_category_matrix as run
+    return run(cleaned(spark, data_dir))
+
+
+def segment_by_category(spark, data_dir):
+    from vitrine.operators.catalogue_stats import segment_by_category as run
+    return run(enriched(spark, data_dir))
+
+
+def premium_share_by_brand(spark, data_dir):
+    from vitrine.operators.catalogue_stats import premium_share_by_brand as run
+    return run(enriched(spark, data_dir))
+
+
+def skin_type_coverage(spark, data_dir):
+    from vitrine.operators.catalogue_stats import skin_type_coverage as run
+    return run(cleaned(spark, data_dir))
+
+
+def brand_name_variants(spark, data_dir):
+    from vitrine.operators.catalogue_stats import brand_name_variants as run
+    return run(cleaned(spark, data_dir))
+
+
+def feed_file_audit(spark, data_dir):
+    from vitrine.operators.feeds import feed_file_audit as run
+    return run(feed_files(spark, data_dir), lines(spark, data_dir))
+
+
+def source_quality_scorecard(spark, data_dir):
+    from vitrine.operators.feeds import source_quality_scorecard as run
+    return run(feed_files(spark, data_dir), lines(spark, data_dir))
+
+
+def duplicate_listing_groups(spark, data_dir):
+    from vitrine.operators.feeds import duplicate_listing_groups as run
+    return run(lines(spark, data_dir))
+
+
+def ingredient_frequency(spark, data_dir):
+    from vitrine.operators.ingredients import ingredient_frequency as run
+    return run(cleaned(spark, data_dir))
+
+
+def top_ingredients_per_category(spark, data_dir):
+    from vitrine.operators.ingredients import top_ingredients_per_category as run
+    return run(cleaned(spark, data_dir))
+
+
+def ingredient_pair_support(spark, data_dir):
+    from vitrine.operators.ingredients import ingredient_pair_support as run
+    return run(cleaned(spark, data_dir))
+
+
+def approx_top_ingredients(spark, data_dir):
+    from vitrine.operators.ingredients import approx_top_ingredients as run
+    return run(cleaned(spark, data_dir))
+
+
+def observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.valid_observations(lines(spark, data_dir))
+
+
+def current_price_snapshot(spark, data_dir):
+    from vitrine.operators.prices import current_price_snapshot as run
+    return run(observations(spark, data_dir))
+
+
+def price_change_events(spark, data_dir):
+    from vitrine.operators.prices import price_change_events as run
+    return run(observations(spark, data_dir))
+
+
+def price_outliers(spark, data_dir):
+    from vitrine.operators.prices import price_outliers as run
+    return run(cleaned(spark, data_dir))
+
+
+def approx_price_quantiles_by_category(spark, data_dir):
+    from vitrine.operators.prices import approx_price_quantiles_by_category as run
+    return run(cleaned(spark, data_dir))
+
+
+def approx_distinct_products_by_brand(spark, data_dir):
+    from vitrine.operators.prices import approx_distinct_products_by_brand as run
+    return run(cleaned(spark, data_dir))

@@ -270,3 +270,115 @@ FROM suite"""
 QUALITY_GATE_SQL = _suite_sql(0) + """
 SELECT count_if(statut = 'FAIL') = 0 AS succes, CAST(count_if(statut = 'FAIL') AS BIGINT) AS nb_echecs
 FROM suite"""
+
+# ------------------------------------------------------------- analytics
+
+BRAND_CATEGORY_MATRIX_SQL = f"""WITH {CLEAN}
+SELECT brand AS marque, label AS categorie, count(*) AS nb_produits,
+       round(avg(price), 2) AS prix_moyen, round(avg("rank"), 2) AS score_moyen
+FROM clean GROUP BY brand, label"""
+SEGMENT_BY_CATEGORY_SQL = f"""WITH {ENRICHED}
+SELECT label AS categorie, segment_prix, count(*) AS nb_produits,
+       count(*) / sum(count(*)) OVER (PARTITION BY label) AS part
+FROM enriched GROUP BY label, segment_prix"""
+PREMIUM_SHARE_BY_BRAND_SQL = f"""WITH {ENRICHED}
+SELECT brand AS marque, count(*) AS nb_produits,
+       CAST(count_if(est_premium = 1) AS BIGINT) AS nb_produits_premium,
+       round(count_if(est_premium = 1) * 100.0 / count(*), 1) AS pct_premium
+FROM enriched GROUP BY brand"""
+SKIN_TYPE_COVERAGE_SQL = f"WITH {CLEAN} " + " UNION ALL ".join(
+    f"SELECT label AS categorie, '{t}' AS type_peau, count(*) AS nb_produits, "
+    f"CAST(count_if({t} = 1) AS BIGINT) AS nb_compatibles, count_if({t} = 1) / count(*) AS part "
+    f"FROM clean GROUP BY label" for t in _FLAGS)
+BRAND_NAME_VARIANTS_SQL = f"""WITH {CLEAN},
+s AS (SELECT brand AS variante, lower(brand) AS k, count(*) AS nb_lignes FROM clean GROUP BY brand),
+g AS (SELECT *, count(*) OVER (PARTITION BY k) AS n,
+             first(variante ORDER BY nb_lignes DESC, variante) OVER (PARTITION BY k) AS marque_canonique
+      FROM s)
+SELECT variante, marque_canonique, nb_lignes FROM g WHERE n >= 2"""
+
+_PER_LINE = f"""{CLEAN},
+per_line AS (SELECT l.file_id, l.line_no, count(*) AS copies,
+                    bool_or(epoch_us(f.delivered_at) - epoch_us(l.observed_at) > 259200000000) AS late
+             FROM lines l JOIN feed_files f USING (file_id) GROUP BY l.file_id, l.line_no),
+per_file AS (SELECT file_id, count(*) AS lues, count_if(copies > 1) AS doublees,
+                    count_if(late) AS tardives FROM per_line GROUP BY file_id),
+kept AS (SELECT file_id, count(*) AS retenues FROM clean GROUP BY file_id)"""
+FEED_FILE_AUDIT_SQL = f"""WITH {_PER_LINE}
+SELECT f.file_id, f.source_name, f.declared_rows,
+       CAST(coalesce(p.lues, 0) AS BIGINT) AS lignes_lues,
+       CAST(coalesce(p.doublees, 0) AS BIGINT) AS lignes_doublees,
+       CAST(coalesce(k.retenues, 0) AS BIGINT) AS lignes_retenues,
+       f.declared_rows = coalesce(p.lues, 0) AS concorde
+FROM feed_files f LEFT JOIN per_file p USING (file_id) LEFT JOIN kept k USING (file_id)"""
+SOURCE_QUALITY_SCORECARD_SQL = f"""WITH {_PER_LINE},
+pf AS (SELECT f.source_name, coalesce(p.lues, 0) AS lues, coalesce(p.tardives, 0) AS tardives,
+              coalesce(k.retenues, 0) AS retenues
+       FROM feed_files f LEFT JOIN per_file p USING (file_id) LEFT JOIN kept k USING (file_id))
+SELECT source_name, count(*) AS nb_fichiers, CAST(sum(lues) AS BIGINT) AS nb_lignes,
+       CASE WHEN sum(lues) > 0 THEN sum(lues - retenues) / sum(lues) ELSE 0.0 END AS part_rejetees,
+       CASE WHEN sum(lues) > 0 THEN sum(tardives) / sum(lues) ELSE 0.0 END AS part_tardives
+FROM pf GROUP BY source_name"""
+DUPLICATE_LISTING_GROUPS_SQL = f"""WITH {LINES},
+g AS (SELECT brand, name, count(*) AS nb_occurrences, count(DISTINCT file_id) AS nb_fichiers,
+             arg_min(file_id, (file_id, line_no)) AS first_file_id,
+             arg_min(line_no, (file_id, line_no)) AS first_line_no
+      FROM lines GROUP BY {_FEED})
+SELECT first_file_id, first_line_no, brand, name, nb_occurrences, nb_fichiers
+FROM g WHERE nb_occurrences >= 2"""
+
+_PIECES = f"""pieces AS (
+  SELECT file_id, line_no, label, unnest(list_distinct(list_filter(
+           list_transform(string_split(ingredients, ','), lambda x: trim(x, {_WS})),
+           lambda x: x <> ''))) AS ingredient
+  FROM clean WHERE ingredients IS NOT NULL)"""
+INGREDIENT_FREQUENCY_SQL = f"""WITH {CLEAN}, {_PIECES}
+SELECT ingredient, count(*) AS nb_produits FROM pieces GROUP BY ingredient"""
+TOP_INGREDIENTS_PER_CATEGORY_SQL = f"""WITH {CLEAN}, {_PIECES},
+c AS (SELECT label, ingredient, count(*) AS nb_produits FROM pieces GROUP BY label, ingredient)
+SELECT label AS categorie,
+       CAST(row_number() OVER (PARTITION BY label ORDER BY nb_produits DESC, ingredient) AS BIGINT) AS rang,
+       ingredient, nb_produits
+FROM c QUALIFY rang <= 10"""
+APPROX_TOP_INGREDIENTS_SQL = f"""WITH {CLEAN}, {_PIECES}
+SELECT ingredient, count(*) AS nb_produits_approx FROM pieces GROUP BY ingredient
+ORDER BY nb_produits_approx DESC, ingredient LIMIT 20"""
+INGREDIENT_PAIR_SUPPORT_SQL = f"""WITH {CLEAN}, {_PIECES},
+n AS (SELECT count(*) AS n FROM clean),
+pairs AS (SELECT a.ingredient AS ingredient_a, b.ingredient AS ingredient_b, count(*) AS nb_produits
+          FROM pieces a JOIN pieces b ON a.file_id = b.file_id AND a.line_no = b.line_no
+               AND a.ingredient < b.ingredient
+          GROUP BY 1, 2)
+SELECT ingredient_a, ingredient_b, nb_produits, nb_produits / n.n AS support
+FROM pairs, n WHERE nb_produits >= 0.01 * n.n"""
+
+_OBSERVATIONS = f"""{LINES},
+obs AS (SELECT DISTINCT file_id, line_no, observed_at,
+               trim(coalesce(label, 'nan'), {_WS}) AS label,
+               trim(brand, {_WS}) AS brand, trim(name, {_WS}) AS name,
+               {_parse('price')} AS price, {_parse('"rank"')} AS "rank"
+        FROM lines WHERE name IS NOT NULL AND brand IS NOT NULL),
+valid AS (SELECT * FROM obs WHERE price > 0 AND "rank" BETWEEN 0 AND 5)"""
+CURRENT_PRICE_SNAPSHOT_SQL = f"""WITH {_OBSERVATIONS}
+SELECT brand, name, label, price, "rank", observed_at, file_id, line_no, nb_observations
+FROM (SELECT *, row_number() OVER (PARTITION BY brand, name
+                                   ORDER BY observed_at DESC, file_id DESC, line_no DESC) AS rn,
+             count(*) OVER (PARTITION BY brand, name) AS nb_observations FROM valid)
+WHERE rn = 1"""
+PRICE_CHANGE_EVENTS_SQL = f"""WITH {_OBSERVATIONS}
+SELECT brand, name, file_id, line_no, observed_at, ancien_prix, price AS nouveau_prix
+FROM (SELECT *, lag(price) OVER (PARTITION BY brand, name
+                                 ORDER BY observed_at, file_id, line_no) AS ancien_prix FROM valid)
+WHERE ancien_prix IS NOT NULL AND ancien_prix <> price"""
+PRICE_OUTLIERS_SQL = f"""WITH {CLEAN},
+m AS (SELECT brand, label, median(price) AS mediane FROM clean GROUP BY brand, label HAVING count(*) >= 5)
+SELECT c.file_id, c.line_no, c.brand, c.label, c.price, m.mediane
+FROM clean c JOIN m USING (brand, label)
+WHERE c.price > 3 * m.mediane OR c.price < m.mediane / 3"""
+
+LAYERED_LOAD_SQL = f"""WITH {BRAND_DIM},
+cats AS (SELECT DISTINCT label FROM enriched)
+SELECT 'staging' AS layer, 'stg_produits' AS table_name, count(*) AS nb_lignes FROM enriched
+UNION ALL SELECT 'dimensions', 'dim_marques', count(*) FROM dim_marques
+UNION ALL SELECT 'dimensions', 'dim_categories', count(*) FROM cats
+UNION ALL SELECT 'mart', 'fait_produits', count(*) FROM enriched"""
