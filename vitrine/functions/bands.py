@@ -55,8 +55,7 @@ def premium_flag(price: Column | str, threshold: float = PREMIUM_PRICE) -> Colum
 def ingredient_count(ingredients: Column | str) -> Column:
     """Number of comma-separated pieces: commas + 1, or 0 without a list."""
     s = _col(ingredients)
-    commas = F.length(s) - F.length(F.regexp_replace(s, ",", ""))
-    return F.coalesce(commas + 1, F.lit(0)).cast("long")
+    return F.when(s.isNull(), 0).otherwise(F.size(F.split(s, ",", -1))).cast("long")
 
 
 def skin_type_count(flags: Sequence[str]) -> Column:

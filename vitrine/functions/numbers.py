@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import strip_ws
+from vitrine.functions.text import WHITESPACE
 
 # A plain number: optional sign, digits with an optional point (or a point
 # and digits), optional exponent.  NaN, infinity, currency signs and
@@ -13,12 +13,17 @@ from vitrine.functions.text import strip_ws
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
 
+_WS_CLASS = "[" + "".join(f"\\u{ord(c):04x}" for c in WHITESPACE) + "]*"
+# The same number with optional white space around it; group 1 is the
+# number itself, so one regular-expression pass both checks and strips.
+PADDED_NUMBER_PATTERN = (
+    "^" + _WS_CLASS + r"([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)" + _WS_CLASS + "$")
+
 
 def parse_number(col: Column | str) -> Column:
     """Double value of a text that is a plain number once stripped, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    s = strip_ws(c.cast("string"))
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    return F.regexp_extract(c.cast("string"), PADDED_NUMBER_PATTERN, 1).try_cast("double")
 
 
 def round_even(col: Column | str, digits: int) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import parse_number
+from vitrine.functions.positions import pack_position, unpack_file_id, unpack_line_no
 from vitrine.functions.text import strip_ws, to_text
 from vitrine.schemas import FEED_COLUMNS, POSITION, SKIN_TYPES
 
@@ -48,11 +49,17 @@ def rating_ok(rank: Column) -> Column:
 
 def first_of_listings(lines: DataFrame) -> DataFrame:
     """One row per distinct listing (equal feed columns, null equal to null)
-    with the first position at which it occurs and how often it occurs."""
-    first = F.min(F.struct("file_id", "line_no", "observed_at")).alias("_first")
+    with the first position at which it occurs and how often it occurs.
+
+    The position is packed into one long so the aggregate stays hash-based;
+    its partial aggregation reduces a listing repeated many times to one row
+    per task before the shuffle."""
+    pos = pack_position()
     return (lines.groupBy(*FEED_COLUMNS)
-            .agg(first, F.count(F.lit(1)).alias("nb_occurrences"))
-            .select("_first.file_id", "_first.line_no", "_first.observed_at",
+            .agg(F.min(pos).alias("_first"), F.min_by("observed_at", pos).alias("observed_at"),
+                 F.count(F.lit(1)).alias("nb_occurrences"))
+            .select(unpack_file_id("_first").alias("file_id"),
+                    unpack_line_no("_first").alias("line_no"), "observed_at",
                     *FEED_COLUMNS, "nb_occurrences"))
 
 

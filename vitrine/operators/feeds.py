@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.positions import pack_position, unpack_file_id, unpack_line_no
 from vitrine.operators.clean import clean_lines, first_of_listings
 from vitrine.schemas import FEED_COLUMNS
 
@@ -77,14 +78,14 @@ def duplicate_listing_groups(lines: DataFrame) -> DataFrame:
     often and in how many files.  Lines are first reduced per (listing,
     file), so neither level moves a hot listing's lines into one task."""
     per_file = lines.groupBy(*FEED_COLUMNS, "file_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_line"))
+        F.count(F.lit(1)).alias("_n"), F.min(pack_position()).alias("_first"))
     groups = per_file.groupBy(*FEED_COLUMNS).agg(
         F.sum("_n").cast("long").alias("nb_occurrences"),
         F.count(F.lit(1)).alias("nb_fichiers"),
-        F.min(F.struct("file_id", "_line")).alias("_first"))
+        F.min("_first").alias("_first"))
     return groups.where(F.col("nb_occurrences") >= 2).select(
-        F.col("_first.file_id").alias("first_file_id"),
-        F.col("_first._line").alias("first_line_no"),
+        unpack_file_id("_first").alias("first_file_id"),
+        unpack_line_no("_first").alias("first_line_no"),
         "brand", "name", "nb_occurrences", "nb_fichiers")
 
 

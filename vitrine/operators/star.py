@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import mean_round_even
 from vitrine.functions.ordering import dense_ids
+from vitrine.functions.positions import pack_position
 from vitrine.schemas import FACT_COLUMNS
 
 STAGING_COLUMNS = ["file_id", "line_no", "observed_at", "label", "brand", "name",
@@ -38,9 +39,8 @@ def category_dimension(enriched: DataFrame) -> DataFrame:
     """One row per label with an id 1..n in order of first appearance, the
     smallest source position (file_id, line_no) at which the label occurs."""
     first = enriched.groupBy(F.col("label").alias("categorie")).agg(
-        F.min(F.struct("file_id", "line_no")).alias("_first"))
-    order = [F.col("_first.file_id").asc_nulls_last(), F.col("_first.line_no").asc_nulls_last(),
-             F.col("categorie").asc_nulls_last()]
+        F.min(pack_position()).alias("_first"))
+    order = [F.col("_first").asc_nulls_last(), F.col("categorie").asc_nulls_last()]
     return dense_ids(first, order, "categorie_id").select("categorie", "categorie_id")
 
 
