@@ -70,6 +70,7 @@ CASES = {
     "current_price_snapshot": (J.current_price_snapshot, S.CURRENT_PRICE_SNAPSHOT_SQL),
     "price_change_events": (J.price_change_events, S.PRICE_CHANGE_EVENTS_SQL),
     "price_outliers": (J.price_outliers, S.PRICE_OUTLIERS_SQL),
+    "near_duplicate_products": (J.near_duplicate_products, S.NEAR_DUPLICATE_PRODUCTS_SQL),
 }
 ORDERED = {"top_brands", "category_leaderboard", "segment_distribution"}
 # Brand means that land on a rounding half may round either way depending

@@ -72,9 +72,15 @@ def ingredient_pair_support(cleaned: DataFrame, min_support: float = PAIR_MIN_SU
     pieces are at most 1/min_support times the mean pieces per row, a
     figure that does not grow with the number of rows; the semi-join that
     applies them is still left to the adaptive planner's measured size."""
-    n_rows = cleaned.count()
+    from vitrine.session import checkpoint_dir
+    checkpoint_dir(cleaned.sparkSession)
+    # The row sets feed three passes (row count, piece counts, pairs), so
+    # they are computed once and kept in reliable storage.
+    rows = cleaned.select("file_id", "line_no", ingredient_set("ingredients").alias("_set"))
+    rows = rows.checkpoint(eager=True)
+    n_rows = rows.count()
     threshold = min_support * n_rows
-    pieces = ingredient_pieces(cleaned, "file_id", "line_no")
+    pieces = rows.select("file_id", "line_no", F.explode("_set").alias("ingredient"))
     frequent = (pieces.groupBy("ingredient").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") >= threshold).select("ingredient"))
     per_row = (pieces.join(frequent, "ingredient", "left_semi")

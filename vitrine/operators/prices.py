@@ -50,15 +50,18 @@ def price_change_events(observations: DataFrame) -> DataFrame:
                     F.col("price").alias("nouveau_prix")))
 
 
-def group_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+def group_medians(rows: DataFrame, keys: list[str], value: str,
+                  numbered: DataFrame | None = None) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values
     for an even count) and the group size.
 
     Rows are numbered in (keys, value) order across the cluster; a group's
     first number and size come from a grouped aggregate, and only the one
     or two middle rows of each group are averaged.  No group is ever held
-    in one task's memory."""
-    numbered = with_sorted_position(rows.select(*keys, value), [*keys, value], "_pos")
+    in one task's memory.  ``numbered`` may pass rows already numbered in
+    that order in a ``_pos`` column."""
+    if numbered is None:
+        numbered = with_sorted_position(rows.select(*keys, value), [*keys, value], "_pos")
     bounds = numbered.groupBy(*keys).agg(F.min("_pos").alias("_start"),
                                          F.count(F.lit(1)).alias("_n"))
     rank = F.col("_pos") - F.col("_start")
@@ -73,8 +76,10 @@ def price_outliers(cleaned: DataFrame, factor: float = OUTLIER_FACTOR,
     median of their (brand, category) group; groups of at least
     ``min_group`` rows only."""
     keys = ["brand", "label"]
-    medians = group_medians(cleaned, keys, "price").where(F.col("nb") >= min_group)
-    flagged = cleaned.join(medians, keys).where(
+    numbered = with_sorted_position(cleaned.select(*keys, "price", "file_id", "line_no"),
+                                    [*keys, "price"], "_pos")
+    medians = group_medians(cleaned, keys, "price", numbered).where(F.col("nb") >= min_group)
+    flagged = numbered.join(medians, keys).where(
         (F.col("price") > factor * F.col("mediane"))
         | (F.col("price") < F.col("mediane") / factor))
     return flagged.select("file_id", "line_no", "brand", "label", "price", "mediane")

@@ -23,14 +23,18 @@ def staging_table(enriched: DataFrame) -> DataFrame:
     return enriched.select(*[c for c in STAGING_COLUMNS if c in enriched.columns])
 
 
-def brand_dimension(enriched: DataFrame) -> DataFrame:
-    """One row per brand: product count (rows with a name), mean price and
-    mean rating rounded half to even at 2 decimals, and an id 1..n in
-    code-point order of the brand."""
-    per_brand = enriched.groupBy(F.col("brand").alias("marque")).agg(
+def brand_rows(enriched: DataFrame) -> DataFrame:
+    """Per brand: product count (rows with a name) and the mean price and
+    mean rating rounded half to even at 2 decimals; no id."""
+    return enriched.groupBy(F.col("brand").alias("marque")).agg(
         F.count("name").alias("nb_produits"),
         mean_round_even("price", 2).alias("prix_moyen"),
         mean_round_even("rank", 2).alias("score_moyen"))
+
+
+def brand_dimension(enriched: DataFrame) -> DataFrame:
+    """The brand rows with an id 1..n in code-point order of the brand."""
+    per_brand = brand_rows(enriched)
     return dense_ids(per_brand, [F.col("marque").asc_nulls_last()], "marque_id").select(
         "marque", "nb_produits", "prix_moyen", "score_moyen", "marque_id")
 

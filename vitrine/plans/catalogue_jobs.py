@@ -208,7 +208,7 @@ def staging_clean(spark, data_dir):
 
 
 def brand_analysis(spark, data_dir):
-    return models.brand_analysis(spark, brand_dimension(spark, data_dir))
+    return models.brand_analysis(spark, star.brand_rows(enriched(spark, data_dir)))
 
 
 def top_brands(spark, data_dir):
@@ -260,12 +260,13 @@ check_premium_implies_price = _check(8)
 
 
 def check_dimension_not_empty(spark, data_dir):
-    return quality.check_not_empty(brand_dimension(spark, data_dir))
+    # Emptiness does not depend on the ids, so the id assignment is skipped.
+    return quality.check_not_empty(star.brand_rows(enriched(spark, data_dir)))
 
 
 def quality_suite(spark, data_dir, threshold: int = 0):
     return quality.quality_suite(spark, product_facts(spark, data_dir),
-                                 brand_dimension(spark, data_dir), threshold)
+                                 star.brand_rows(enriched(spark, data_dir)), threshold)
 
 
 def check_with_threshold(spark, data_dir, threshold: int = THRESHOLD_QUERY_VALUE):
@@ -434,3 +435,13 @@ def approx_price_quantiles_by_category(spark, data_dir):
 def approx_distinct_products_by_brand(spark, data_dir):
     from vitrine.operators.prices import approx_distinct_products_by_brand as run
     return run(cleaned(spark, data_dir))
+
+
+def near_duplicate_products(spark, data_dir):
+    from vitrine.operators.similarity import near_duplicate_products as run
+    return run(cleaned(spark, data_dir))
+
+
+def product_match_components(spark, data_dir):
+    from vitrine.operators.similarity import product_match_components as run
+    return run(cleaned(spark, data_dir))

@@ -382,3 +382,17 @@ SELECT 'staging' AS layer, 'stg_produits' AS table_name, count(*) AS nb_lignes F
 UNION ALL SELECT 'dimensions', 'dim_marques', count(*) FROM dim_marques
 UNION ALL SELECT 'dimensions', 'dim_categories', count(*) FROM cats
 UNION ALL SELECT 'mart', 'fait_produits', count(*) FROM enriched"""
+
+# Every pair of rows sharing a piece, with its exact Jaccard similarity.
+NEAR_DUPLICATE_PRODUCTS_SQL = f"""WITH {CLEAN}, {_PIECES},
+sized AS (SELECT file_id, line_no, ingredient, count(*) OVER (PARTITION BY file_id, line_no) AS n
+          FROM pieces),
+big AS (SELECT * FROM sized WHERE n >= 5),
+inter AS (SELECT a.file_id AS fa, a.line_no AS la, b.file_id AS fb, b.line_no AS lb,
+                 count(*) AS k, any_value(a.n) AS na, any_value(b.n) AS nb
+          FROM big a JOIN big b ON a.ingredient = b.ingredient
+               AND (a.file_id < b.file_id OR (a.file_id = b.file_id AND a.line_no < b.line_no))
+          GROUP BY 1, 2, 3, 4)
+SELECT fa AS file_id_a, la AS line_no_a, fb AS file_id_b, lb AS line_no_b,
+       k / (na + nb - k) AS jaccard
+FROM inter WHERE k / (na + nb - k) >= 0.9"""
