@@ -445,3 +445,20 @@ def near_duplicate_products(spark, data_dir):
 def product_match_components(spark, data_dir):
     from vitrine.operators.similarity import product_match_components as run
     return run(cleaned(spark, data_dir))
+
+
+# -------------------------------------------------------------- learning
+
+def rating_model(spark, data_dir):
+    from vitrine.operators.learning import rating_model as run
+    return run(cleaned(spark, data_dir))
+
+
+def category_from_name(spark, data_dir):
+    from vitrine.operators.learning import category_from_name as run
+    return run(cleaned(spark, data_dir))
+
+
+def price_rating_clusters(spark, data_dir):
+    from vitrine.operators.learning import price_rating_clusters as run
+    return run(cleaned(spark, data_dir))
