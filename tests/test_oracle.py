@@ -71,6 +71,11 @@ CASES = {
     "price_change_events": (J.price_change_events, S.PRICE_CHANGE_EVENTS_SQL),
     "price_outliers": (J.price_outliers, S.PRICE_OUTLIERS_SQL),
     "near_duplicate_products": (J.near_duplicate_products, S.NEAR_DUPLICATE_PRODUCTS_SQL),
+    "full_refresh_load": (J.full_refresh_load, S.STAGING_TABLE_SQL),
+    "layered_load": (J.layered_load, S.LAYERED_LOAD_SQL),
+    "load_row_counts": (J.load_row_counts, S.BUILD_STAR_SQL),
+    "publish_models": (J.publish_models, S.PUBLISH_MODELS_SQL),
+    "catalogue_refresh": (J.catalogue_refresh, S.CATALOGUE_REFRESH_SQL),
 }
 ORDERED = {"top_brands", "category_leaderboard", "segment_distribution"}
 # Brand means that land on a rounding half may round either way depending

@@ -396,3 +396,18 @@ inter AS (SELECT a.file_id AS fa, a.line_no AS la, b.file_id AS fb, b.line_no AS
 SELECT fa AS file_id_a, la AS line_no_a, fb AS file_id_b, lb AS line_no_b,
        k / (na + nb - k) AS jaccard
 FROM inter WHERE k / (na + nb - k) >= 0.9"""
+
+PUBLISH_MODELS_SQL = " UNION ALL ".join(
+    f"SELECT '{v}' AS model, 'ok' AS status" for v in [
+        "staging.stg_produits_clean", "mart.analyse_marques", "mart.analyse_categories",
+        "mart.top_produits_par_categorie", "mart.matrice_prix_score"])
+
+_FACT_CHECKS_ON_BUILD = " UNION ALL ".join(
+    f"SELECT CAST(count_if({p}) AS BIGINT) AS n FROM enriched" for _, p in _FACT_CHECKS)
+CATALOGUE_REFRESH_SQL = f"""WITH {BRAND_DIM},
+checks AS ({_FACT_CHECKS_ON_BUILD}
+           UNION ALL SELECT CASE WHEN count(*) = 0 THEN 1 ELSE 0 END FROM dim_marques)
+SELECT (SELECT count(*) FROM lines) AS nb_lignes_brutes, CAST(4 AS BIGINT) AS nb_tables,
+       CAST(5 AS BIGINT) AS nb_modeles, CAST(count_if(n <= 0) AS BIGINT) AS tests_reussis,
+       CAST(count(*) AS BIGINT) AS tests_total, count_if(n > 0) = 0 AS succes
+FROM checks"""
