@@ -105,7 +105,12 @@ def _normalise(df: DataFrame) -> DataFrame:
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """All six cleaning steps; keeps ``observed_at`` of the kept line."""
-    kept = first_of_listings(lines).where(has_keys())
+    return clean_listings(first_of_listings(lines))
+
+
+def clean_listings(listings: DataFrame) -> DataFrame:
+    """Steps 2-6 on the first line of each listing (``first_of_listings``)."""
+    kept = listings.where(has_keys())
     cleaned = _normalise(kept)
     cleaned = filter_rating_range(filter_positive_price(cleaned))
     return cleaned.select("file_id", "line_no", "observed_at", *CLEAN_COLUMNS[2:])

@@ -15,10 +15,12 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators import clean, features, quality, star
-from vitrine.operators.profile import profile_summary, schema_valid
+from vitrine.operators.profile import schema_valid
+from vitrine.schemas import FEED_COLUMNS
 from vitrine.plans.warehouse import Warehouse, layer_of
 from vitrine.session import fresh_dir
 from vitrine.sources.catalogue import feed_lines, read_catalogue_rows
@@ -26,6 +28,16 @@ from vitrine.sources.catalogue import feed_lines, read_catalogue_rows
 SUMMARY_SCHEMA = ("nb_lignes_brutes bigint, nb_tables bigint, nb_modeles bigint, "
                   "tests_reussis bigint, tests_total bigint, succes boolean")
 REQUIRED = ("name", "brand", "price", "rank")
+PROFILE_SCHEMA = ("nb_lignes bigint, nb_colonnes bigint, doublons bigint, "
+                  "valeurs_manquantes bigint, schema_valide boolean")
+
+
+def listing_profile_metrics():
+    """Feed profile figures computed from grouped listings and their counts."""
+    n = F.col("nb_occurrences")
+    nulls = sum((F.col(c).isNull().cast("long") for c in FEED_COLUMNS), F.lit(0).cast("long"))
+    return [F.sum(n).alias("nb_lignes"), F.sum(n - 1).alias("doublons"),
+            F.sum(nulls * n).alias("valeurs_manquantes")]
 
 
 class MissingColumnsError(ValueError):
@@ -51,13 +63,20 @@ def refresh(spark: SparkSession, catalogue_path: str, root: str | None = None,
     if missing:
         raise MissingColumnsError(f"catalogue lacks {missing}")
     lines = feed_lines(raw)
-    profile_row = profile_summary(lines).first()
-    profile = spark.createDataFrame([profile_row], profile_summary(lines).schema)
+    # The feed profile is observed on the grouped listings while the staging
+    # table is written, so the feed is scanned and shuffled once for both.
+    listings = clean.first_of_listings(lines)
+    feed_profile = Observation("feed_profile")
+    listings = listings.observe(feed_profile, *listing_profile_metrics())
 
     wh.create_layers()
-    enriched = features.enrich(clean.clean_lines(lines))
+    enriched = features.enrich(clean.clean_listings(listings))
     manifest = [("staging", "stg_produits",
                  wh.full_refresh_load(star.staging_table(enriched), "staging", "stg_produits"))]
+    seen = feed_profile.get
+    profile_row = (int(seen["nb_lignes"] or 0), len(FEED_COLUMNS), int(seen["doublons"] or 0),
+                   int(seen["valeurs_manquantes"] or 0), schema_valid(raw))
+    profile = spark.createDataFrame([profile_row], PROFILE_SCHEMA)
     built = star.split_star(spark.table("staging.stg_produits"))
     for name in ("dim_marques", "dim_categories", "fait_produits"):
         layer = layer_of(name)
@@ -79,7 +98,7 @@ def refresh(spark: SparkSession, catalogue_path: str, root: str | None = None,
     checks_df.write.parquet(os.path.join(run_dir, "quality_results"))
 
     summary = spark.createDataFrame(
-        [(int(profile_row["nb_lignes"]), len(manifest), n_models, n_pass, len(checks), success)],
+        [(profile_row[0], len(manifest), n_models, n_pass, len(checks), success)],
         SUMMARY_SCHEMA)
     return RefreshResult(summary, manifest_df, models, checks_df, profile,
                          time.time() - started)
