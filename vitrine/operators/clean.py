@@ -28,8 +28,13 @@ CLEAN_COLUMNS = ["file_id", "line_no", "label", "brand", "name", "price", "rank"
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per source position; a line read twice is kept once."""
-    return lines.dropDuplicates(POSITION)
+    """One row per source position; a line read twice is kept once.
+
+    Lines sharing a position are full copies, so a plain ``distinct``
+    gives one row per position and stays a hash aggregate (dropping
+    duplicates on the position alone would keep a ``first`` buffer per
+    text column and fall back to a sort-based aggregate)."""
+    return lines.distinct()
 
 
 def has_keys() -> Column:

@@ -75,15 +75,20 @@ def similar_sets(rows: DataFrame, threshold: float = JACCARD_THRESHOLD) -> tuple
     prefix = sets.select("set_id", "_block", "_ranks",
                          F.explode(F.slice("_ranks", 1, _prefix_length(size))).alias("_tok"))
     a = prefix.select(F.col("set_id").alias("set_a"), "_block", "_tok",
-                      F.col("_ranks").alias("_ra"))
+                      F.size("_ranks").alias("_na"))
     b = prefix.select(F.col("set_id").alias("set_b"), "_block", "_tok",
-                      F.col("_ranks").alias("_rb"))
-    cand = (a.join(b, ["_block", "_tok"]).where(F.col("set_a") < F.col("set_b"))
-            .select("set_a", "set_b", "_ra", "_rb")
-            # Length filter: a set more than 1/t times larger cannot reach t.
-            .where(F.size("_ra") * _T_NUM <= F.size("_rb") * _T_DEN)
-            .where(F.size("_rb") * _T_NUM <= F.size("_ra") * _T_DEN)
-            .dropDuplicates(["set_a", "set_b"]))
+                      F.size("_ranks").alias("_nb"))
+    # Candidate ids first (narrow longs), then the sets they name.
+    ids = (a.join(b, ["_block", "_tok"]).where(F.col("set_a") < F.col("set_b"))
+           # Length filter: a set more than 1/t times larger cannot reach t.
+           .where(F.col("_na") * _T_NUM <= F.col("_nb") * _T_DEN)
+           .where(F.col("_nb") * _T_NUM <= F.col("_na") * _T_DEN)
+           .select("set_a", "set_b").distinct())
+    ranks = sets.select("set_id", "_ranks")
+    cand = (ids.join(ranks.select(F.col("set_id").alias("set_a"), F.col("_ranks").alias("_ra")),
+                     "set_a")
+            .join(ranks.select(F.col("set_id").alias("set_b"), F.col("_ranks").alias("_rb")),
+                  "set_b"))
     inter = F.size(F.array_intersect("_ra", "_rb"))
     union = F.size("_ra") + F.size("_rb") - inter
     pairs = (cand.select("set_a", "set_b", (inter / union).alias("jaccard"))

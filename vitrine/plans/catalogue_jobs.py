@@ -51,8 +51,8 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _per_line(df: DataFrame, *cols) -> DataFrame:
     """Project first, then keep one row per position: copies of a line are
-    identical, so only the narrow projection is shuffled."""
-    return df.select(*POSITION, *cols).dropDuplicates(POSITION)
+    identical, so a hash ``distinct`` over the narrow projection suffices."""
+    return df.select(*POSITION, *cols).distinct()
 
 
 # ------------------------------------------------------- ingest, profile
