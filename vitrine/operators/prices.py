@@ -95,10 +95,16 @@ def approx_price_quantiles_by_category(cleaned: DataFrame) -> DataFrame:
                     *[F.col("_q")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(QUARTILES)]))
 
 
-def approx_distinct_products_by_brand(cleaned: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Approximate distinct product names per brand from HyperLogLog
-    sketches, which merge across tasks and stay a fixed size per brand
-    however many lines a brand has."""
-    est = F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_k))
+def approx_distinct_products_by_brand(cleaned: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Approximate distinct product names per brand from theta sketches.
+
+    A sketch keeps exact hashes until it holds 2**lg_k distinct names, so
+    small brands are counted exactly; beyond that it samples, with a
+    relative standard error near 1/sqrt(2**lg_k) (1.6%).  Sketches merge
+    across tasks and never grow past their fixed size."""
+    # Sketches skip empty strings, but a blank name is a distinct name here;
+    # a fixed prefix keeps every name non-empty without merging any two.
+    keyed = F.concat(F.lit("n:"), F.col("name"))
+    est = F.theta_sketch_estimate(F.theta_sketch_agg(keyed, lg_k))
     return cleaned.groupBy(F.col("brand").alias("marque")).agg(
         est.cast("long").alias("nb_noms_approx"))
