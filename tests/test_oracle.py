@@ -76,6 +76,9 @@ CASES = {
     "load_row_counts": (J.load_row_counts, S.BUILD_STAR_SQL),
     "publish_models": (J.publish_models, S.PUBLISH_MODELS_SQL),
     "catalogue_refresh": (J.catalogue_refresh, S.CATALOGUE_REFRESH_SQL),
+    "brand_price_index": (J.brand_price_index, S.BRAND_PRICE_INDEX_SQL),
+    "listing_staleness": (J.listing_staleness, S.LISTING_STALENESS_SQL),
+    "source_price_divergence": (J.source_price_divergence, S.SOURCE_PRICE_DIVERGENCE_SQL),
 }
 ORDERED = {"top_brands", "category_leaderboard", "segment_distribution"}
 # Brand means that land on a rounding half may round either way depending
@@ -84,7 +87,7 @@ ORDERED = {"top_brands", "category_leaderboard", "segment_distribution"}
 # on a rounding half may land 0.01 away, which may in turn move ranks, so
 # ranks are left to test_brand_ranks, which checks them exactly.
 TOLERANT = {"brand_dimension": 0.0101, "brand_analysis": 0.0101,
-            "brand_category_matrix": 0.0101}
+            "brand_category_matrix": 0.0101, "brand_price_index": 0.0101}
 RANKS = ["rang_score", "rang_catalogue"]
 
 

@@ -462,3 +462,20 @@ def category_from_name(spark, data_dir):
 def price_rating_clusters(spark, data_dir):
     from vitrine.operators.learning import price_rating_clusters as run
     return run(cleaned(spark, data_dir))
+
+
+# ---------------------------------------------------------------- market
+
+def brand_price_index(spark, data_dir):
+    from vitrine.operators.market import brand_price_index as run
+    return run(cleaned(spark, data_dir))
+
+
+def listing_staleness(spark, data_dir):
+    from vitrine.operators.market import listing_staleness as run
+    return run(observations(spark, data_dir))
+
+
+def source_price_divergence(spark, data_dir):
+    from vitrine.operators.market import source_price_divergence as run
+    return run(observations(spark, data_dir), feed_files(spark, data_dir))

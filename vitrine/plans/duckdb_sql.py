@@ -411,3 +411,24 @@ SELECT (SELECT count(*) FROM lines) AS nb_lignes_brutes, CAST(4 AS BIGINT) AS nb
        CAST(5 AS BIGINT) AS nb_modeles, CAST(count_if(n <= 0) AS BIGINT) AS tests_reussis,
        CAST(count(*) AS BIGINT) AS tests_total, count_if(n > 0) = 0 AS succes
 FROM checks"""
+
+BRAND_PRICE_INDEX_SQL = f"""WITH {CLEAN},
+cat AS (SELECT label, avg(price) AS m FROM clean GROUP BY label),
+b AS (SELECT brand, count(*) AS n, avg(price) AS mean, avg(cat.m) AS expected
+      FROM clean JOIN cat USING (label) GROUP BY brand)
+SELECT brand AS marque, n AS nb_produits, round(mean, 2) AS prix_moyen,
+       round(expected, 2) AS prix_attendu, round(mean / expected, 3) AS indice_prix FROM b"""
+LISTING_STALENESS_SQL = f"""WITH {_OBSERVATIONS},
+mx AS (SELECT max(epoch_us(observed_at)) AS m FROM valid)
+SELECT brand, name, max(observed_at) AS derniere_observation, count(*) AS nb_observations,
+       CAST(floor(((SELECT m FROM mx) - epoch_us(max(observed_at))) / 86400000000) AS BIGINT)
+         AS jours_sans_observation
+FROM valid GROUP BY brand, name"""
+SOURCE_PRICE_DIVERGENCE_SQL = f"""WITH {_OBSERVATIONS},
+cur AS (SELECT brand, name, source_name,
+               arg_max(price, (observed_at, v.file_id, line_no)) AS price
+        FROM valid v JOIN feed_files f ON v.file_id = f.file_id
+        GROUP BY brand, name, source_name)
+SELECT brand, name, count(*) AS nb_sources, min(price) AS prix_min, max(price) AS prix_max,
+       max(price) / min(price) AS ecart_relatif
+FROM cur GROUP BY brand, name HAVING count(*) >= 2"""

@@ -116,3 +116,24 @@ def run_catalogue_refresh(spark: SparkSession, catalogue_path: str,
 
 
 __all__ = ["refresh", "run_catalogue_refresh", "RefreshResult", "schema_valid"]
+
+
+@dataclass
+class Ingested:
+    """A read feed and its profile: lines with tokens as nulls, the
+    expected-column check, the one-row summary, missing values per column
+    and inferred types.  All are lazy DataFrames."""
+    lines: DataFrame
+    schema_check: DataFrame
+    summary: DataFrame
+    nulls: DataFrame
+    types: DataFrame
+
+
+def ingest(spark: SparkSession, catalogue_path: str) -> Ingested:
+    """Read catalogue lines with the declared schema and profile them."""
+    from vitrine.operators import profile
+    raw = read_catalogue_rows(spark, catalogue_path)
+    lines = feed_lines(raw)
+    return Ingested(lines, profile.schema_check(spark, raw), profile.profile_summary(lines),
+                    profile.profile_nulls(lines), profile.profile_types(lines))
