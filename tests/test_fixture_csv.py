@@ -2,7 +2,6 @@
 built end to end.  The rows are made up for the test."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from vitrine.operators import clean, features, models, profile, reports, star
 from vitrine.sources import feed_lines, read_catalogue_csv
@@ -129,4 +128,3 @@ def test_quarantine_reasons(lines):
     assert reasons == {10: "duplicate", 13: "missing_key", 14: "missing_key", 20: "missing_key",
                        15: "bad_price", 16: "bad_price", 17: "bad_price",
                        18: "bad_rating", 19: "bad_rating"}
-    assert F is not None

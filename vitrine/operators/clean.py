@@ -97,7 +97,7 @@ def filter_rating_range(df: DataFrame) -> DataFrame:
     return df.where(rating_ok(F.col("rank")))
 
 
-def _normalise(df: DataFrame) -> DataFrame:
+def normalise(df: DataFrame) -> DataFrame:
     """Steps 3 and 4 on lines that still have raw text fields."""
     return df.withColumns({
         "label": to_text("label"),
@@ -116,7 +116,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 def clean_listings(listings: DataFrame) -> DataFrame:
     """Steps 2-6 on the first line of each listing (``first_of_listings``)."""
     kept = listings.where(has_keys())
-    cleaned = _normalise(kept)
+    cleaned = normalise(kept)
     cleaned = filter_rating_range(filter_positive_price(cleaned))
     return cleaned.select("file_id", "line_no", "observed_at", *CLEAN_COLUMNS[2:])
 
@@ -129,12 +129,12 @@ def clean_catalogue(lines: DataFrame) -> DataFrame:
 def valid_observations(lines: DataFrame) -> DataFrame:
     """Steps 2-6 without the repeat removal: every distinct line with a
     name, brand, positive price and in-range rating, trimmed and parsed."""
-    obs = _normalise(drop_missing_keys(lines))
+    obs = normalise(drop_missing_keys(lines))
     obs = filter_rating_range(filter_positive_price(obs))
     return distinct_lines(obs)
 
 
-def _verdicts(df: DataFrame) -> DataFrame:
+def verdicts(df: DataFrame) -> DataFrame:
     price = parse_number("price")
     rank = parse_number("rank")
     return df.withColumns({
@@ -152,7 +152,7 @@ def cleaning_audit(lines: DataFrame) -> DataFrame:
 
     Identical lines are grouped with a count first, so the whole audit is
     one partially aggregated shuffle and one tiny final aggregate."""
-    groups = _verdicts(first_of_listings(lines))
+    groups = verdicts(first_of_listings(lines))
     k, p, r = F.col("_keys_ok"), F.col("_price_ok"), F.col("_rating_ok")
     totals = groups.agg(
         F.coalesce(F.sum("nb_occurrences"), F.lit(0)).alias("n_read"),
@@ -184,7 +184,7 @@ def quarantine_rejected_lines(lines: DataFrame) -> DataFrame:
     The first line of each listing gets the verdict of the filters.  The
     other lines are found by an anti-join on the narrow, evenly spread
     position key rather than by joining back on the wide feed columns."""
-    firsts = _verdicts(first_of_listings(lines))
+    firsts = verdicts(first_of_listings(lines))
     reason = (F.when(~F.col("_keys_ok"), "missing_key")
               .when(~F.col("_price_ok"), "bad_price")
               .when(~F.col("_rating_ok"), "bad_rating"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.positions import pack_position, unpack_file_id, unpack_line_no
-from vitrine.operators.clean import clean_lines, first_of_listings
+from vitrine.operators.clean import clean_lines
 from vitrine.schemas import FEED_COLUMNS
 
 LATE_SECONDS = 3 * 24 * 3600
@@ -88,6 +88,3 @@ def duplicate_listing_groups(lines: DataFrame) -> DataFrame:
         unpack_line_no("_first").alias("first_line_no"),
         "brand", "name", "nb_occurrences", "nb_fichiers")
 
-
-__all__ = ["feed_file_audit", "source_quality_scorecard", "duplicate_listing_groups",
-           "first_of_listings"]

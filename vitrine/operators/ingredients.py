@@ -81,18 +81,26 @@ def ingredient_pair_support(cleaned: DataFrame, min_support: float = PAIR_MIN_SU
     n_rows = rows.count()
     threshold = min_support * n_rows
     pieces = rows.select("file_id", "line_no", F.explode("_set").alias("ingredient"))
+    # Frequent pieces get integer ids so the pair count is a hash aggregate
+    # over two longs; names come back only for the pairs that are kept.
     frequent = (pieces.groupBy("ingredient").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= threshold).select("ingredient"))
-    per_row = (pieces.join(frequent, "ingredient", "left_semi")
+                .where(F.col("_n") >= threshold)
+                .select("ingredient", F.monotonically_increasing_id().alias("_id"))
+                .checkpoint(eager=True))
+    per_row = (pieces.join(frequent, "ingredient")
                .groupBy("file_id", "line_no")
-               .agg(F.array_sort(F.collect_list("ingredient")).alias("items")))
+               .agg(F.array_sort(F.collect_list("_id")).alias("items")))
     pairs = F.flatten(F.transform(
         "items",
         lambda x, i: F.transform(F.slice("items", i + 2, F.size("items") - i - 1),
-                                 lambda y: F.struct(x.alias("ingredient_a"),
-                                                    y.alias("ingredient_b")))))
+                                 lambda y: F.struct(x.alias("_a"), y.alias("_b")))))
     counts = (per_row.select(F.explode(pairs).alias("p"))
-              .groupBy("p.ingredient_a", "p.ingredient_b")
-              .agg(F.count(F.lit(1)).alias("nb_produits")))
-    return (counts.where(F.col("nb_produits") >= threshold)
+              .groupBy("p._a", "p._b")
+              .agg(F.count(F.lit(1)).alias("nb_produits"))
+              .where(F.col("nb_produits") >= threshold))
+    names_a = frequent.select(F.col("_id").alias("_a"), F.col("ingredient").alias("_na"))
+    names_b = frequent.select(F.col("_id").alias("_b"), F.col("ingredient").alias("_nb"))
+    named = counts.join(names_a, "_a").join(names_b, "_b")
+    return (named.select(F.least("_na", "_nb").alias("ingredient_a"),
+                         F.greatest("_na", "_nb").alias("ingredient_b"), "nb_produits")
             .withColumn("support", F.col("nb_produits") / F.lit(float(n_rows))))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.ordering import with_sorted_position
@@ -170,4 +170,4 @@ def product_match_components(cleaned: DataFrame, threshold: float = JACCARD_THRE
 
 
 __all__ = ["near_duplicate_products", "product_match_components", "connected_components",
-           "similar_sets", "set_rows", "Window"]
+           "similar_sets", "set_rows"]

@@ -12,9 +12,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vitrine.functions.bands import premium_flag, price_segment, ingredient_count, skin_type_count
+from vitrine.functions.bands import ingredient_count, premium_flag, price_segment, skin_type_count
 from vitrine.functions.numbers import parse_number
 from vitrine.operators import clean, features, models, profile, quality, reports, star
 from vitrine.schemas import POSITION, SKIN_TYPES

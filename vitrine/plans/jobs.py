@@ -115,8 +115,6 @@ def run_catalogue_refresh(spark: SparkSession, catalogue_path: str,
     return result
 
 
-__all__ = ["refresh", "run_catalogue_refresh", "RefreshResult", "schema_valid"]
-
 
 @dataclass
 class Ingested:

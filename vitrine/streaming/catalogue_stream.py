@@ -107,14 +107,14 @@ def staging_rows(arrived: DataFrame) -> DataFrame:
     """Cleaned and enriched rows among arrived lines: first arrivals that
     pass every cleaning filter, with the kept line's position and time."""
     firsts = arrived.where(F.col("is_first")).where(clean.has_keys())
-    cleaned = clean.filter_rating_range(clean.filter_positive_price(clean._normalise(firsts)))
+    cleaned = clean.filter_rating_range(clean.filter_positive_price(clean.normalise(firsts)))
     from vitrine.operators.star import STAGING_COLUMNS
     return features.enrich(cleaned).select(*STAGING_COLUMNS)
 
 
 def quarantine_rows(arrived: DataFrame) -> DataFrame:
     """Arrived lines that cleaning rejects, with the reason."""
-    checked = clean._verdicts(arrived)
+    checked = clean.verdicts(arrived)
     reason = (F.when(~F.col("is_first"), "duplicate")
               .when(~F.col("_keys_ok"), "missing_key")
               .when(~F.col("_price_ok"), "bad_price")
@@ -183,7 +183,7 @@ def current_prices_stream(spark: SparkSession, landing_dir: str, feed_files: Dat
     each micro-batch upserts the products it changed."""
     lines = feed_lines(read_landing(spark, landing_dir, files_per_batch))
     obs = clean.filter_rating_range(clean.filter_positive_price(
-        clean._normalise(clean.drop_missing_keys(lines))))
+        clean.normalise(clean.drop_missing_keys(lines))))
     obs = obs.dropDuplicates(["file_id", "line_no"])
     latest = F.max(F.struct("observed_at", "file_id", "line_no", "label", "price", "rank"))
     agg = obs.groupBy("brand", "name").agg(latest.alias("_l"),
