@@ -207,7 +207,13 @@ def staging_clean(spark, data_dir):
 
 
 def brand_analysis(spark, data_dir):
-    return models.brand_analysis(spark, star.brand_rows(enriched(spark, data_dir)))
+    # The model reads the brand rows three times (rows and two rank
+    # tables); freezing the small aggregate once keeps the cleaning and
+    # the per-brand aggregation from running three times.
+    from vitrine.session import checkpoint_dir
+    checkpoint_dir(spark)
+    brands = star.brand_rows(enriched(spark, data_dir)).checkpoint(eager=True)
+    return models.brand_analysis(spark, brands)
 
 
 def top_brands(spark, data_dir):
