@@ -79,6 +79,7 @@ CASES = {
     "brand_price_index": (J.brand_price_index, S.BRAND_PRICE_INDEX_SQL),
     "listing_staleness": (J.listing_staleness, S.LISTING_STALENESS_SQL),
     "source_price_divergence": (J.source_price_divergence, S.SOURCE_PRICE_DIVERGENCE_SQL),
+    "brand_assortment_changes": (J.brand_assortment_changes, S.BRAND_ASSORTMENT_CHANGES_SQL),
 }
 ORDERED = {"top_brands", "category_leaderboard", "segment_distribution"}
 # Brand means that land on a rounding half may round either way depending

@@ -55,3 +55,25 @@ def source_price_divergence(observations: DataFrame, files: DataFrame) -> DataFr
         F.max("price").alias("prix_max"))
     return (spread.where(F.col("nb_sources") >= 2)
             .withColumn("ecart_relatif", F.col("prix_max") / F.col("prix_min")))
+
+
+def brand_assortment_changes(observations: DataFrame) -> DataFrame:
+    """Per brand and calendar month (UTC) of capture: products captured for
+    the first time, and products captured for the last time, in that month.
+
+    Each product's first and last capture come from one grouped min/max;
+    the two events are then counted per brand and month."""
+    span = observations.groupBy("brand", "name").agg(
+        F.min("observed_at").alias("_first"), F.max("observed_at").alias("_last"))
+
+    def month(c: str) -> F.Column:
+        day = F.date_from_unix_date(F.floor(F.unix_micros(c) / DAY_MICROS).cast("int"))
+        return F.trunc(day, "month")
+
+    events = (span.select(F.col("brand").alias("marque"), month("_first").alias("mois"),
+                          F.lit(1).alias("_new"), F.lit(0).alias("_gone"))
+              .unionByName(span.select(F.col("brand").alias("marque"), month("_last").alias("mois"),
+                                       F.lit(0).alias("_new"), F.lit(1).alias("_gone"))))
+    return events.groupBy("marque", "mois").agg(
+        F.sum("_new").cast("long").alias("nb_nouveaux"),
+        F.sum("_gone").cast("long").alias("nb_derniers"))

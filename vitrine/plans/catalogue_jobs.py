@@ -484,3 +484,8 @@ def listing_staleness(spark, data_dir):
 def source_price_divergence(spark, data_dir):
     from vitrine.operators.market import source_price_divergence as run
     return run(observations(spark, data_dir), feed_files(spark, data_dir))
+
+
+def brand_assortment_changes(spark, data_dir):
+    from vitrine.operators.market import brand_assortment_changes as run
+    return run(observations(spark, data_dir))
