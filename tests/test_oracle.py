@@ -80,6 +80,7 @@ CASES = {
     "listing_staleness": (J.listing_staleness, S.LISTING_STALENESS_SQL),
     "source_price_divergence": (J.source_price_divergence, S.SOURCE_PRICE_DIVERGENCE_SQL),
     "brand_assortment_changes": (J.brand_assortment_changes, S.BRAND_ASSORTMENT_CHANGES_SQL),
+    "category_price_drift": (J.category_price_drift, S.CATEGORY_PRICE_DRIFT_SQL),
 }
 ORDERED = {"top_brands", "category_leaderboard", "segment_distribution"}
 # Brand means that land on a rounding half may round either way depending

@@ -77,3 +77,19 @@ def brand_assortment_changes(observations: DataFrame) -> DataFrame:
     return events.groupBy("marque", "mois").agg(
         F.sum("_new").cast("long").alias("nb_nouveaux"),
         F.sum("_gone").cast("long").alias("nb_derniers"))
+
+
+def category_price_drift(observations: DataFrame) -> DataFrame:
+    """Median price of valid observations per category and UTC week of
+    capture (weeks start on Monday), with the number of observations.
+
+    Medians are exact (mean of the two middle prices for an even count) and
+    are computed by numbering prices across the cluster, so a large
+    category-week is never held in one task."""
+    from vitrine.operators.prices import group_medians
+    day = F.date_from_unix_date(F.floor(F.unix_micros("observed_at") / DAY_MICROS).cast("int"))
+    weekly = observations.select(F.col("label").alias("categorie"),
+                                 F.date_trunc("week", day).cast("date").alias("semaine"), "price")
+    med = group_medians(weekly, ["categorie", "semaine"], "price")
+    return med.select("categorie", "semaine", F.col("nb").alias("nb_observations"),
+                      F.col("mediane").alias("prix_median"))

@@ -489,3 +489,8 @@ def source_price_divergence(spark, data_dir):
 def brand_assortment_changes(spark, data_dir):
     from vitrine.operators.market import brand_assortment_changes as run
     return run(observations(spark, data_dir))
+
+
+def category_price_drift(spark, data_dir):
+    from vitrine.operators.market import category_price_drift as run
+    return run(observations(spark, data_dir))

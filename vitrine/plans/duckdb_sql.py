@@ -440,3 +440,7 @@ ev AS (SELECT brand, date_trunc('month', CAST(f AT TIME ZONE 'UTC' AS DATE)) AS
 SELECT brand AS marque, CAST(mois AS DATE) AS mois, CAST(sum(nw) AS BIGINT) AS nb_nouveaux,
        CAST(sum(gone) AS BIGINT) AS nb_derniers
 FROM ev GROUP BY 1, 2"""
+CATEGORY_PRICE_DRIFT_SQL = f"""WITH {_OBSERVATIONS}
+SELECT label AS categorie, CAST(date_trunc('week', CAST(observed_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS semaine,
+       count(*) AS nb_observations, median(price) AS prix_median
+FROM valid GROUP BY 1, 2"""
