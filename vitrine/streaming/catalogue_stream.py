@@ -166,8 +166,10 @@ def daily_listings_stream(spark: SparkSession, arrivals_dir: str, out_dir: str,
               .agg(F.count(F.lit(1)).alias("nb_lignes")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(F.to_date(F.col("window.start")).alias("jour"), "categorie",
-                               "nb_lignes")
+        # The UTC day from epoch time, whatever the session time zone.
+        day = F.date_from_unix_date(
+            F.floor(F.unix_micros(F.col("window.start")) / 86_400_000_000).cast("int"))
+        changed = batch.select(day.alias("jour"), "categorie", "nb_lignes")
         _versioned_upsert(spark, changed, out_dir, batch_id, ["jour", "categorie"])
 
     return (counts.writeStream.outputMode("update")
