@@ -85,12 +85,9 @@ CASES = {
 ORDERED = {"top_brands", "category_leaderboard", "segment_distribution"}
 # Brand means that land on a rounding half may round either way depending
 # on summation order, so these compare within 0.01.
-# Brand means are exact decimal means rounded half to even; a double mean
-# on a rounding half may land 0.01 away, which may in turn move ranks, so
-# ranks are left to test_brand_ranks, which checks them exactly.
-TOLERANT = {"brand_dimension": 0.0101, "brand_analysis": 0.0101,
-            "brand_category_matrix": 0.0101, "brand_price_index": 0.0101}
-RANKS = ["rang_score", "rang_catalogue"]
+# Group means are exact means of the parsed values, and the statements in
+# SQL compute them the same way, so every result compares exactly.
+TOLERANT: dict[str, float] = {}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -99,9 +96,6 @@ def test_matches_duckdb(spark, small_dir, odd_dir, name, which):
     data_dir = small_dir if which == "small" else odd_dir
     job, sql = CASES[name]
     result = job(spark, data_dir)
-    if name == "brand_analysis":
-        result = result.drop(*RANKS)
-        sql = f"SELECT * EXCLUDE ({', '.join(RANKS)}) FROM ({sql})"
     assert_same(result, duck(data_dir), sql, ordered=name in ORDERED,
                 tol=TOLERANT.get(name, 0.0))
 

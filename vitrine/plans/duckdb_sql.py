@@ -35,6 +35,20 @@ def _ingredients(col: str) -> str:
 
 _SKIN = "CAST(" + " + ".join(f"coalesce({f}, 0)" for f in _FLAGS) + " AS BIGINT)"
 
+
+
+def _exact_mean(col: str, digits: int, half_even: bool) -> str:
+    """The mean of ``col`` rounded at ``digits`` decimals from its exact
+    decimal sum, in integer arithmetic: half to even or half away from 0."""
+    scaled = f"CAST(sum(CAST({col} AS DECIMAL(28,12))) * 1000000000000 AS HUGEINT)"
+    num = f"(abs({scaled}) * {10 ** digits})"
+    den = f"(count({col}) * CAST(1000000000000 AS HUGEINT))"
+    q, r = f"({num} // {den})", f"({num} % {den})"
+    tie = f"({q} % 2)" if half_even else "1"
+    up = f"CASE WHEN 2 * {r} > {den} THEN 1 WHEN 2 * {r} < {den} THEN 0 ELSE {tie} END"
+    return (f"CASE WHEN count({col}) = 0 THEN NULL ELSE "
+            f"sign({scaled}) * CAST({q} + {up} AS DOUBLE) / {10 ** digits} END")
+
 LINES = ("lines AS (SELECT file_id, line_no, observed_at, "
          + ", ".join(f'CASE WHEN "{c}" IN {_TOKENS} THEN NULL ELSE "{c}" END AS "{c}"'
                      for c in _TEXT)
@@ -69,11 +83,11 @@ _STAGING_COLS = ("file_id, line_no, observed_at, label, brand, name, price, \"ra
 _FACT_COLS = ("name, brand, label, price, \"rank\", segment_prix, score_popularite, "
               "est_premium, nb_ingredients, nb_types_peau_compatibles")
 
-BRAND_DIM = ENRICHED + """,
+BRAND_DIM = ENRICHED + f""",
 dim_marques AS (
   SELECT brand AS marque, count(name) AS nb_produits,
-         round_even(avg(price) * 100, 0) / 100 AS prix_moyen,
-         round_even(avg("rank") * 100, 0) / 100 AS score_moyen,
+         {_exact_mean('price', 2, True)} AS prix_moyen,
+         {_exact_mean('"rank"', 2, True)} AS score_moyen,
          CAST(row_number() OVER (ORDER BY brand) AS BIGINT) AS marque_id
   FROM enriched GROUP BY brand)"""
 
@@ -275,7 +289,8 @@ FROM suite"""
 
 BRAND_CATEGORY_MATRIX_SQL = f"""WITH {CLEAN}
 SELECT brand AS marque, label AS categorie, count(*) AS nb_produits,
-       round(avg(price), 2) AS prix_moyen, round(avg("rank"), 2) AS score_moyen
+       {_exact_mean('price', 2, False)} AS prix_moyen,
+       {_exact_mean('"rank"', 2, False)} AS score_moyen
 FROM clean GROUP BY brand, label"""
 SEGMENT_BY_CATEGORY_SQL = f"""WITH {ENRICHED}
 SELECT label AS categorie, segment_prix, count(*) AS nb_produits,
@@ -414,9 +429,10 @@ FROM checks"""
 
 BRAND_PRICE_INDEX_SQL = f"""WITH {CLEAN},
 cat AS (SELECT label, avg(price) AS m FROM clean GROUP BY label),
-b AS (SELECT brand, count(*) AS n, avg(price) AS mean, avg(cat.m) AS expected
+b AS (SELECT brand, count(*) AS n, avg(price) AS mean, avg(cat.m) AS expected,
+             {_exact_mean('price', 2, False)} AS prix_moyen
       FROM clean JOIN cat USING (label) GROUP BY brand)
-SELECT brand AS marque, n AS nb_produits, round(mean, 2) AS prix_moyen,
+SELECT brand AS marque, n AS nb_produits, prix_moyen,
        round(expected, 2) AS prix_attendu, round(mean / expected, 3) AS indice_prix FROM b"""
 LISTING_STALENESS_SQL = f"""WITH {_OBSERVATIONS},
 mx AS (SELECT max(epoch_us(observed_at)) AS m FROM valid)
