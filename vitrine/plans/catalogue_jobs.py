@@ -48,6 +48,29 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.enrich(clean.clean_lines(lines(spark, data_dir)))
 
 
+def _store(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Load ``df`` into its warehouse layer by full refresh and return the
+    stored table as read back."""
+    from vitrine.plans.warehouse import layer_of
+    wh = _warehouse(spark)
+    layer = layer_of(table)
+    wh.full_refresh_load(df, layer, table)
+    return spark.table(f"{layer}.{table}")
+
+
+def _published(spark: SparkSession, view: str, **tables: DataFrame) -> DataFrame:
+    """Store the model's input tables, publish the model as a view over
+    them, and return the view."""
+    from vitrine.plans.warehouse import layer_of
+    wh = _warehouse(spark)
+    for name, df in tables.items():
+        wh.full_refresh_load(df, layer_of(name), name)
+    text, inputs = models.MODELS[view]
+    bound = {t: f"{layer_of(t)}.{t}" for t in inputs}
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {models.view_sql(text, **bound)}")
+    return spark.table(view)
+
+
 def _per_line(df: DataFrame, *cols) -> DataFrame:
     """Project first, then keep one row per position: copies of a line are
     identical, so a hash ``distinct`` over the narrow projection suffices."""
@@ -122,8 +145,12 @@ def cleaning_audit(spark, data_dir):
     return clean.cleaning_audit(lines(spark, data_dir))
 
 
+QUARANTINE_TABLE = "lignes_rejetees"
+
+
 def quarantine_rejected_lines(spark, data_dir):
-    return clean.quarantine_rejected_lines(lines(spark, data_dir))
+    """Rejected lines with their reason, stored in the quarantine table."""
+    return _store(spark, clean.quarantine_rejected_lines(lines(spark, data_dir)), QUARANTINE_TABLE)
 
 
 # -------------------------------------------------------------- features
@@ -167,19 +194,23 @@ def mean_ingredient_count(spark, data_dir):
 # ------------------------------------------------------------------ star
 
 def staging_table(spark, data_dir):
-    return star.staging_table(enriched(spark, data_dir))
+    """The staging table, stored as staging.stg_produits."""
+    return _store(spark, star.staging_table(enriched(spark, data_dir)), "stg_produits")
 
 
 def brand_dimension(spark, data_dir):
-    return star.brand_dimension(enriched(spark, data_dir))
+    """The brand dimension, stored as dimensions.dim_marques."""
+    return _store(spark, star.brand_dimension(enriched(spark, data_dir)), "dim_marques")
 
 
 def category_dimension(spark, data_dir):
-    return star.category_dimension(enriched(spark, data_dir))
+    """The category dimension, stored as dimensions.dim_categories."""
+    return _store(spark, star.category_dimension(enriched(spark, data_dir)), "dim_categories")
 
 
 def product_fact(spark, data_dir):
-    return star.product_fact(enriched(spark, data_dir))
+    """The product fact table, stored as mart.fait_produits."""
+    return _store(spark, star.product_fact(enriched(spark, data_dir)), "fait_produits")
 
 
 def build(spark: SparkSession, data_dir: str) -> star.Star:
@@ -203,37 +234,48 @@ def warehouse_summary(spark, data_dir):
 # ---------------------------------------------------------------- models
 
 def staging_clean(spark, data_dir):
-    return models.staging_clean(spark, staging_table(spark, data_dir))
+    return models.staging_clean(spark, star.staging_table(enriched(spark, data_dir)))
 
 
 def brand_analysis(spark, data_dir):
-    # The model reads the brand rows three times (rows and two rank
-    # tables); freezing the small aggregate once keeps the cleaning and
-    # the per-brand aggregation from running three times.
-    from vitrine.session import checkpoint_dir
-    checkpoint_dir(spark)
-    brands = star.brand_rows(enriched(spark, data_dir)).checkpoint(eager=True)
-    return models.brand_analysis(spark, brands)
+    """Published as mart.analyse_marques over the stored brand dimension.
+    The stored dimension is also what keeps the model's three reads of the
+    brand rows from redoing the cleaning."""
+    dim = star.brand_dimension(enriched(spark, data_dir))
+    return _published(spark, "mart.analyse_marques", dim_marques=dim)
 
 
 def top_brands(spark, data_dir):
-    return reports.top_brands(brand_analysis(spark, data_dir))
+    from vitrine.session import checkpoint_dir
+    checkpoint_dir(spark)
+    brands = star.brand_rows(enriched(spark, data_dir)).checkpoint(eager=True)
+    return reports.top_brands(models.brand_analysis(spark, brands))
 
 
 def category_analysis(spark, data_dir):
-    return models.category_analysis(spark, product_facts(spark, data_dir))
+    """Published as mart.analyse_categories over the stored fact table."""
+    return _published(spark, "mart.analyse_categories",
+                      fait_produits=product_facts(spark, data_dir))
 
 
 def category_leaderboard(spark, data_dir):
-    return reports.category_leaderboard(category_analysis(spark, data_dir))
+    return reports.category_leaderboard(
+        models.category_analysis(spark, product_facts(spark, data_dir)))
 
 
 def top_products_per_category(spark, data_dir):
-    return models.top_products_per_category(spark, product_facts(spark, data_dir))
+    """Published as mart.top_produits_par_categorie over the stored fact."""
+    return _published(spark, "mart.top_produits_par_categorie",
+                      fait_produits=product_facts(spark, data_dir))
 
 
 def value_for_money(spark, data_dir):
-    return models.value_for_money(spark, product_facts(spark, data_dir))
+    """Published as mart.matrice_prix_score over the stored fact table,
+    presented by rating descending, then price ascending."""
+    from pyspark.sql import functions as F
+    view = _published(spark, "mart.matrice_prix_score",
+                      fait_produits=product_facts(spark, data_dir))
+    return view.orderBy(F.col("score").desc_nulls_last(), F.col("prix").asc_nulls_last())
 
 
 def value_profile_summary(spark, data_dir):
@@ -298,7 +340,7 @@ def _warehouse(spark: SparkSession, root: str | None = None):
 def full_refresh_load(spark, data_dir, root: str | None = None, replace: bool = True):
     """Load the staging table by full refresh and return it as stored."""
     wh = _warehouse(spark, root)
-    wh.full_refresh_load(staging_table(spark, data_dir), "staging", "stg_produits",
+    wh.full_refresh_load(star.staging_table(enriched(spark, data_dir)), "staging", "stg_produits",
                          replace=replace)
     return spark.table("staging.stg_produits")
 
@@ -308,7 +350,8 @@ def load_star(spark: SparkSession, data_dir: str, wh) -> DataFrame:
     derived from the stored staging table, so cleaning runs once."""
     from vitrine.plans.warehouse import layer_of
     manifest = [("staging", "stg_produits",
-                 wh.full_refresh_load(staging_table(spark, data_dir), "staging", "stg_produits"))]
+                 wh.full_refresh_load(star.staging_table(enriched(spark, data_dir)),
+                                      "staging", "stg_produits"))]
     built = star.split_star(spark.table("staging.stg_produits"))
     for name in ("dim_marques", "dim_categories", "fait_produits"):
         layer = layer_of(name)
