@@ -17,7 +17,7 @@ in order of (delivered_at, file_id) and within a file by line number.
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -138,7 +138,7 @@ def category_stats_stream(spark: SparkSession, arrivals_dir: str, out_dir: str,
     staged = staging_rows(spark.readStream.schema(ARRIVALS_SCHEMA).parquet(arrivals_dir))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id:09d}"))
+        _write_attempt(batch, out_dir, "batch", batch_id)
 
     return (_stats(staged).writeStream.outputMode("complete")
             .option("checkpointLocation", checkpoint)
@@ -147,8 +147,7 @@ def category_stats_stream(spark: SparkSession, arrivals_dir: str, out_dir: str,
 
 def read_category_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest published category statistics, means rounded half away."""
-    latest = sorted(d for d in os.listdir(out_dir) if d.startswith("batch="))[-1]
-    df = spark.read.parquet(os.path.join(out_dir, latest))
+    df = _latest_attempt(spark, out_dir, "batch")
     return df.select("categorie", "nb_produits",
                      round_away(F.col("_sp") / F.col("nb_produits"), 2).cast("double")
                      .alias("prix_moyen"),
@@ -201,23 +200,49 @@ def current_prices_stream(spark: SparkSession, landing_dir: str, feed_files: Dat
             .foreachBatch(upsert).trigger(availableNow=True).start())
 
 
+def _write_attempt(df: DataFrame, out_dir: str, kind: str, batch_id: int) -> None:
+    """Write one attempt of batch ``batch_id`` into a partition folder of
+    its own.  A replayed batch writes a second, identical attempt; nothing
+    is overwritten or deleted."""
+    target = f"{out_dir.rstrip('/')}/{kind}={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+
+
+def _latest_attempt(spark: SparkSession, out_dir: str, kind: str,
+                    before: int | None = None) -> DataFrame | None:
+    """Rows of one committed attempt of the latest batch (below ``before``
+    if given).  Batches are found by Spark's partition discovery, which
+    works on any file system and sees only committed files."""
+    from pyspark.errors import AnalysisException
+    try:
+        stored = spark.read.parquet(out_dir)
+    except AnalysisException:
+        return None
+    if kind not in stored.columns:
+        return None
+    if before is not None:
+        stored = stored.where(F.col(kind) < before)
+    pick = (stored.select(kind, "attempt").distinct()
+            .orderBy(F.col(kind).desc(), F.col("attempt")).first())
+    if pick is None:
+        return None
+    return (stored.where((F.col(kind) == pick[0]) & (F.col("attempt") == pick[1]))
+            .drop(kind, "attempt"))
+
+
 def _versioned_upsert(spark: SparkSession, changed: DataFrame, out_dir: str, batch_id: int,
                       keys: list[str]) -> None:
     """Write version ``batch_id`` of a keyed table: the previous version
-    with the changed keys replaced.  A replayed batch rewrites the same
+    with the changed keys replaced.  A replayed batch derives the same
     version from the same inputs, so the result does not depend on how
     often a batch ran."""
-    target = os.path.join(out_dir, f"version={batch_id:09d}")
-    previous = [d for d in (os.listdir(out_dir) if os.path.isdir(out_dir) else [])
-                if d.startswith("version=") and d < f"version={batch_id:09d}"]
-    if previous:
-        old = spark.read.parquet(os.path.join(out_dir, max(previous)))
+    old = _latest_attempt(spark, out_dir, "version", before=batch_id)
+    if old is not None:
         merged = old.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
     else:
         merged = changed
-    merged.write.mode("overwrite").parquet(target)
+    _write_attempt(merged, out_dir, "version", batch_id)
 
 
 def read_latest_version(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = max(d for d in os.listdir(out_dir) if d.startswith("version="))
-    return spark.read.parquet(os.path.join(out_dir, latest))
+    return _latest_attempt(spark, out_dir, "version")
