@@ -246,10 +246,11 @@ def brand_analysis(spark, data_dir):
 
 
 def top_brands(spark, data_dir):
-    from vitrine.session import checkpoint_dir
-    checkpoint_dir(spark)
-    brands = star.brand_rows(enriched(spark, data_dir)).checkpoint(eager=True)
-    return reports.top_brands(models.brand_analysis(spark, brands))
+    # The report shows no ranks, so it reads the brand rows and their tier
+    # directly; the rank tables of the full model are not needed.
+    from vitrine.functions.bands import brand_tier
+    brands = star.brand_rows(enriched(spark, data_dir))
+    return reports.top_brands(brands.withColumn("positionnement", brand_tier("prix_moyen")))
 
 
 def category_analysis(spark, data_dir):
