@@ -3,8 +3,12 @@
     python -m vitrine refresh DATA_DIR [--warehouse DIR]
     python -m vitrine job NAME DATA_DIR [--show N] [--output DIR]
     python -m vitrine jobs
+    python -m vitrine stream LANDING_DIR FEED_FILES OUT_DIR --checkpoint DIR
 
-``refresh`` exits with status 1 when the data-quality gate fails.
+``refresh`` exits with status 1 when the data-quality gate fails.  ``stream``
+processes the catalogue files that have landed since its last run (the
+checkpoint keeps its state) and appends their lines, flagged first arrival
+or repeat, to OUT_DIR.
 """
 
 from __future__ import annotations
@@ -42,6 +46,12 @@ def main(argv: list[str] | None = None) -> int:
     j.add_argument("--show", type=int, default=20)
     j.add_argument("--output", default=None, help="write the result as Parquet here")
     sub.add_parser("jobs", help="list the jobs")
+    st = sub.add_parser("stream", help="load newly landed catalogue files")
+    st.add_argument("landing_dir")
+    st.add_argument("feed_files", help="Parquet delivery log")
+    st.add_argument("out_dir")
+    st.add_argument("--checkpoint", required=True)
+    st.add_argument("--files-per-batch", type=int, default=4)
     args = parser.parse_args(argv)
 
     if args.cmd == "jobs":
@@ -50,6 +60,18 @@ def main(argv: list[str] | None = None) -> int:
 
     from vitrine.session import build_session
     spark = build_session()
+    if args.cmd == "stream":
+        from vitrine.sources.catalogue import read_feed_files
+        from vitrine.streaming import catalogue_stream as cs
+        files = read_feed_files(spark, args.feed_files)
+        query = cs.start_arrivals(spark, args.landing_dir, files, args.out_dir, args.checkpoint,
+                                  args.files_per_batch)
+        query.awaitTermination()
+        if query.exception():
+            raise query.exception()
+        arrived = spark.read.schema(cs.ARRIVALS_SCHEMA).parquet(args.out_dir)
+        print(f"staging rows: {cs.staging_rows(arrived).count()}")
+        return 0
     if args.cmd == "refresh":
         from vitrine.operators.quality import QualityGateFailed
         from vitrine.plans.jobs import run_catalogue_refresh
