@@ -121,38 +121,37 @@ def near_duplicate_products(cleaned: DataFrame, threshold: float = JACCARD_THRES
         "jaccard")
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest node of the component of every node that has an edge.
 
     Labels start at each node's smallest neighbour and are repeatedly
     lowered along edges and through the label of the label (pointer
-    jumping), which shortens long chains quickly.  Every iteration is
-    checkpointed, so lineage stays short and a lost executor costs one
-    iteration.  ``edges`` has columns src and dst."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = (both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label"))
+    jumping), which shortens long chains quickly, until nothing changes.
+    Every iteration is checkpointed, so lineage stays short and a lost
+    executor costs one iteration.  ``edges`` has columns src and dst."""
+    checkpoint_dir(edges.sparkSession)
+    both = edges.where(F.col("src") != F.col("dst")).select(
+        F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"),
+                                                           F.col("src").alias("dst")))).alias("e"))
+    both = both.select("e.*").distinct().checkpoint(eager=True)
+    labels = (both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label"))
               .withColumnRenamed("src", "node").checkpoint(eager=True))
-    for _ in range(max_iterations):
+    # Labels only ever fall, so an unchanged sum means that none has.
+    total = F.sum(F.col("label").cast("decimal(38,0)"))
+    before = labels.agg(total).first()[0]
+    while True:
         spread = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .groupBy("dst").agg(F.min("label").alias("_via"))
                   .withColumnRenamed("dst", "node"))
-        lowered = (labels.join(spread, "node", "left")
-                   .select("node", F.least("label", F.coalesce("_via", "label")).alias("label")))
-        jumped = (lowered.alias("l").join(lowered.alias("p"), F.col("l.label") == F.col("p.node"), "left")
-                  .select(F.col("l.node").alias("node"),
-                          F.least(F.col("l.label"), F.coalesce(F.col("p.label"), F.col("l.label")))
-                          .alias("label")))
-        new = jumped.checkpoint(eager=True)
-        changed = (new.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
+        lowered = (labels.join(spread, "node")
+                   .select("node", F.least("label", "_via").alias("label")))
+        jump = lowered.select(F.col("node").alias("label"), F.col("label").alias("_next"))
+        labels = (lowered.join(jump, "label")
+                  .select("node", F.least("label", "_next").alias("label")).checkpoint(eager=True))
+        after = labels.agg(total).first()[0]
+        if after == before:
             return labels
-    raise RuntimeError(f"components did not settle in {max_iterations} iterations")
+        before = after
 
 
 def product_match_components(cleaned: DataFrame, threshold: float = JACCARD_THRESHOLD) -> DataFrame:
