@@ -32,6 +32,7 @@ from vitrine.llm.words import text_slices
 LEAST_PAGES, LEAST_SHARE = 8, 0.05
 LEAST_IMPORTANCE = 0.25
 CONTENT_WEIGHT = 0.9
+SALTS = 64
 
 # Elements without content, and those that stand inside a line of text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -199,5 +200,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 [part.column("page_id"), part.column("url"), pa.array(texts, pa.string()),
                  pa.array(np.fromiter(map(len, texts), np.int64, len(texts)))], ["page_id", "url", "text", "n_chars"])
 
-    return (pages.join(templates(pages), "host", "left").select(F.col("page_id").cast("long"), "url", "html", "template")
+    # One host may own a third of all pages: its row is repeated, its pages are dealt out.
+    known = templates(pages).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = pages.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"))
+    return (salted.join(known, ["host", "salt"], "left").select(F.col("page_id").cast("long"), "url", "html", "template")
             .mapInArrow(extract, "page_id long, url string, text string, n_chars long"))
