@@ -8,8 +8,8 @@ the similarity, and each proposed link is confirmed on the full shingle sets.
 
 No step emits all pairs of a group.  Equal sets are folded first.  Members of
 a band then meet its most central document; only where documents of different
-classes still share a band after that are they all compared, so that no link
-is lost.
+classes still share a band after that are they all compared, by parities of
+their sets that rule out exactly what differs too much.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ THRESHOLD = 0.8
 BANDS, ROWS = 26, 5
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
-#: A link is confirmed exactly unless its estimate is this far below the
+#: Large sets are compared in full unless their estimate is this far below the
 #: threshold, four standard errors of an estimate from 130 registers.
 MARGIN = 0.14
 #: Central documents that each document is compared with at first.
@@ -39,7 +39,10 @@ PARTNERS = 4
 #: Documents compared with one copy of a common partner's text.
 MEMBERS_PER_COPY = 48
 
-_SKETCH = "doc_id long, n_shingles long, set_low long, set_high long, registers array<smallint>"
+PARITIES = 1024
+ID_BUCKETS = 1 << 20
+
+_SKETCH = "doc_id long, n_shingles long, set_low long, set_high long, registers array<smallint>, parities array<long>"
 #: Different minima of equally many values fall into the same cell this often.
 CHANCE = 0.18 / 2 ** MANTISSA_BITS
 _EDGES = np.arange(REGISTERS, dtype=np.uint64) * np.uint64(2 ** 64 // REGISTERS)
@@ -67,6 +70,13 @@ def registers(shingles: np.ndarray, probes: np.ndarray) -> np.ndarray:
     return packed
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of PARITIES cells, whether it holds an odd number of hashes.
+    Two sets differ in at least as many elements as their parities do."""
+    odd = np.bincount((shingles & np.uint64(PARITIES - 1)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sketches(docs: DataFrame, width: int) -> DataFrame:
     """Set size, a 128-bit digest of the set and the registers per document.
     Documents without words have size 0 and nulls."""
@@ -76,13 +86,14 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
             rows = []
             for s in Words(part.column("text")).shingles(width):
                 digests = (s.sum(dtype=np.uint64), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                rows.append((len(s), *(int(d.astype(np.int64)) for d in digests), registers(s, probes).view(np.int16))
-                            if len(s) else (0, None, None, None))
-            size, low, high, packed = zip(*rows)
+                rows.append((len(s), *(int(d.astype(np.int64)) for d in digests), registers(s, probes).view(np.int16), parities(s))
+                            if len(s) else (0, None, None, None, None))
+            size, low, high, packed, odd = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").cast(pa.int64()), pa.array(size, pa.int64()), pa.array(low, pa.int64()),
-                 pa.array(high, pa.int64()), pa.array(packed, pa.list_(pa.int16()))],
-                ["doc_id", "n_shingles", "set_low", "set_high", "registers"])
+                 pa.array(high, pa.int64()), pa.array(packed, pa.list_(pa.int16())),
+                 pa.array(odd, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_low", "set_high", "registers", "parities"])
 
     return docs.select("doc_id", "text").mapInArrow(sketch, _SKETCH)
 
@@ -94,6 +105,27 @@ def similarity(a: str, b: str) -> Column:
     return (equal / REGISTERS - CHANCE) / (1 - CHANCE)
 
 
+def may_reach(threshold: float) -> Column:
+    """Whether sketches (ra, pa, na) and (rb, pb, nb) leave it possible that two
+    sets reach the threshold: they then differ in at most (1 - t) / (1 + t) of
+    their added sizes.  Large sets, where parities say little, also need a high
+    enough estimate."""
+    apart = F.expr("aggregate(zip_with(pa, pb, (x, y) -> bit_count(x ^ y)), 0, (n, e) -> n + e)")
+    most = (1 - threshold) / (1 + threshold) * (F.col("na") + F.col("nb")) + 1e-6
+    return (apart <= most) & ((F.least("na", "nb") < PARITIES) | (similarity("ra", "rb") >= threshold - MARGIN))
+
+
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` joined with ``ids`` on doc_id.
+
+    A table of hashed ids, never more than ID_BUCKETS rows, is broadcast first
+    and spares most other texts the shuffle."""
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS))
+    wanted = ids.select(bucket.alias("bucket")).distinct()
+    return (docs.select("doc_id", "text", bucket.alias("bucket")).join(F.broadcast(wanted), "bucket", "left_semi")
+            .drop("bucket").join(ids, "doc_id"))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """Pairs (a, b) whose full shingle sets reach ``threshold``.
 
@@ -124,7 +156,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, threshold: float) -
             a, b = zip(*out) if out else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return (docs.select("doc_id", "text").join(sent, "doc_id")
+    return (texts_of(docs, sent)
             .repartition("b", "salt").sortWithinPartitions("b", "salt", "role")
             .mapInArrow(compare, "a long, b long"))
 
@@ -145,28 +177,22 @@ def near_duplicate_classes(docs: DataFrame, width: int = SHINGLE_WORDS,
     all_sets = sketches(docs, width).checkpoint()
     key = ["set_low", "set_high", "n_shingles"]
     reps = (all_sets.where("n_shingles > 0").groupBy(*key)
-            .agg(F.min("doc_id").alias("rep"), F.first("registers").alias("registers")).checkpoint())
+            .agg(F.min("doc_id").alias("rep"), F.first("registers").alias("registers"), F.first("parities").alias("parities")).checkpoint())
     bands = reps.select("rep", F.posexplode(F.expr(
         f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, slice(registers, i * {ROWS} + 1, {ROWS})))"
     )).alias("at", "band"))
     crowds = bands.groupBy("band").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
     bands = bands.join(crowds, "band").checkpoint()
 
-    scored = (_central_partners(bands).join(_side(reps, "a"), "a").join(_side(reps, "b"), "b")
-              .select("a", "b", similarity("ra", "rb").alias("estimate")).where(F.col("estimate") >= threshold - MARGIN))
+    side = lambda x: reps.select(F.col("rep").alias(x), *_sketch_columns(x))
+    scored = (_central_partners(bands).join(side("a"), "a").join(side("b"), "b").where(may_reach(threshold))
+              .select("a", "b", similarity("ra", "rb").alias("estimate")))
     best = F.slice(F.sort_array(F.collect_list(F.struct("estimate", "b")), asc=False), 1, PARTNERS)
     pairs = scored.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b"))
     links = confirmed(pairs.checkpoint(), docs, width, threshold).checkpoint()
-    rest = _shared_by_classes(bands, _labels(reps, links)).checkpoint()
-    rest_docs = docs.join(rest.select(F.col("rep").alias("doc_id")).distinct(), "doc_id").checkpoint()
-    sets = reps.join(_common_shingles(rest_docs, width), "rep").checkpoint()
-    # The likeliest links come first: they join classes that would otherwise
-    # be compared document by document.
-    for least in (threshold, threshold - MARGIN):
-        pairs = _across_classes(rest, sets, threshold, least).checkpoint()
-        links = links.unionByName(confirmed(pairs, rest_docs, width, threshold)).checkpoint()
-        classes = _labels(reps, links)
-        rest = _shared_by_classes(rest.drop("label"), classes)
+    pairs = _across_classes(bands, _labels(reps, links), reps, threshold)
+    links = links.unionByName(confirmed(pairs.checkpoint(), docs, width, threshold)).checkpoint()
+    classes = _labels(reps, links)
 
     found = reps.join(classes, "rep").select(*key, "label")
     component = F.coalesce("label", "doc_id")
@@ -175,8 +201,8 @@ def near_duplicate_classes(docs: DataFrame, width: int = SHINGLE_WORDS,
                     (component == F.col("doc_id")).alias("kept")))
 
 
-def _side(reps: DataFrame, name: str) -> DataFrame:
-    return reps.select(F.col("rep").alias(name), F.col("registers").alias("r" + name))
+def _sketch_columns(side: str) -> list[Column]:
+    return [F.col("registers").alias("r" + side), F.col("parities").alias("p" + side), F.col("n_shingles").alias("n" + side)]
 
 
 def _central_partners(bands: DataFrame) -> DataFrame:
@@ -189,46 +215,18 @@ def _central_partners(bands: DataFrame) -> DataFrame:
             .select(F.col("rep").alias("a"), F.col("hub.rep").alias("b")).distinct())
 
 
-def _shared_by_classes(bands: DataFrame, classes: DataFrame) -> DataFrame:
-    """The bands, with the class of each document, that several classes share."""
-    labelled = bands.join(classes, "rep")
+def _across_classes(bands: DataFrame, classes: DataFrame, reps: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of different classes that share a band and may reach the
+    threshold.  The parities rule out nearly all others inside the join, so a
+    large group that stays just below the threshold gives no pairs."""
+    labelled = bands.select("band", "rep").join(classes, "rep")
     mixed = (labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
              .where("low != high").select("band"))
-    return labelled.join(mixed, "band")
-
-
-def _common_shingles(docs: DataFrame, width: int) -> DataFrame:
-    """Per document, the number of its shingles that another one has too."""
-    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            sets = list(Words(part.column("text")).shingles(width))
-            ids = np.repeat(part.column("doc_id").to_numpy(), [len(s) for s in sets])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))],
-                                             ["rep", "shingle"])
-
-    held = docs.select("doc_id", "text").mapInArrow(explode, "rep long, shingle long")
-    alone = (held.groupBy("shingle").agg(F.min("rep").alias("rep"), F.max("rep").alias("last"))
-             .where("rep = last").groupBy("rep").agg(F.count(F.lit(1)).alias("alone")))
-    return (docs.select(F.col("doc_id").alias("rep")).join(alone, "rep", "left")
-            .select("rep", F.coalesce("alone", F.lit(0)).alias("alone")))
-
-
-def _across_classes(bands: DataFrame, sets: DataFrame, threshold: float, least: float) -> DataFrame:
-    """All pairs (a, b) of different classes that share a band, may reach
-    the threshold and are estimated at ``least`` or more, each once.
-
-    Two sets reach it only if they share t / (1 + t) of their added sizes, so
-    one with too many shingles of its own is compared with none.  This keeps
-    a large group just below the threshold from being compared pair by pair."""
-    bands = bands.join(sets.select("rep", "registers", F.col("n_shingles").alias("n"),
-                                   (F.col("n_shingles") - F.col("alone")).alias("common")), "rep")
-    a, b = (bands.select("band", "at", *(F.col(c).alias(c[0] + x) for c in ("rep", "label", "n", "common")),
-                         F.col("registers").alias("set" + x)) for x in "ab")
-    band_of = lambda x: f"slice(set{x}, i * {ROWS} + 1, {ROWS})"
-    met_before = F.expr(f"exists(sequence(0, {BANDS - 1}), i -> i < at and {band_of('a')} = {band_of('b')})")
-    enough = (1 + threshold) * F.least("ca", "cb") >= threshold * (F.col("na") + F.col("nb")) - 1e-6
-    meets = (F.col("la") < F.col("lb")) & enough & (similarity("seta", "setb") >= least) & ~met_before
-    return a.join(b.drop("at"), "band").where(meets).select(F.col("ra").alias("a"), F.col("rb").alias("b"))
+    labelled = labelled.join(mixed, "band").join(reps, "rep")
+    a, b = (labelled.select("band", F.col("rep").alias(x), F.col("label").alias("l" + x), *_sketch_columns(x))
+            for x in "ab")
+    return (a.join(b, "band").where((F.col("la") < F.col("lb")) & may_reach(threshold))
+            .select("a", "b").distinct())
 
 
 def _labels(reps: DataFrame, links: DataFrame) -> DataFrame:
