@@ -51,7 +51,9 @@ def default_rules() -> list[Rule]:
 
 def measured_order(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by rejections per second on a sample, best first."""
-    sample = docs.select("text").limit(sample_rows).persist()
+    # Taking the first rows reads only as many partitions as they fill.
+    rows = docs.select("text").take(sample_rows)
+    sample = docs.sparkSession.createDataFrame(rows, "text string").persist()
     sample.count()
     rates = []
     for rule in rules:
