@@ -89,6 +89,9 @@ def main(argv: list[str] | None = None) -> int:
         df.write.parquet(args.output)
     else:
         df.show(args.show, truncate=60)
+    if args.name == "quality_gate" and not df.first()["succes"]:
+        print("quality gate failed", file=sys.stderr)
+        return 1
     return 0
 
 

@@ -1,11 +1,9 @@
-"""Source positions packed into one long.
+"""Source positions packed into one number.
 
 Aggregating ``min`` over a struct forces Spark onto a sort-based aggregate
 over the grouping keys, because a struct buffer is not fixed-width.  A
-(file_id, line_no) pair packed into a single long keeps the same order and
-lets the aggregate stay hash-based.  The layout holds file ids below 2**31
-and line numbers below 2**32; a position outside it stops the job with an
-error instead of being ordered wrongly.
+(file_id, line_no) pair packed into one decimal keeps the same order and lets
+the aggregate stay hash-based.  Every non-negative pair of longs fits.
 """
 
 from __future__ import annotations
@@ -13,25 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LINE_BITS = 32
-MAX_FILE_ID = 2 ** 31 - 1
-MAX_LINE_NO = 2 ** 32 - 1
+LINE_RANGE = "9223372036854775808"  # 2**63, one more than the greatest long
 
 
 def pack_position(file_id: Column | str = "file_id", line_no: Column | str = "line_no") -> Column:
     f = F.col(file_id) if isinstance(file_id, str) else file_id
     n = F.col(line_no) if isinstance(line_no, str) else line_no
-    fits = f.between(0, MAX_FILE_ID) & n.between(0, MAX_LINE_NO)
-    packed = F.shiftleft(f.cast("long"), LINE_BITS) + n.cast("long")
-    return F.when(fits, packed).otherwise(
-        F.raise_error(F.lit("source position outside the packed layout")).cast("long"))
+    line_range = F.lit(LINE_RANGE).cast("decimal(19,0)")
+    return (f.cast("decimal(19,0)") * line_range + n.cast("decimal(19,0)")).cast("decimal(38,0)")
 
 
 def unpack_file_id(packed: Column | str) -> Column:
     p = F.col(packed) if isinstance(packed, str) else packed
-    return F.shiftright(p, LINE_BITS)
+    line_range = F.lit(LINE_RANGE).cast("decimal(38,0)")
+    return F.call_function("div", p, line_range).cast("long")
 
 
 def unpack_line_no(packed: Column | str) -> Column:
     p = F.col(packed) if isinstance(packed, str) else packed
-    return p.bitwiseAND(F.lit(MAX_LINE_NO).cast("long"))
+    return (p % F.lit(LINE_RANGE).cast("decimal(38,0)")).cast("long")

@@ -136,8 +136,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both = both.select("e.*").distinct().checkpoint(eager=True)
     labels = (both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label"))
               .withColumnRenamed("src", "node").checkpoint(eager=True))
-    # Labels only ever fall, so an unchanged sum means that none has.
-    total = F.sum(F.col("label").cast("decimal(38,0)"))
+    # An unchanged checksum over all labels means that none has fallen.
+    total = F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))
     before = labels.agg(total).first()[0]
     while True:
         spread = (both.join(labels.withColumnRenamed("node", "src"), "src")

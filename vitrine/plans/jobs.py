@@ -27,7 +27,6 @@ from vitrine.sources.catalogue import feed_lines, read_catalogue_rows
 
 SUMMARY_SCHEMA = ("nb_lignes_brutes bigint, nb_tables bigint, nb_modeles bigint, "
                   "tests_reussis bigint, tests_total bigint, succes boolean")
-REQUIRED = ("name", "brand", "price", "rank")
 PROFILE_SCHEMA = ("nb_lignes bigint, nb_colonnes bigint, doublons bigint, "
                   "valeurs_manquantes bigint, schema_valide boolean")
 
@@ -59,7 +58,7 @@ def refresh(spark: SparkSession, catalogue_path: str, root: str | None = None,
     started = time.time()
     wh = Warehouse(spark, root or fresh_dir(spark, "warehouse"))
     raw = read_catalogue_rows(spark, catalogue_path)
-    missing = [c for c in REQUIRED if c not in raw.columns]
+    missing = [c for c in FEED_COLUMNS if c not in raw.columns]
     if missing:
         raise MissingColumnsError(f"catalogue lacks {missing}")
     lines = feed_lines(raw)

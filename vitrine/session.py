@@ -7,25 +7,28 @@ import os
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "vitrine") -> SparkSession:
-    """A session tuned for small local runs: few shuffle partitions, AQE on,
-    UTC session time, no web UI."""
-    return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", "8g")
-        .getOrCreate()
-    )
+    """The session of a command or a test.
+
+    What was submitted with the application (master, memory, partitions, any
+    other setting) stays as it is; settings for small local runs fill in only
+    what nothing else sets.  Arguments override both."""
+    submitted = SparkConf()
+    local = (master or submitted.get("spark.master", "local[*]")).startswith("local")
+    defaults = {"spark.master": "local[*]", "spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    if local:
+        defaults |= {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    chosen = {k: v for k, v in defaults.items() if not submitted.contains(k)}
+    if master:
+        chosen["spark.master"] = master
+    if shuffle_partitions:
+        chosen["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -9,16 +9,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitrine.functions.text import missing_to_null
 from vitrine.schemas import (CATALOGUE_SCHEMA, FEED_COLUMNS, FEED_FILES_SCHEMA,
                              PRODUCT_FACT_SCHEMA, SKIN_TYPES, TEXT_COLUMNS)
 
 
+def _read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet with the declared types, without columns that the files lack.
+    A declared schema alone would fill those with nulls and hide their absence."""
+    present = set(spark.read.parquet(path).columns)
+    return spark.read.schema(StructType([f for f in schema if f.name in present])).parquet(path)
+
+
 def read_catalogue_rows(spark: SparkSession, path: str) -> DataFrame:
     """Raw catalogue lines stored as Parquet: position, capture time and the
     eleven feed columns, exactly as delivered."""
-    return spark.read.schema(CATALOGUE_SCHEMA).parquet(path)
+    return _read_declared(spark, path, CATALOGUE_SCHEMA)
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -28,7 +36,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_product_facts(spark: SparkSession, path: str) -> DataFrame:
     """A stored product fact table."""
-    return spark.read.schema(PRODUCT_FACT_SCHEMA).parquet(path)
+    return _read_declared(spark, path, PRODUCT_FACT_SCHEMA)
 
 
 def feed_lines(raw: DataFrame) -> DataFrame:
