@@ -138,7 +138,7 @@ class Page:
 
 
 def _code(text: str) -> int:
-    """63-bit polynomial hash, the same in every process."""
+    """63-bit digest of a text, the same in every process."""
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little") >> 1
 
 
