@@ -128,10 +128,11 @@ def clean_catalogue(lines: DataFrame) -> DataFrame:
 
 def valid_observations(lines: DataFrame) -> DataFrame:
     """Steps 2-6 without the repeat removal: every distinct line with a
-    name, brand, positive price and in-range rating, trimmed and parsed."""
+    name, brand, positive price and in-range rating, trimmed and parsed.
+    Ingredients and skin types are left out, so they are never shuffled."""
     obs = normalise(drop_missing_keys(lines))
     obs = filter_rating_range(filter_positive_price(obs))
-    return distinct_lines(obs)
+    return distinct_lines(obs.select(*POSITION, "observed_at", "label", "brand", "name", "price", "rank"))
 
 
 def verdicts(df: DataFrame) -> DataFrame:

@@ -89,7 +89,8 @@ def category_price_drift(observations: DataFrame) -> DataFrame:
     from vitrine.operators.prices import group_medians
     day = F.date_from_unix_date(F.floor(F.unix_micros("observed_at") / DAY_MICROS).cast("int"))
     weekly = observations.select(F.col("label").alias("categorie"),
-                                 F.date_trunc("week", day).cast("date").alias("semaine"), "price")
-    med = group_medians(weekly, ["categorie", "semaine"], "price")
+                                 F.date_trunc("week", day).cast("date").alias("semaine"), "price",
+                                 "file_id", "line_no")
+    med = group_medians(weekly, ["categorie", "semaine"], "price", ties=["file_id", "line_no"])
     return med.select("categorie", "semaine", F.col("nb").alias("nb_observations"),
                       F.col("mediane").alias("prix_median"))

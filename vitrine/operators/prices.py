@@ -7,6 +7,8 @@ re-sent listing is a new observation of the same product.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,18 +52,44 @@ def price_change_events(observations: DataFrame) -> DataFrame:
                     F.col("price").alias("nouveau_prix")))
 
 
+def product_history(observations: DataFrame) -> DataFrame:
+    """Every version of each product with the time span in which it held.
+
+    A version starts where category, price or rating differ from the product's
+    observation just before.  Observations, and then versions, are numbered
+    across the cluster and joined with their neighbours by number, so a
+    product with a very long history is split over many tasks."""
+    state = ["label", "price", "rank"]
+    order = ["brand", "name", "observed_at", "file_id", "line_no"]
+    numbered = with_sorted_position(observations.select(*order, *state), order, "_pos")
+    prev = numbered.select((F.col("_pos") + 1).alias("_pos"),
+                           F.struct("brand", "name", *state).alias("_prev"))
+    starts = (numbered.join(prev, "_pos", "left")
+              .where(~F.struct("brand", "name", *state).eqNullSafe(F.col("_prev"))).drop("_pos", "_prev"))
+    versions = with_sorted_position(starts, order, "_pos")
+    first = versions.groupBy("brand", "name").agg(F.min("_pos").alias("_first"))
+    following = versions.select((F.col("_pos") - 1).alias("_pos"), F.struct("brand", "name").alias("_of"),
+                                F.col("observed_at").alias("_until"))
+    follows = F.coalesce(F.struct("brand", "name") == F.col("_of"), F.lit(False))
+    return (versions.join(following, "_pos", "left").join(first, ["brand", "name"])
+            .select("brand", "name", (F.col("_pos") - F.col("_first") + 1).alias("version"), *state,
+                    "file_id", "line_no", F.col("observed_at").alias("valide_de"),
+                    F.when(follows, F.col("_until")).alias("valide_jusqua"), (~follows).alias("courant")))
+
+
 def group_medians(rows: DataFrame, keys: list[str], value: str,
-                  numbered: DataFrame | None = None) -> DataFrame:
+                  numbered: DataFrame | None = None, ties: Sequence[str] = ()) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values
     for an even count) and the group size.
 
     Rows are numbered in (keys, value) order across the cluster; a group's
     first number and size come from a grouped aggregate, and only the one
     or two middle rows of each group are averaged.  No group is ever held
-    in one task's memory.  ``numbered`` may pass rows already numbered in
+    in one task's memory; columns in ``ties`` let the sort split rows of one
+    value as well.  ``numbered`` may pass rows already numbered in
     that order in a ``_pos`` column."""
     if numbered is None:
-        numbered = with_sorted_position(rows.select(*keys, value), [*keys, value], "_pos")
+        numbered = with_sorted_position(rows.select(*keys, value, *ties), [*keys, value, *ties], "_pos")
     bounds = numbered.groupBy(*keys).agg(F.min("_pos").alias("_start"),
                                          F.count(F.lit(1)).alias("_n"))
     rank = F.col("_pos") - F.col("_start")
@@ -77,7 +105,7 @@ def price_outliers(cleaned: DataFrame, factor: float = OUTLIER_FACTOR,
     ``min_group`` rows only."""
     keys = ["brand", "label"]
     numbered = with_sorted_position(cleaned.select(*keys, "price", "file_id", "line_no"),
-                                    [*keys, "price"], "_pos")
+                                    [*keys, "price", "file_id", "line_no"], "_pos")
     medians = group_medians(cleaned, keys, "price", numbered).where(F.col("nb") >= min_group)
     flagged = numbered.join(medians, keys).where(
         (F.col("price") > factor * F.col("mediane"))

@@ -58,19 +58,23 @@ def _store(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     return spark.table(f"{layer}.{table}")
 
 
-def _published(spark: SparkSession, view: str, **tables: DataFrame) -> DataFrame:
-    """Store the model's input tables, publish the model as a view over
-    them, and return the view."""
+def _published(spark: SparkSession, view: str, **tables: str) -> DataFrame:
+    """Publish a model as a view over stored tables, or over Parquet files
+    where they lie, and return the view."""
     from vitrine.plans.warehouse import layer_of
-    wh = _warehouse(spark)
-    for name, df in tables.items():
-        wh.full_refresh_load(df, layer_of(name), name)
+    _warehouse(spark)
     text, inputs = models.MODELS[view]
-    bound = {t: f"{layer_of(t)}.{t}" for t in inputs}
+    bound = {t: f"{layer_of(t)}.{t}" for t in inputs} | tables
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {models.view_sql(text, **bound)}")
     return spark.table(view)
 
 
+def _given_facts(data_dir: str) -> str:
+    """The delivered fact table as a relation for SQL; reports read it in place
+    and leave the warehouse's own fact table alone."""
+    return f"parquet.`{os.path.join(data_dir, PRODUCT_FACTS)}`"
+
+
 def _per_line(df: DataFrame, *cols) -> DataFrame:
     """Project first, then keep one row per position: copies of a line are
     identical, so a hash ``distinct`` over the narrow projection suffices."""
@@ -241,8 +245,8 @@ def brand_analysis(spark, data_dir):
     """Published as mart.analyse_marques over the stored brand dimension.
     The stored dimension is also what keeps the model's three reads of the
     brand rows from redoing the cleaning."""
-    dim = star.brand_dimension(enriched(spark, data_dir))
-    return _published(spark, "mart.analyse_marques", dim_marques=dim)
+    brand_dimension(spark, data_dir)
+    return _published(spark, "mart.analyse_marques")
 
 
 def top_brands(spark, data_dir):
@@ -254,9 +258,9 @@ def top_brands(spark, data_dir):
 
 
 def category_analysis(spark, data_dir):
-    """Published as mart.analyse_categories over the stored fact table."""
+    """Published as mart.analyse_categories over the delivered fact table."""
     return _published(spark, "mart.analyse_categories",
-                      fait_produits=product_facts(spark, data_dir))
+                      fait_produits=_given_facts(data_dir))
 
 
 def category_leaderboard(spark, data_dir):
@@ -265,17 +269,17 @@ def category_leaderboard(spark, data_dir):
 
 
 def top_products_per_category(spark, data_dir):
-    """Published as mart.top_produits_par_categorie over the stored fact."""
+    """Published as mart.top_produits_par_categorie over the delivered fact table."""
     return _published(spark, "mart.top_produits_par_categorie",
-                      fait_produits=product_facts(spark, data_dir))
+                      fait_produits=_given_facts(data_dir))
 
 
 def value_for_money(spark, data_dir):
-    """Published as mart.matrice_prix_score over the stored fact table,
+    """Published as mart.matrice_prix_score over the delivered fact table,
     presented by rating descending, then price ascending."""
     from pyspark.sql import functions as F
     view = _published(spark, "mart.matrice_prix_score",
-                      fait_produits=product_facts(spark, data_dir))
+                      fait_produits=_given_facts(data_dir))
     return view.orderBy(F.col("score").desc_nulls_last(), F.col("prix").asc_nulls_last())
 
 
@@ -496,6 +500,39 @@ def product_match_components(spark, data_dir):
     return run(cleaned(spark, data_dir))
 
 
+def product_history(spark, data_dir):
+    """Every version of each product, stored as dimensions.dim_produits_historique."""
+    from vitrine.operators.prices import product_history as run
+    return _store(spark, run(observations(spark, data_dir)), "dim_produits_historique")
+
+
+def source_delivery_delays(spark, data_dir):
+    from vitrine.operators.deliveries import source_delivery_delays as run
+    return run(feed_files(spark, data_dir), lines(spark, data_dir))
+
+
+def delivery_quality_alerts(spark, data_dir):
+    from vitrine.operators.deliveries import delivery_quality_alerts as run
+    return run(feed_files(spark, data_dir), lines(spark, data_dir))
+
+
+REJECTED_FACTS_TABLE = "faits_rejetes"
+
+
+def repair_fact_table(spark, data_dir):
+    """Mend the delivered fact table, store it as mart.fait_produits_repares and
+    the rows set aside, with their reason, as staging.faits_rejetes.  The job
+    fails when the mended table breaks one of the nine checks."""
+    from vitrine.operators.repair import judged_facts, mended_facts
+    judged = judged_facts(product_facts(spark, data_dir))
+    _store(spark, judged.where("reason IS NOT NULL"), REJECTED_FACTS_TABLE)
+    mended = _store(spark, mended_facts(judged), "fait_produits_repares")
+    broken = [test for test, status, _ in quality.evaluate_checks(mended, None) if status != "PASS"]
+    if broken:
+        raise quality.QualityGateFailed(f"the mended fact table breaks {broken}")
+    return mended
+
+
 # -------------------------------------------------------------- learning
 
 def rating_model(spark, data_dir):

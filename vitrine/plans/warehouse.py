@@ -1,9 +1,10 @@
 """Loading the warehouse: layers, full-refresh table loads and views.
 
 A full refresh writes the new content into a folder of its own, then points
-the catalog table at it.  A run stopped half-way leaves the previous table
-whole, and a rerun replaces it completely; content is never appended.  The
-table is dropped and recreated, so no earlier row can survive a refresh.
+the catalog table at it in one step.  A run stopped at any point leaves a
+whole table, the previous or the new one, and a rerun replaces it completely;
+content is never appended.  Only a table whose columns change is dropped and
+created anew.
 Folders of earlier versions are left for the operator's retention policy;
 this code deletes nothing.
 """
@@ -21,7 +22,8 @@ from vitrine.operators.models import MODELS, view_sql
 LAYERS = ("staging", "dimensions", "mart")
 # Layer of each warehouse table; any other table goes to staging.
 TABLE_LAYERS = {"stg_produits": "staging", "dim_marques": "dimensions",
-                "dim_categories": "dimensions", "fait_produits": "mart"}
+                "dim_categories": "dimensions", "fait_produits": "mart",
+                "dim_produits_historique": "dimensions", "fait_produits_repares": "mart"}
 DEFAULT_LAYER = "staging"
 
 
@@ -60,25 +62,19 @@ class Warehouse:
             raise TableExistsError(f"table {name} already exists")
         version = os.path.join(self.root, layer, table, f"v-{uuid.uuid4().hex}")
         df.write.mode("errorifexists").parquet(version)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, path=version, source="parquet")
+        stored = self.spark.read.parquet(version)
+        if self.exists(layer, table) and self.spark.table(name).dtypes == stored.dtypes:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.catalog.createTable(name, path=version, source="parquet")
         return self.load_row_count(layer, table)
 
     def load_row_count(self, layer: str, table: str) -> int:
         """Rows stored in a table, read back from storage."""
         return self.spark.table(f"{layer}.{table}").count()
 
-    def layered_load(self, tables: dict[str, DataFrame]) -> DataFrame:
-        """Load each table into its layer; return (layer, table_name,
-        nb_lignes) with the rows counted after each load."""
-        self.create_layers()
-        manifest = []
-        for table, df in tables.items():
-            layer = layer_of(table)
-            manifest.append((layer, table, self.full_refresh_load(df, layer, table)))
-        return self.spark.createDataFrame(
-            manifest, "layer string, table_name string, nb_lignes bigint")
-
     def publish_models(self) -> DataFrame:
         """Create or replace the five views over the stored tables.  A view
         that fails does not stop the others; each gets a status row."""
