@@ -4,6 +4,7 @@ built end to end.  The rows are made up for the test."""
 import pytest
 
 from vitrine.operators import clean, features, models, profile, reports, star
+from vitrine.plans.jobs import MissingColumnsError, passed, refresh_csv
 from vitrine.sources import feed_lines, read_catalogue_csv
 
 CSV = '''Label,Brand,Name,Price,Rank,Ingredients,Combination,Dry,Normal,Oily,Sensitive
@@ -128,3 +129,23 @@ def test_quarantine_reasons(lines):
     assert reasons == {10: "duplicate", 13: "missing_key", 14: "missing_key", 20: "missing_key",
                        15: "bad_price", 16: "bad_price", 17: "bad_price",
                        18: "bad_rating", 19: "bad_rating"}
+
+
+def test_refresh_from_csv_files(spark, tmp_path):
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    (folder / "catalogue_test_20260101_000000_7.csv").write_text(CSV + "Serum,Beta,p99,5,4,a,1,1,1,1,1,surplus\n")
+    result, per_file = refresh_csv(spark, str(folder))
+    assert passed(result).summary.first().succes
+    row = per_file.first()
+    assert (row.file_id, row.nb_lignes, row.nb_malformees) == (7, 21, 1)
+    assert row.nb_retenues == spark.table("staging.stg_produits").count() > 0
+    assert spark.table("staging.lignes_malformees").first().line_no == 22
+
+
+def test_refresh_without_a_column_touches_no_table(spark, tmp_path):
+    before = spark.table("staging.stg_produits").inputFiles()
+    (tmp_path / "catalogue_test_20260101_000000_8.csv").write_text("Label,Brand,Name,Price\nSerum,B,P,5\n")
+    with pytest.raises(MissingColumnsError):
+        refresh_csv(spark, str(tmp_path))
+    assert spark.table("staging.stg_produits").inputFiles() == before

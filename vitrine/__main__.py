@@ -1,11 +1,12 @@
 """Command line: run the full refresh, or any catalogue job, on a data folder.
 
-    python -m vitrine refresh DATA_DIR [--warehouse DIR]
+    python -m vitrine refresh DATA_DIR [--warehouse DIR] [--csv]
     python -m vitrine job NAME DATA_DIR [--show N] [--output DIR]
     python -m vitrine jobs
     python -m vitrine stream LANDING_DIR FEED_FILES OUT_DIR --checkpoint DIR
 
-``refresh`` exits with status 1 when the data-quality gate fails.  ``stream``
+``refresh`` exits with status 1 when the data-quality gate fails; with
+``--csv`` it reads the CSV files in DATA_DIR and reports on each.  ``stream``
 processes the catalogue files that have landed since its last run (the
 checkpoint keeps its state) and appends their lines, flagged first arrival
 or repeat, to OUT_DIR.
@@ -40,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     r = sub.add_parser("refresh", help="ingest, clean, load, publish views, check and gate")
     r.add_argument("data_dir")
     r.add_argument("--warehouse", default=None)
+    r.add_argument("--csv", action="store_true", help="DATA_DIR holds catalogue files as CSV")
     j = sub.add_parser("job", help="run one catalogue job")
     j.add_argument("name")
     j.add_argument("data_dir")
@@ -74,10 +76,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.cmd == "refresh":
         from vitrine.operators.quality import QualityGateFailed
-        from vitrine.plans.jobs import run_catalogue_refresh
+        from vitrine.plans.jobs import passed, refresh, refresh_csv
         try:
-            result = run_catalogue_refresh(
-                spark, os.path.join(args.data_dir, "catalogue_rows.parquet"), args.warehouse)
+            if args.csv:
+                result, per_file = refresh_csv(spark, args.data_dir, args.warehouse)
+                per_file.orderBy("file_id").show(truncate=False)
+            else:
+                result = refresh(spark, os.path.join(args.data_dir, "catalogue_rows.parquet"), args.warehouse)
+            passed(result)
         except QualityGateFailed as failure:
             print(f"quality gate failed: {failure}", file=sys.stderr)
             return 1

@@ -389,8 +389,8 @@ def catalogue_refresh(spark, data_dir, root: str | None = None):
     """The whole run: ingest and profile, build and load the four tables,
     publish the views, run the ten checks on the stored tables and gate.
 
-    Returns the run summary; ``run_catalogue_refresh`` also ends the job
-    as failed when a check fails."""
+    Returns the run summary; ``jobs.passed`` also ends the job as failed when
+    a check fails."""
     from vitrine.plans.jobs import refresh
     return refresh(spark, os.path.join(data_dir, CATALOGUE), root).summary
 

@@ -23,10 +23,11 @@ from vitrine.operators.profile import schema_valid
 from vitrine.schemas import FEED_COLUMNS
 from vitrine.plans.warehouse import Warehouse, layer_of
 from vitrine.session import fresh_dir
-from vitrine.sources.catalogue import feed_lines, read_catalogue_rows
+from vitrine.sources.catalogue import csv_header, feed_lines, read_catalogue_csv, read_catalogue_rows
 
 SUMMARY_SCHEMA = ("nb_lignes_brutes bigint, nb_tables bigint, nb_modeles bigint, "
                   "tests_reussis bigint, tests_total bigint, succes boolean")
+MALFORMED_TABLE = "lignes_malformees"
 PROFILE_SCHEMA = ("nb_lignes bigint, nb_colonnes bigint, doublons bigint, "
                   "valeurs_manquantes bigint, schema_valide boolean")
 
@@ -53,14 +54,51 @@ class RefreshResult:
     seconds: float
 
 
+def _require_columns(present: list[str]) -> None:
+    missing = [c for c in FEED_COLUMNS if c not in present]
+    if missing:
+        raise MissingColumnsError(f"catalogue lacks {missing}")
+
+
 def refresh(spark: SparkSession, catalogue_path: str, root: str | None = None,
             threshold: int = 0) -> RefreshResult:
+    """Refresh the warehouse from catalogue lines stored as Parquet."""
+    return refresh_from(spark, read_catalogue_rows(spark, catalogue_path), root, threshold)
+
+
+def refresh_csv(spark: SparkSession, folder: str, root: str | None = None,
+                threshold: int = 0) -> tuple[RefreshResult, DataFrame]:
+    """Refresh the warehouse from the CSV files in ``folder``.
+
+    Lines with more fields than the header go to the table
+    ``staging.lignes_malformees`` and take no further part.  Returns the
+    result of the run and, per file, nb_lignes (its data lines),
+    nb_malformees (those set aside) and nb_retenues (its lines in the loaded
+    staging table)."""
+    _require_columns(csv_header(spark, folder))
+    wh = Warehouse(spark, root or fresh_dir(spark, "warehouse"))
+    wh.create_layers()
+    # The files are parsed once; a CSV time of capture is not known.
+    parsed = os.path.join(wh.root, "_runs", uuid.uuid4().hex, "csv_lines")
+    read_catalogue_csv(spark, folder).withColumn("observed_at", F.lit(None).cast("timestamp")).write.parquet(parsed)
+    lines = spark.read.parquet(parsed)
+    malformed = F.col("_corrupt_record").isNotNull()
+    wh.full_refresh_load(lines.where(malformed).select("file_id", "line_no", F.col("_corrupt_record").alias("ligne")),
+                         "staging", MALFORMED_TABLE)
+    result = refresh_from(spark, lines.where(~malformed).drop("_corrupt_record"), wh.root, threshold)
+    kept = spark.table("staging.stg_produits").groupBy("file_id").agg(F.count(F.lit(1)).alias("nb_retenues"))
+    per_file = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("nb_lignes"),
+                                            F.count_if(malformed).cast("long").alias("nb_malformees"))
+    return result, per_file.join(kept, "file_id", "left").na.fill(0, ["nb_retenues"])
+
+
+def refresh_from(spark: SparkSession, raw: DataFrame, root: str | None = None,
+                 threshold: int = 0) -> RefreshResult:
+    """The run over catalogue lines from any source; it stops before any table
+    is touched when a feed column is absent."""
     started = time.time()
+    _require_columns(raw.columns)
     wh = Warehouse(spark, root or fresh_dir(spark, "warehouse"))
-    raw = read_catalogue_rows(spark, catalogue_path)
-    missing = [c for c in FEED_COLUMNS if c not in raw.columns]
-    if missing:
-        raise MissingColumnsError(f"catalogue lacks {missing}")
     lines = feed_lines(raw)
     # The feed profile is observed on the grouped listings while the staging
     # table is written, so the feed is scanned and shuffled once for both.
@@ -103,10 +141,8 @@ def refresh(spark: SparkSession, catalogue_path: str, root: str | None = None,
                          time.time() - started)
 
 
-def run_catalogue_refresh(spark: SparkSession, catalogue_path: str,
-                          root: str | None = None) -> RefreshResult:
-    """Run the refresh and fail the job when the quality gate fails."""
-    result = refresh(spark, catalogue_path, root)
+def passed(result: RefreshResult) -> RefreshResult:
+    """The result of a run; fails the job when the quality gate failed."""
     row = result.summary.first()
     if not row["succes"]:
         raise quality.QualityGateFailed(
@@ -114,7 +150,6 @@ def run_catalogue_refresh(spark: SparkSession, catalogue_path: str,
     return result
 
 
-
 @dataclass
 class Ingested:
     """A read feed and its profile: lines with tokens as nulls, the

@@ -53,6 +53,12 @@ def feed_lines(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names that delivered CSV files start with, in feed spelling.
+    Reading the lines fails when another file has a different header."""
+    return [c.lower() for c in spark.read.option("header", True).option("escape", '"').csv(path).columns]
+
+
 def read_catalogue_csv(spark: SparkSession, path: str, multi_line: bool = True,
                        corrupt_column: str | None = "_corrupt_record") -> DataFrame:
     """Catalogue files delivered as CSV with a header row.
@@ -60,7 +66,8 @@ def read_catalogue_csv(spark: SparkSession, path: str, multi_line: bool = True,
     Header names are matched case-insensitively to the feed columns.  Text
     is read as strings with doubled quotes as the escape; ``multi_line``
     allows quoted line breaks but makes each file a single split.  The
-    position is the file id taken from a ``..._<file_id>.csv`` name and the
+    position is the file id taken from a ``..._<file_id>.csv`` name, or from a
+    ``file_id=<file_id>`` folder that holds the one file, and the
     line number in the file (the header is line 1), which is exact when
     quoted fields hold no line breaks and otherwise follows record order.
     Lines with more fields than the header land in ``corrupt_column``."""
@@ -81,17 +88,18 @@ def read_catalogue_csv(spark: SparkSession, path: str, multi_line: bool = True,
         reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
     df = reader.csv(path)
     source = F.col("_metadata.file_path")
-    file_id = F.regexp_extract(source, r"_(\d+)\.csv$", 1)
+    file_id = F.coalesce(*[F.nullif(F.regexp_extract(source, form, 1), F.lit(""))
+                           for form in (r"_(\d+)\.csv$", r"/file_id=(\d+)/[^/]*$")])
     with_pos = df.select(
         "*",
-        source.alias("_file"),
+        source.alias("_file"), file_id.alias("_file_id"),
         F.col("_metadata.file_modification_time").alias("observed_at"),
         F.monotonically_increasing_id().alias("_seq"))
     from pyspark.sql import Window
     # Each file is one split when multiLine is on, so one task numbers it.
     line = F.row_number().over(Window.partitionBy("_file").orderBy("_seq")) + 1
     out = with_pos.select(
-        F.when(file_id != "", file_id.cast("long")).alias("file_id"),
+        F.col("_file_id").cast("long").alias("file_id"),
         line.cast("long").alias("line_no"),
         "observed_at",
         *[F.col(c) for c in TEXT_COLUMNS],
