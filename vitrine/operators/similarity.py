@@ -2,10 +2,11 @@
 connected components of its graph.
 
 Candidate pairs come from prefix filtering.  Pieces are ranked from the
-rarest to the most common; if J(A, B) >= t, the first |A| - ceil(t*|A|) + 1
-pieces of A and the first |B| - ceil(t*|B|) + 1 pieces of B share at least
-one piece.  Sets are joined only on those prefix pieces, which are the rare
-ones, so no common piece such as water gathers all rows.  Identical sets
+rarest to the most common; if J(A, B) >= t, the first |A| - ceil(t*|A|) + k
+pieces of A and the first |B| - ceil(t*|B|) + k pieces of B share at least
+k pieces.  Sets are joined only on combinations of k prefix pieces, which are
+the rare ones, so no common piece such as water gathers all rows, and far
+fewer sets meet than on single pieces.  Identical sets
 are collapsed first, so the candidate join runs over distinct sets, and
 every candidate is verified with its exact Jaccard similarity.  Rows that
 share one identical set are paired with each other directly: every such
@@ -29,11 +30,22 @@ MIN_PIECES = 5
 # The threshold as a fraction num/den keeps the prefix length exact in
 # integer arithmetic.
 _T_NUM, _T_DEN = 9, 10
+# Rare pieces that two sets must share to be compared; sets of MIN_PIECES
+# pieces at the threshold share more than that.
+SHARED_PIECES = 2
 
 
 def _prefix_length(size: Column) -> Column:
-    """|S| - ceil(t*|S|) + 1 with t = 9/10, in integers."""
-    return size - F.floor((size * _T_NUM + (_T_DEN - 1)) / _T_DEN) + 1
+    """|S| - ceil(t*|S|) + k with t = 9/10, in integers."""
+    return size - F.floor((size * _T_NUM + (_T_DEN - 1)) / _T_DEN).cast("int") + SHARED_PIECES
+
+
+def _combinations(pieces: Column, k: int) -> Column:
+    """All combinations of ``k`` elements of an array, in its order."""
+    if k == 1:
+        return F.transform(pieces, lambda x: F.array(x))
+    return F.flatten(F.transform(pieces, lambda x, i: F.transform(
+        _combinations(F.slice(pieces, i + 2, F.size(pieces)), k - 1), lambda rest: F.concat(F.array(x), rest))))
 
 
 def set_rows(cleaned: DataFrame, min_pieces: int = MIN_PIECES,
@@ -72,8 +84,11 @@ def similar_sets(rows: DataFrame, threshold: float = JACCARD_THRESHOLD) -> tuple
     members = members.select("node", "set_id").checkpoint(eager=True)
 
     size = F.size("_ranks")
-    prefix = sets.select("set_id", "_block", "_ranks",
-                         F.explode(F.slice("_ranks", 1, _prefix_length(size))).alias("_tok"))
+    rare = F.slice("_ranks", F.lit(1), _prefix_length(size))
+    prefix = (sets.select("set_id", "_block", "_ranks", rare.alias("_rare"))
+              .select("set_id", "_block", "_ranks",
+                      F.explode(_combinations(F.col("_rare"), SHARED_PIECES)).alias("_tok"))
+              .withColumn("_tok", F.xxhash64("_tok")))
     a = prefix.select(F.col("set_id").alias("set_a"), "_block", "_tok",
                       F.size("_ranks").alias("_na"))
     b = prefix.select(F.col("set_id").alias("set_b"), "_block", "_tok",
@@ -158,11 +173,16 @@ def product_match_components(cleaned: DataFrame, threshold: float = JACCARD_THRE
     """Rows linked by chains of near-identical ingredient lists within one
     brand (compared after lower-casing): each row of a component of two or
     more rows, with the component's smallest position."""
-    rows = set_rows(cleaned, block=[F.lower("brand")])
-    pairs = near_duplicate_rows(rows, threshold)
-    labels = connected_components(pairs.select(F.col("node_a").alias("src"),
-                                               F.col("node_b").alias("dst")))
-    return labels.select(
+    members, pairs = similar_sets(set_rows(cleaned, block=[F.lower("brand")]), threshold)
+    # Components are found over distinct sets, each named by its first row.
+    firsts = members.groupBy("set_id").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("rows"))
+    first = lambda end, name: firsts.select(F.col("set_id").alias(end), F.col("first").alias(name))
+    linked = connected_components(pairs.join(first("set_a", "src"), "set_a").join(first("set_b", "dst"), "set_b")
+                                  .select("src", "dst"))
+    groups = (firsts.join(linked.withColumnRenamed("node", "first"), "first", "left")
+              .where(F.col("label").isNotNull() | (F.col("rows") > 1))
+              .select("set_id", F.coalesce("label", "first").alias("label")))
+    return members.join(groups, "set_id").select(
         unpack_file_id("node").alias("file_id"), unpack_line_no("node").alias("line_no"),
         unpack_file_id("label").alias("groupe_file_id"),
         unpack_line_no("label").alias("groupe_line_no"))
