@@ -2,10 +2,11 @@
 brute-force union-find over all pairs, on small rows built here."""
 
 import itertools
+import random
 
 from pyspark.sql import functions as F
 
-from vitrine.operators.similarity import connected_components, product_match_components
+from vitrine.operators.similarity import connected_components, product_match_components, similar_sets
 from vitrine.schemas import SKIN_TYPES
 
 BASE = [f"i{k}" for k in range(20)]
@@ -73,3 +74,26 @@ def test_connected_components_long_chain(spark):
     labels = connected_components(edges)
     assert labels.select(F.countDistinct("label")).first()[0] == 1
     assert labels.agg(F.min("label"), F.count("*")).first() == (1, 60)
+
+
+def test_similar_sets_match_brute_force(spark):
+    # Made-up sets of 5 to 120 pieces, each followed by copies with a few pieces changed.
+    rng = random.Random(5)
+    sets = []
+    for size in [5, 6, 9, 10, 11, 18, 19, 20, 21, 38, 40, 57, 120] * 3:
+        pool = [f"p{k}" for k in range(size * 2)]
+        base = rng.sample(pool, size)
+        sets.append(base)
+        for changed in range(1, 2 + size // 9):
+            sets.append(base[changed:] + rng.sample([x for x in pool if x not in base], rng.randint(0, changed)))
+    rows = spark.createDataFrame([(i, f"b{i % 2}" if i % 7 == 0 else "b", s) for i, s in enumerate(sets)],
+                                 "node long, _block string, _set array<string>")
+    members, pairs = similar_sets(rows)
+    name = dict(members.collect())
+    got = {(a, b): j for a, b, j in pairs.collect()}
+    want = {}
+    for a, b in itertools.combinations(rows.collect(), 2):
+        x, y = set(a._set), set(b._set)
+        if a._block == b._block and x != y and 10 * len(x & y) >= 9 * len(x | y):
+            want[tuple(sorted((name[a.node], name[b.node])))] = len(x & y) / len(x | y)
+    assert got == want and len(want) > 30

@@ -1,39 +1,29 @@
 """Near-identical ingredient lists: an exact set-similarity join and the
 connected components of its graph.
 
-Candidate pairs come from prefix filtering.  Pieces are ranked from the
-rarest to the most common; if J(A, B) >= t, the first |A| - ceil(t*|A|) + 1
-pieces of A and the first |B| - ceil(t*|B|) + 1 pieces of B share at least
-one piece.  Sets are joined only on those prefix pieces, which are the rare
-ones, so no common piece such as water gathers all rows.  Identical sets
-are collapsed first, so the candidate join runs over distinct sets, and
-every candidate is verified with its exact Jaccard similarity.  Rows that
+Two sets that reach the threshold differ in few pieces, at most d for their
+sizes.  Their pieces are dealt by hash into d + 1 parts, so at least one part
+is the same in both.  Sets meet only on equal parts: several pieces at once,
+never a single common one such as water.  Identical sets are collapsed first,
+and every candidate is verified with its exact Jaccard similarity.  Rows that
 share one identical set are paired with each other directly: every such
 pair is part of the answer, so that step is bounded by the output.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.ordering import with_sorted_position
 from vitrine.functions.positions import pack_position, unpack_file_id, unpack_line_no
 from vitrine.operators.ingredients import ingredient_set
 from vitrine.session import checkpoint_dir
 
 JACCARD_THRESHOLD = 0.9
 MIN_PIECES = 5
-# The threshold as a fraction num/den keeps the prefix length exact in
-# integer arithmetic.
-_T_NUM, _T_DEN = 9, 10
-
-
-def _prefix_length(size: Column) -> Column:
-    """|S| - ceil(t*|S|) + 1 with t = 9/10, in integers."""
-    return size - F.floor((size * _T_NUM + (_T_DEN - 1)) / _T_DEN) + 1
 
 
 def set_rows(cleaned: DataFrame, min_pieces: int = MIN_PIECES,
@@ -47,51 +37,54 @@ def set_rows(cleaned: DataFrame, min_pieces: int = MIN_PIECES,
             .where(F.size("_set") >= min_pieces))
 
 
-def _piece_ranks(rows: DataFrame) -> DataFrame:
-    """Rank of every piece, rarest first (ties by the piece itself)."""
-    freq = (rows.select(F.explode("_set").alias("piece"))
-            .groupBy("piece").agg(F.count(F.lit(1)).alias("_freq")))
-    return with_sorted_position(freq, ["_freq", "piece"], "_rank").select("piece", "_rank")
+def _part_hashes(sets: DataFrame, threshold: float) -> DataFrame:
+    """One row per set and part: the set's id, block and size, and the part's
+    hash ``_part``.
+
+    Sizes fall into classes whose bounds grow by 1 / threshold, so similar
+    sets lie in the same class or in neighbouring ones.  Each set is dealt once
+    for its own class and once for the next, into as many parts as the largest
+    sets of that class need."""
+    growth = 1 / threshold
+    own = F.floor(F.log(F.size("_set").cast("double")) / math.log(growth)).cast("int")
+    differ = F.floor(2 * F.pow(F.lit(growth), F.col("_class") + 1) * (1 - threshold) / (1 + threshold) + 1e-9)
+    part = F.transform(F.sequence(F.lit(0), F.col("_parts") - 1), lambda p: F.xxhash64(
+        "_block", "_class", p, F.filter("_codes", lambda c: F.pmod(c, F.col("_parts")) == p)))
+    return (sets.select("set_id", "_block", F.size("_set").alias("_n"),
+                        F.array_sort(F.transform("_set", lambda x: F.xxhash64(x))).alias("_codes"),
+                        F.explode(F.array(own, own + 1)).alias("_class"))
+            .withColumn("_parts", differ.cast("int") + 1)
+            .select("set_id", "_block", "_n", F.explode(part).alias("_part")))
 
 
 def similar_sets(rows: DataFrame, threshold: float = JACCARD_THRESHOLD) -> tuple[DataFrame, DataFrame]:
-    """Distinct (block, set) pairs with an id, and the pairs of distinct sets
-    in one block whose Jaccard similarity is at least ``threshold``.
-
-    Returns (members, pairs): members maps each row's node to its set id;
-    pairs holds (set_a, set_b, jaccard) with set_a < set_b."""
-    spark = rows.sparkSession
-    checkpoint_dir(spark)
-    ranks = _piece_ranks(rows)
-    exploded = rows.select("node", "_block", F.explode("_set").alias("piece"))
-    ranked = (exploded.join(ranks, "piece")
-              .groupBy("node", "_block").agg(F.array_sort(F.collect_list("_rank")).alias("_ranks")))
-    sets = ranked.groupBy("_block", "_ranks").agg(F.count(F.lit(1)).alias("_copies"))
-    sets = with_sorted_position(sets, ["_block", "_ranks"], "set_id")
-    members = ranked.join(sets.select("_block", "_ranks", "set_id"), ["_block", "_ranks"])
-    members = members.select("node", "set_id").checkpoint(eager=True)
-
-    size = F.size("_ranks")
-    prefix = sets.select("set_id", "_block", "_ranks",
-                         F.explode(F.slice("_ranks", 1, _prefix_length(size))).alias("_tok"))
-    a = prefix.select(F.col("set_id").alias("set_a"), "_block", "_tok",
-                      F.size("_ranks").alias("_na"))
-    b = prefix.select(F.col("set_id").alias("set_b"), "_block", "_tok",
-                      F.size("_ranks").alias("_nb"))
-    # Candidate ids first (narrow longs), then the sets they name.
-    ids = (a.join(b, ["_block", "_tok"]).where(F.col("set_a") < F.col("set_b"))
-           # Length filter: a set more than 1/t times larger cannot reach t.
-           .where(F.col("_na") * _T_NUM <= F.col("_nb") * _T_DEN)
-           .where(F.col("_nb") * _T_NUM <= F.col("_na") * _T_DEN)
+    """Distinct (block, set) pairs, and the pairs of distinct sets in one
+    block whose Jaccard similarity is at least ``threshold`` (below 1).
+
+    Returns (members, pairs): members maps each row's node to its set_id, the
+    smallest node with that set; pairs holds (set_a, set_b, jaccard) with
+    set_a < set_b."""
+    checkpoint_dir(rows.sparkSession)
+    # Pieces hold no comma, so block length, block and joined pieces stand for both.
+    digest = F.sha2(F.concat_ws(",", F.length("_block"), "_block", F.array_sort("_set")), 256)
+    rows = rows.withColumn("_digest", digest).checkpoint()
+    firsts = rows.groupBy("_digest").agg(F.min("node").alias("set_id"))
+    members = rows.select("node", "_digest").join(firsts, "_digest").select("node", "set_id").checkpoint()
+    sets = (rows.join(members.where("node = set_id").select("node"), "node", "left_semi")
+            .select(F.col("node").alias("set_id"), "_block", "_set").checkpoint())
+
+    parts = _part_hashes(sets, threshold)
+    a, b = (parts.select("_part", "_block", F.col("set_id").alias(f"set_{x}"), F.col("_n").alias(f"_n{x}"))
+            for x in "ab")
+    # Candidate ids first, then the sets they name.
+    ids = (a.join(b, ["_part", "_block"]).where(F.col("set_a") < F.col("set_b"))
+           .where(F.least("_na", "_nb") >= threshold * F.greatest("_na", "_nb") - 1e-9)
            .select("set_a", "set_b").distinct())
-    ranks = sets.select("set_id", "_ranks")
-    cand = (ids.join(ranks.select(F.col("set_id").alias("set_a"), F.col("_ranks").alias("_ra")),
-                     "set_a")
-            .join(ranks.select(F.col("set_id").alias("set_b"), F.col("_ranks").alias("_rb")),
-                  "set_b"))
-    inter = F.size(F.array_intersect("_ra", "_rb"))
-    union = F.size("_ra") + F.size("_rb") - inter
-    pairs = (cand.select("set_a", "set_b", (inter / union).alias("jaccard"))
+    side = lambda x: sets.select(F.col("set_id").alias(f"set_{x}"), F.col("_set").alias(f"_s{x}"))
+    inter = F.size(F.array_intersect("_sa", "_sb"))
+    union = F.size("_sa") + F.size("_sb") - inter
+    pairs = (ids.join(side("a"), "set_a").join(side("b"), "set_b")
+             .select("set_a", "set_b", (inter / union).alias("jaccard"))
              .where(F.col("jaccard") >= threshold))
     return members, pairs
 
@@ -159,14 +152,12 @@ def product_match_components(cleaned: DataFrame, threshold: float = JACCARD_THRE
     brand (compared after lower-casing): each row of a component of two or
     more rows, with the component's smallest position."""
     members, pairs = similar_sets(set_rows(cleaned, block=[F.lower("brand")]), threshold)
-    # Components are found over distinct sets, each named by its first row.
-    firsts = members.groupBy("set_id").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("rows"))
-    first = lambda end, name: firsts.select(F.col("set_id").alias(end), F.col("first").alias(name))
-    linked = connected_components(pairs.join(first("set_a", "src"), "set_a").join(first("set_b", "dst"), "set_b")
-                                  .select("src", "dst"))
-    groups = (firsts.join(linked.withColumnRenamed("node", "first"), "first", "left")
+    # Components are found over distinct sets; a set's id is its first row.
+    linked = connected_components(pairs.select(F.col("set_a").alias("src"), F.col("set_b").alias("dst")))
+    groups = (members.groupBy("set_id").agg(F.count(F.lit(1)).alias("rows"))
+              .join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
               .where(F.col("label").isNotNull() | (F.col("rows") > 1))
-              .select("set_id", F.coalesce("label", "first").alias("label")))
+              .select("set_id", F.coalesce("label", "set_id").alias("label")))
     return members.join(groups, "set_id").select(
         unpack_file_id("node").alias("file_id"), unpack_line_no("node").alias("line_no"),
         unpack_file_id("label").alias("groupe_file_id"),
