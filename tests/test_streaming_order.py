@@ -5,8 +5,6 @@ the larger id, and a restart adds nothing."""
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from vitrine.schemas import CATALOGUE_SCHEMA, FEED_FILES_SCHEMA
 from vitrine.streaming import catalogue_stream as cs
 
@@ -40,19 +38,19 @@ def test_first_arrival_follows_delivery_order(spark, tmp_path):
     _land(spark, landing, "f9", [_line(9, 2, "twin"), _line(9, 3, "solo9")], base)
     _land(spark, landing, "f5", [_line(5, 2, "twin"), _line(5, 3, "solo5"),
                                  _line(5, 4, "twin")], base + 10)
-    out, ckpt = str(tmp_path / "arrivals"), str(tmp_path / "ckpt")
-    # One file per micro-batch, so the two copies of "twin" meet in state.
-    cs.start_arrivals(spark, landing, files, out, ckpt, 1).awaitTermination()
-    arrived = spark.read.parquet(out)
-    firsts = {(r.name, r.file_id, r.line_no) for r in arrived.where("is_first").collect()}
-    assert firsts == {("twin", 9, 2), ("solo9", 9, 3), ("solo5", 5, 3)}
-    staged = cs.staging_rows(arrived)
-    assert staged.count() == 3
-    rejects = {(r.file_id, r.line_no): r.reason for r in cs.quarantine_rows(arrived).collect()}
+    out, ckpt = str(tmp_path / "catalogue"), str(tmp_path / "ckpt")
+
+    def staged():
+        return sorted((r.name, r.file_id, r.line_no) for r in cs.read_table(spark, out, "staging").collect())
+
+    # One file per micro-batch, so the two copies of "twin" meet in different ones.
+    cs.finish(cs.start_load(spark, landing, files, out, ckpt, 1))
+    assert staged() == [("solo5", 5, 3), ("solo9", 9, 3), ("twin", 9, 2)]
+    rejects = {(r.file_id, r.line_no): r.reason for r in cs.read_table(spark, out, "quarantine").collect()}
     assert rejects == {(5, 2): "duplicate", (5, 4): "duplicate"}
     # A restart on the same checkpoint with nothing new changes nothing.
-    cs.start_arrivals(spark, landing, files, out, ckpt, 1).awaitTermination()
-    assert spark.read.parquet(out).where(F.col("is_first")).count() == 3
+    cs.finish(cs.start_load(spark, landing, files, out, ckpt, 1))
+    assert len(staged()) == 3
 
 
 def test_same_batch_copies_keep_the_earliest(spark, tmp_path):
@@ -63,7 +61,26 @@ def test_same_batch_copies_keep_the_earliest(spark, tmp_path):
     ], FEED_FILES_SCHEMA)
     _land(spark, landing, "f7", [_line(7, 9, "twin"), _line(7, 4, "twin"), _line(7, 6, "twin")],
           1_700_000_000)
-    out, ckpt = str(tmp_path / "arrivals"), str(tmp_path / "ckpt")
-    cs.start_arrivals(spark, landing, files, out, ckpt, 4).awaitTermination()
-    firsts = [(r.file_id, r.line_no) for r in spark.read.parquet(out).where("is_first").collect()]
-    assert firsts == [(7, 4)]
+    out, ckpt = str(tmp_path / "catalogue"), str(tmp_path / "ckpt")
+    cs.finish(cs.start_load(spark, landing, files, out, ckpt, 4))
+    assert [(r.file_id, r.line_no) for r in cs.read_table(spark, out, "staging").collect()] == [(7, 4)]
+
+
+def test_unlogged_files_large_prices_and_unfinished_batches(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    none_logged = spark.createDataFrame([], FEED_FILES_SCHEMA)
+    # The two means of 1.02 and 1.03 lie on a rounding half.
+    _land(spark, landing, "f1", [_line(1, 2, "a", "1.02"), _line(1, 3, "b", "1.03")], 1_700_000_000)
+    cs.load_all(spark, landing, none_logged, out, ckpt)
+    stats = lambda: cs.read_keyed(spark, f"{out}/category_stats", ["categorie"]).first()
+    assert tuple(stats()) == ("Serum", 2, 1.03, 4.0)
+    # What a load that was cut off left behind: rows without a finished mark.
+    staged = cs.read_table(spark, f"{out}/catalogue", "staging")
+    staged.write.parquet(f"{out}/catalogue/staging/batch=1/attempt=cut")
+    assert cs.read_table(spark, f"{out}/catalogue", "staging").count() == 2
+    _land(spark, landing, "f2", [_line(2, 2, "c", "1e17")], 1_700_000_010)
+    cs.load_all(spark, landing, none_logged, out, ckpt)
+    assert cs.read_table(spark, f"{out}/catalogue", "staging").count() == 3
+    assert stats().nb_produits == 3 and stats().prix_moyen > 3e16
+    assert cs.read_keyed(spark, f"{out}/current_prices", ["brand", "name"]).count() == 3

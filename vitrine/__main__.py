@@ -66,13 +66,8 @@ def main(argv: list[str] | None = None) -> int:
         from vitrine.sources.catalogue import read_feed_files
         from vitrine.streaming import catalogue_stream as cs
         files = read_feed_files(spark, args.feed_files)
-        query = cs.start_arrivals(spark, args.landing_dir, files, args.out_dir, args.checkpoint,
-                                  args.files_per_batch)
-        query.awaitTermination()
-        if query.exception():
-            raise query.exception()
-        arrived = spark.read.schema(cs.ARRIVALS_SCHEMA).parquet(args.out_dir)
-        print(f"staging rows: {cs.staging_rows(arrived).count()}")
+        cs.load_all(spark, args.landing_dir, files, args.out_dir, args.checkpoint, args.files_per_batch)
+        print(f"staging rows: {cs.read_table(spark, f'{args.out_dir}/catalogue', 'staging').count()}")
         return 0
     if args.cmd == "refresh":
         from vitrine.operators.quality import QualityGateFailed

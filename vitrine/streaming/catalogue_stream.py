@@ -4,51 +4,36 @@ Files land in a folder as Parquet with the declared catalogue schema.  The
 delivery log gives each file its delivery time; lines arrive file by file
 in order of (delivered_at, file_id) and within a file by line number.
 
-* ``ArrivalsStream`` marks the first arrival of every listing.  Its state is
-  one flag per listing in the checkpointed state store, so a restart neither
-  forgets a listing nor admits it twice, and the Parquet file sink commits
-  each micro-batch exactly once.  Every arrived line is kept with its flag,
-  so cleaned rows and rejected lines are both derived from this log.
-* ``category_stats_stream`` and ``daily_listings_stream`` read the arrivals
-  log as a stream (the file source reads only committed sink files) and keep
-  running aggregates in checkpointed state.
-* ``current_prices_stream`` upserts the latest observation per product.
+* ``start_load`` cleans each micro-batch, appends the surviving lines to the
+  ``staging`` table and the rejected ones to ``quarantine``.
+* ``category_stats_stream`` and ``daily_listings_stream`` read ``staging`` as a
+  stream and keep running aggregates in checkpointed state.
+* ``current_prices_stream`` keeps the latest observation per product.
+
+Every micro-batch writes to a folder of its own and is then marked as finished
+by a single file.  Readers see finished batches only, so a batch that was cut
+off and runs again is neither lost nor counted twice, and nothing is deleted.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.query import StreamingQuery
 
-from vitrine.functions.numbers import round_away
+from vitrine.functions.numbers import mean_round_away
 from vitrine.operators import clean, features
-from vitrine.schemas import CATALOGUE_SCHEMA, FEED_COLUMNS
+from vitrine.operators.star import STAGING_COLUMNS
+from vitrine.schemas import CATALOGUE_SCHEMA, FEED_COLUMNS, POSITION
 from vitrine.sources.catalogue import feed_lines
 
-# Python workers receive this module's functions by value, so executors do
-# not need the package installed.
-try:
-    from pyspark import cloudpickle as _cloudpickle
-    import sys as _sys
-    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
-except (ImportError, AttributeError, ValueError):
-    pass
-
-ARRIVAL_ORDER = ["delivered_at", "file_id", "line_no"]
 ALLOWED_LATENESS = "45 days"
-
-ARRIVALS_SCHEMA = T.StructType(
-    [f for f in CATALOGUE_SCHEMA.fields]
-    + [T.StructField("delivered_at", T.TimestampType()),
-       T.StructField("is_first", T.BooleanType())])
-_STATE_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-_OUT_COLS = [f.name for f in ARRIVALS_SCHEMA.fields]
+#: Files that the delivery log does not list yet come last in their batch.
+UNLOGGED = "9999-01-01"
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 4) -> DataFrame:
@@ -58,49 +43,69 @@ def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 4
             .parquet(landing_dir))
 
 
-def _mark_first(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Flag the first arrival of one listing in this micro-batch.
-
-    Chunks are streamed: only the current best row is held, so a listing
-    repeated very often does not have to fit in memory at once."""
-    seen = state.exists
-    best = None
-    for pdf in chunks:
-        pdf = pdf.sort_values(ARRIVAL_ORDER, kind="stable")
-        if seen:
-            yield pdf.assign(is_first=False)[_OUT_COLS]
-            continue
-        head, rest = pdf.iloc[:1], pdf.iloc[1:]
-        if best is None:
-            best = head
-        elif tuple(head[ARRIVAL_ORDER].iloc[0]) < tuple(best[ARRIVAL_ORDER].iloc[0]):
-            rest = pd.concat([rest, best])
-            best = head
-        else:
-            rest = pd.concat([rest, head])
-        if len(rest):
-            yield rest.assign(is_first=False)[_OUT_COLS]
-    if not seen and best is not None:
-        state.update((True,))
-        yield best.assign(is_first=True)[_OUT_COLS]
-
-
-def arrivals(lines: DataFrame, feed_files: DataFrame) -> DataFrame:
-    """Arriving lines with their delivery time and first-arrival flag."""
-    delivered = feed_files.select("file_id", "delivered_at")
-    with_time = feed_lines(lines).join(delivered, "file_id")
-    return with_time.groupBy(*FEED_COLUMNS).applyInPandasWithState(
-        _mark_first, ARRIVALS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_arrivals(spark: SparkSession, landing_dir: str, feed_files: DataFrame,
-                   out_dir: str, checkpoint: str, files_per_batch: int = 4):
-    """Start the arrivals stream into ``out_dir`` (Parquet, exactly once)."""
-    stream = arrivals(read_landing(spark, landing_dir, files_per_batch), feed_files)
-    return (stream.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start(out_dir))
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _is_finished(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
+    done = _read_if_written(spark, f"{out_dir}/finished")
+    return done is not None and not done.where(F.col("batch") == batch_id).isEmpty()
+
+
+def _write_batch(spark: SparkSession, out_dir: str, batch_id: int, **tables: DataFrame) -> None:
+    """Append one micro-batch to each table, then mark it as finished."""
+    attempt = f"a{uuid.uuid4().hex}"
+    for name, rows in tables.items():
+        rows.write.parquet(f"{out_dir}/{name}/batch={batch_id}/attempt={attempt}")
+    (spark.range(1, numPartitions=1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(attempt).alias("attempt"))
+     .write.mode("append").parquet(f"{out_dir}/finished"))
+
+
+def read_batches(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
+    """Rows of all finished micro-batches with their ``batch``; None before the first."""
+    done = _read_if_written(spark, f"{out_dir}/finished")
+    if done is None:
+        return None
+    rows = spark.read.parquet(f"{out_dir}/{table}")
+    return rows.join(done, ["batch", "attempt"], "left_semi").drop("attempt")
+
+
+def read_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """A table that a stream appends to, such as ``staging`` or ``quarantine``."""
+    return read_batches(spark, out_dir, table).drop("batch")
+
+
+def read_keyed(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> DataFrame:
+    """A table that a stream updates by key: for each key its latest row."""
+    rows = read_batches(spark, out_dir, "changes")
+    rest = [c for c in rows.columns if c not in (*keys, "batch")]
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("_latest"))
+            .select(*keys, "_latest.*"))
+
+
+def mark_arrivals(lines: DataFrame, feed_files: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """New lines with a digest of their ``listing`` and whether they are its first arrival.
+
+    ``earlier`` holds file_id, line_no, listing and is_first of all lines that
+    arrived before; lines that arrive again are dropped.  Only digests and
+    positions are compared with it, never texts."""
+    listing = F.sha2(F.to_json(F.struct(*FEED_COLUMNS)), 256)
+    lines = clean.distinct_lines(lines).withColumn("listing", listing)
+    if earlier is not None:
+        lines = lines.join(earlier.select(*POSITION), POSITION, "left_anti")
+    delivered = feed_files.groupBy("file_id").agg(F.min("delivered_at").alias("delivered_at"))
+    when = F.coalesce("delivered_at", F.lit(UNLOGGED).cast("timestamp")).alias("delivered_at")
+    firsts = (lines.select("listing", *POSITION).join(delivered, "file_id", "left")
+              .groupBy("listing").agg(F.min(F.struct(when, *POSITION)).alias("first")))
+    if earlier is not None:
+        firsts = firsts.join(earlier.where("is_first").select("listing"), "listing", "left_anti")
+    firsts = firsts.select("first.file_id", "first.line_no", F.lit(True).alias("is_first"))
+    return lines.join(firsts, POSITION, "left").withColumn("is_first", F.coalesce("is_first", F.lit(False)))
 
 
 def staging_rows(arrived: DataFrame) -> DataFrame:
@@ -108,141 +113,105 @@ def staging_rows(arrived: DataFrame) -> DataFrame:
     pass every cleaning filter, with the kept line's position and time."""
     firsts = arrived.where(F.col("is_first")).where(clean.has_keys())
     cleaned = clean.filter_rating_range(clean.filter_positive_price(clean.normalise(firsts)))
-    from vitrine.operators.star import STAGING_COLUMNS
     return features.enrich(cleaned).select(*STAGING_COLUMNS)
 
 
 def quarantine_rows(arrived: DataFrame) -> DataFrame:
     """Arrived lines that cleaning rejects, with the reason."""
-    checked = clean.verdicts(arrived)
     reason = (F.when(~F.col("is_first"), "duplicate")
               .when(~F.col("_keys_ok"), "missing_key")
               .when(~F.col("_price_ok"), "bad_price")
               .when(~F.col("_rating_ok"), "bad_rating"))
-    return (checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("file_id", "line_no", "reason", "label", "brand", "name", "price", "rank")
-            .dropDuplicates(["file_id", "line_no"]))
-
+    return (clean.verdicts(arrived).withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("file_id", "line_no", "reason", "label", "brand", "name", "price", "rank"))
+
+
+def start_load(spark: SparkSession, landing_dir: str, feed_files: DataFrame,
+               out_dir: str, checkpoint: str, files_per_batch: int = 4) -> StreamingQuery:
+    """Load landed files into the tables ``staging`` and ``quarantine`` of
+    ``out_dir``, each line once.  ``arrivals`` remembers what has arrived."""
+    def load(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if _is_finished(session, out_dir, batch_id):
+            return
+        arrived = mark_arrivals(feed_lines(batch), feed_files, read_batches(session, out_dir, "arrivals")).persist()
+        _write_batch(session, out_dir, batch_id, staging=staging_rows(arrived), quarantine=quarantine_rows(arrived),
+                     arrivals=arrived.select(*POSITION, "listing", "is_first"))
+        arrived.unpersist()
+
+    return (read_landing(spark, landing_dir, files_per_batch).writeStream
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(load).trigger(availableNow=True).start())
 
-def _stats(df: DataFrame) -> DataFrame:
-    dec = "decimal(28,12)"
-    return df.groupBy(F.col("label").alias("categorie")).agg(
-        F.count(F.lit(1)).alias("nb_produits"),
-        F.sum(F.col("price").cast(dec)).alias("_sp"),
-        F.sum(F.col("rank").cast(dec)).alias("_sr"))
 
+def _staged_stream(spark: SparkSession, load_dir: str) -> DataFrame:
+    """The staging table as a stream.  A batch that was cut off and written
+    again holds the same lines twice, so each position counts once."""
+    schema = spark.read.parquet(f"{load_dir}/staging").schema
+    return spark.readStream.schema(schema).parquet(f"{load_dir}/staging").dropDuplicates(POSITION)
 
-def category_stats_stream(spark: SparkSession, arrivals_dir: str, out_dir: str, checkpoint: str):
-    """Running count and sums per category over the staging rows; the
-    state lives in the checkpoint, the sink rewrites the small result."""
-    staged = staging_rows(spark.readStream.schema(ARRIVALS_SCHEMA).parquet(arrivals_dir))
 
+def _publish_changes(changed: DataFrame, out_dir: str, checkpoint: str, mode: str) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_attempt(batch, out_dir, "batch", batch_id)
+        if not _is_finished(batch.sparkSession, out_dir, batch_id):
+            _write_batch(batch.sparkSession, out_dir, batch_id, changes=batch)
 
-    return (_stats(staged).writeStream.outputMode("complete")
-            .option("checkpointLocation", checkpoint)
+    return (changed.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
             .foreachBatch(publish).trigger(availableNow=True).start())
 
 
-def read_category_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest published category statistics, means rounded half away."""
-    df = _latest_attempt(spark, out_dir, "batch")
-    return df.select("categorie", "nb_produits",
-                     round_away(F.col("_sp") / F.col("nb_produits"), 2).cast("double")
-                     .alias("prix_moyen"),
-                     round_away(F.col("_sr") / F.col("nb_produits"), 2).cast("double")
-                     .alias("score_moyen"))
+def category_stats_stream(spark: SparkSession, load_dir: str, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Running product count, mean price and mean rating per category of the
+    staging table in ``load_dir``; keyed by categorie."""
+    stats = _staged_stream(spark, load_dir).groupBy(F.col("label").alias("categorie")).agg(
+        F.count(F.lit(1)).alias("nb_produits"),
+        mean_round_away("price", 2).alias("prix_moyen"),
+        mean_round_away("rank", 2).alias("score_moyen"))
+    return _publish_changes(stats, out_dir, checkpoint, "update")
 
 
-def daily_listings_stream(spark: SparkSession, arrivals_dir: str, out_dir: str, checkpoint: str):
-    """Listings per UTC day of capture and category.  The watermark trails
-    the latest capture time by the allowed lateness; changed counts are
-    upserted into a small result table at every micro-batch."""
-    staged = staging_rows(spark.readStream.schema(ARRIVALS_SCHEMA).parquet(arrivals_dir))
-    counts = (staged.withWatermark("observed_at", ALLOWED_LATENESS)
+def daily_listings_stream(spark: SparkSession, load_dir: str, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Listings per UTC day of capture and category, keyed by both.  The
+    watermark trails the latest capture time by the allowed lateness."""
+    counts = (_staged_stream(spark, load_dir).withWatermark("observed_at", ALLOWED_LATENESS)
               .groupBy(F.window("observed_at", "1 day"), F.col("label").alias("categorie"))
               .agg(F.count(F.lit(1)).alias("nb_lignes")))
+    # The UTC day from epoch time, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("window.start")) / 86_400_000_000).cast("int"))
+    return _publish_changes(counts.select(day.alias("jour"), "categorie", "nb_lignes"), out_dir, checkpoint, "update")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The UTC day from epoch time, whatever the session time zone.
-        day = F.date_from_unix_date(
-            F.floor(F.unix_micros(F.col("window.start")) / 86_400_000_000).cast("int"))
-        changed = batch.select(day.alias("jour"), "categorie", "nb_lignes")
-        _versioned_upsert(spark, changed, out_dir, batch_id, ["jour", "categorie"])
 
-    return (counts.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(upsert).trigger(availableNow=True).start())
-
-
-def current_prices_stream(spark: SparkSession, landing_dir: str, feed_files: DataFrame,
-                          out_dir: str, checkpoint: str, files_per_batch: int = 4):
-    """Latest valid observation per (brand, name).  Positions already seen
-    are dropped by a stateful de-duplication, so replaying a file changes
-    nothing; the running maximum and count per product live in state, and
-    each micro-batch upserts the products it changed."""
+def current_prices_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
+                          files_per_batch: int = 4) -> StreamingQuery:
+    """Latest valid observation per (brand, name), keyed by both.  Positions
+    already seen are dropped by a stateful de-duplication, so replaying a file
+    changes nothing; the latest row and count per product live in state."""
     lines = feed_lines(read_landing(spark, landing_dir, files_per_batch))
     obs = clean.filter_rating_range(clean.filter_positive_price(
         clean.normalise(clean.drop_missing_keys(lines))))
-    obs = obs.dropDuplicates(["file_id", "line_no"])
     latest = F.max(F.struct("observed_at", "file_id", "line_no", "label", "price", "rank"))
-    agg = obs.groupBy("brand", "name").agg(latest.alias("_l"),
-                                           F.count(F.lit(1)).alias("nb_observations"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("brand", "name", "_l.label", "_l.price", "_l.rank",
-                               "_l.observed_at", "_l.file_id", "_l.line_no", "nb_observations")
-        _versioned_upsert(spark, changed, out_dir, batch_id, ["brand", "name"])
-
-    return (agg.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(upsert).trigger(availableNow=True).start())
-
-
-def _write_attempt(df: DataFrame, out_dir: str, kind: str, batch_id: int) -> None:
-    """Write one attempt of batch ``batch_id`` into a partition folder of
-    its own.  A replayed batch writes a second, identical attempt; nothing
-    is overwritten or deleted."""
-    target = f"{out_dir.rstrip('/')}/{kind}={batch_id}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(target)
-
-
-def _latest_attempt(spark: SparkSession, out_dir: str, kind: str,
-                    before: int | None = None) -> DataFrame | None:
-    """Rows of one committed attempt of the latest batch (below ``before``
-    if given).  Batches are found by Spark's partition discovery, which
-    works on any file system and sees only committed files."""
-    from pyspark.errors import AnalysisException
-    try:
-        stored = spark.read.parquet(out_dir)
-    except AnalysisException:
-        return None
-    if kind not in stored.columns:
-        return None
-    if before is not None:
-        stored = stored.where(F.col(kind) < before)
-    pick = (stored.select(kind, "attempt").distinct()
-            .orderBy(F.col(kind).desc(), F.col("attempt")).first())
-    if pick is None:
-        return None
-    return (stored.where((F.col(kind) == pick[0]) & (F.col("attempt") == pick[1]))
-            .drop(kind, "attempt"))
-
-
-def _versioned_upsert(spark: SparkSession, changed: DataFrame, out_dir: str, batch_id: int,
-                      keys: list[str]) -> None:
-    """Write version ``batch_id`` of a keyed table: the previous version
-    with the changed keys replaced.  A replayed batch derives the same
-    version from the same inputs, so the result does not depend on how
-    often a batch ran."""
-    old = _latest_attempt(spark, out_dir, "version", before=batch_id)
-    if old is not None:
-        merged = old.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    else:
-        merged = changed
-    _write_attempt(merged, out_dir, "version", batch_id)
-
-
-def read_latest_version(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest_attempt(spark, out_dir, "version")
+    products = (obs.dropDuplicates(POSITION).groupBy("brand", "name")
+                .agg(latest.alias("_l"), F.count(F.lit(1)).alias("nb_observations"))
+                .select("brand", "name", "_l.label", "_l.price", "_l.rank",
+                        "_l.observed_at", "_l.file_id", "_l.line_no", "nb_observations"))
+    return _publish_changes(products, out_dir, checkpoint, "update")
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait until a stream has processed what is there; raise what stopped it."""
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
+def load_all(spark: SparkSession, landing_dir: str, feed_files: DataFrame, out_dir: str,
+             checkpoint: str, files_per_batch: int = 4) -> None:
+    """Load newly landed files, then bring all running results up to date:
+    ``catalogue``, ``category_stats``, ``daily_listings`` and ``current_prices``
+    under ``out_dir``."""
+    catalogue = f"{out_dir}/catalogue"
+    place = lambda name: (f"{out_dir}/{name}", f"{checkpoint}/{name}")
+    finish(start_load(spark, landing_dir, feed_files, *place("catalogue"), files_per_batch))
+    finish(category_stats_stream(spark, catalogue, *place("category_stats")))
+    finish(daily_listings_stream(spark, catalogue, *place("daily_listings")))
+    finish(current_prices_stream(spark, landing_dir, *place("current_prices"), files_per_batch))
