@@ -178,6 +178,18 @@ def test_site_template_is_removed(spark):
     assert got[90] == got[91] == "" and got[92] == "T\na b c"
 
 
+@pytest.mark.parametrize("source, text", [
+    ("<article><span class='social'>x</span><p>a</p><p>b</p></article>", "a\nb"),
+    ("<article>a <span class='social'>x <span>y</span> z</span> b</article>", "a b"),
+    ("<a class='ad'><div>x</a>a</div><p>b", "a\nb"),
+    ("<p class='ad'>x<p>a<p>b", "a\nb"),
+    ("<ul><li class='ad'><p>x<li>a<li>b</ul>", "a\nb"),
+    ("<table><tr class='ad'><td>x<tr><td>a<td>b</table>", "a\nb"),
+])
+def test_text_after_a_removed_element_stays(source, text):
+    assert main_text.Page(source).text(set()) == text
+
+
 def test_url_rules_and_filter(spark):
     labelled = spark.createDataFrame([(f"http://{h}{k}.test/a", int(h == "casino")) for h in ("casino", "museum")
                                       for k in range(8)], "url string, blocked int")

@@ -47,7 +47,8 @@ FURNITURE_ROLES = set("alert banner complementary contentinfo dialog form menu m
 ARTICLE = {"article", "main"}
 # A new block closes an open paragraph; list items, cells and rows close their like.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-          "th": {"td", "th"}, "option": {"option"}}
+          "th": {"td", "th"}, "option": {"option"},
+          **dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot", "tr", "td", "th"})}
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -64,32 +65,35 @@ class Page:
     def __init__(self, source: str):
         self.blocks: list[tuple[int, bool, str]] = []  # path, inside the article, text
         self.styles: dict[int, list[str]] = {}
-        self._open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, path, furniture, article
+        # Tag, path, whether the element itself is furniture, inside the article.
+        self._open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self._removed = 0  # open elements that are furniture
         self._text: list[str] = []
         at = 0
         for token in TOKEN.finditer(source):
             if token.start() > at:
-                self._text.append(source[at:token.start()])
+                self._say(source[at:token.start()])
             at = token.end()
             tag = (token[3] or "").lower()
             if not tag:
                 continue
-            if tag in INLINE:
-                if tag == "br":
-                    self._text.append(" ")
-                if not ATTRIBUTE.search(token[4] or ""):
-                    continue
+            if tag == "br":
+                self._text.append(" ")
             if token[2]:
                 self._end(tag)
             else:
                 self._start(tag, token[4])
-        self._text.append(source[at:])
+        self._say(source[at:])
         self._flush()
 
+    def _say(self, text: str) -> None:
+        if not self._removed:
+            self._text.append(text)
+
     def _flush(self) -> None:
         if self._text:
-            _, path, furniture, article = self._open[-1]
-            text = "" if furniture else " ".join(html.unescape("".join(self._text)).split())
+            _, path, _, article = self._open[-1]
+            text = " ".join(html.unescape("".join(self._text)).split())
             if text:
                 self.blocks.append((path, article, text))
             self._text = []
@@ -98,35 +102,49 @@ class Page:
         named = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(attributes)}
         words = set(re.split(r"[\s_-]+", f"{named.get('class', '')} {named.get('id', '')}"))
         inline = tag in INLINE
-        article = self._open[-1][3] or tag in ARTICLE
-        furniture = (self._open[-1][2] or tag in FURNITURE or "hidden" in named or (tag == "header" and not article)
+        if not inline:
+            self._flush()
+            self._close_implied(CLOSES.get(tag, set()) | {"p"})
+        _, parent, _, article = self._open[-1]
+        article = article or tag in ARTICLE
+        furniture = (tag in FURNITURE or "hidden" in named or (tag == "header" and not article)
                      or named.get("role") in FURNITURE_ROLES or (bool(words & FURNITURE_NAMES) and tag not in ("body", "html")
                                                                  and tag not in ARTICLE))
-        if inline and not furniture:
+        if inline:
+            # Its text is part of the line it stands in.  Only the ends of removed text need to be known.
+            if tag not in VOID and (furniture or self._removed):
+                self._open.append((tag, parent, furniture, article))
+                self._removed += furniture
             return
-        self._flush()
-        if not inline:
-            like = CLOSES.get(tag, set()) | {"p"}
-            for k in range(len(self._open) - 1, 0, -1):
-                if self._open[k][0] in like:
-                    del self._open[k:]
-                    break
-                if self._open[k][0] not in INLINE and self._open[k][0] != "p":
-                    break
-            article = self._open[-1][3] or tag in ARTICLE
-        parent = self._open[-1][1]
         seen = self.styles.setdefault(parent, [])
         if not seen or seen[-1] != tag:
             seen.append(tag)
         if tag not in VOID:
             name = f"{tag} {named.get('class', '')}"
-            self._open.append((tag, _code(f"{parent} {name}"), furniture or self._open[-1][2], article))
+            self._open.append((tag, _code(f"{parent} {name}"), furniture, article))
+            self._removed += furniture
+
+    def _close(self, first: int, after: int | None = None) -> None:
+        self._removed -= sum(furniture for _, _, furniture, _ in self._open[first:after])
+        del self._open[first:after]
+
+    def _close_implied(self, like: set[str]) -> None:
+        """Close the open elements that end where a block begins."""
+        for k in range(len(self._open) - 1, 0, -1):
+            tag = self._open[k][0]
+            if tag in like:
+                self._close(k)
+            elif tag not in INLINE:
+                break
 
     def _end(self, tag: str) -> None:
         for k in range(len(self._open) - 1, 0, -1):
             if self._open[k][0] == tag:
-                self._flush()
-                del self._open[k:]
+                if tag in INLINE:
+                    self._close(k, k + 1)  # Blocks that begin inside it may outlast it.
+                else:
+                    self._flush()
+                    self._close(k)
                 return
         if tag not in INLINE:
             self._flush()
