@@ -190,6 +190,13 @@ def test_text_after_a_removed_element_stays(source, text):
     assert main_text.Page(source).text(set()) == text
 
 
+@pytest.mark.parametrize("attribute, shown", [
+    ("style='overflow:hidden'", True), ("aria-hidden=false", True), ('title="A hidden id=ad valley"', True),
+    ("data-class='ad'", True), ("hidden", False), ("lang=en HIDDEN=''", False), ("data-x='1'class='ad'", False)])
+def test_only_the_attribute_itself_hides_text(attribute, shown):
+    assert main_text.Page(f"<article><div {attribute}>a</div></article>").text(set()) == "a" * shown
+
+
 def test_url_rules_and_filter(spark):
     labelled = spark.createDataFrame([(f"http://{h}{k}.test/a", int(h == "casino")) for h in ("casino", "museum")
                                       for k in range(8)], "url string, blocked int")
