@@ -179,8 +179,9 @@ def test_site_template_is_removed(spark):
 
 
 @pytest.mark.parametrize("source, text", [
-    ("<article><span class='social'>x</span><p>a</p><p>b</p></article>", "a\nb"),
-    ("<article>a <span class='social'>x <span>y</span> z</span> b</article>", "a b"),
+    ("<article><span class='ad'>x</span><p>a</p><p>b</p></article>", "a\nb"),
+    ("<article>a <span class='ad'>x <span>y</span> z</span> b</article>", "a b"),
+    ("<span class='social'>x</span><p>a</p><p>b</p>", "a\nb"),
     ("<a class='ad'><div>x</a>a</div><p>b", "a\nb"),
     ("<p class='ad'>x<p>a<p>b", "a\nb"),
     ("<ul><li class='ad'><p>x<li>a<li>b</ul>", "a\nb"),
@@ -197,6 +198,13 @@ def test_only_the_attribute_itself_hides_text(attribute, shown):
     assert main_text.Page(f"<article><div {attribute}>a</div></article>").text(set()) == "a" * shown
 
 
+def test_named_parts_of_an_article_stay_unless_all_pages_share_them(spark):
+    rows = [(i, "http://a.test/x", f"<article><header class='entry-header'><h1>Title {i}</h1></header><p class='share-price'>"
+             f"up {i}</p><div class='ad-slot'>buy {i}</div><div class='share'>Share this</div></article>") for i in range(20)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Title {i}\nup {i}" for i in range(20)}
+
+
 def test_url_rules_and_filter(spark):
     labelled = spark.createDataFrame([(f"http://{h}{k}.test/a", int(h == "casino")) for h in ("casino", "museum")
                                       for k in range(8)], "url string, blocked int")

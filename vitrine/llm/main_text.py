@@ -8,7 +8,8 @@ and are removed from each page.
 
 What HTML itself names as page furniture (nav, footer, aside, forms, elements
 whose class says advert, menu, comments and so on) has no importance, however
-much it varies; where a page marks its article, the text is taken from there.
+much it varies; where a page marks its article, the text is taken from there,
+and only names that are never part of an article remove any of it.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer header login masthead menu modal nav navbar navigation newsletter notice notification pagination popup "
     "promo promoted related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Inside an article, other names can stand for its own parts: an entry header,
+# share prices, related work.  There the style tree decides.
+CLEAR_NAMES = set("ad ads advert adverts advertisement breadcrumb breadcrumbs comments disqus navbar pagination".split())
 FURNITURE_ROLES = set("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 ARTICLE = {"article", "main"}
 # A new block closes an open paragraph; list items, cells and rows close their like.
@@ -108,8 +112,9 @@ class Page:
         _, parent, _, article = self._open[-1]
         article = article or tag in ARTICLE
         furniture = (tag in FURNITURE or "hidden" in named or (tag == "header" and not article)
-                     or named.get("role") in FURNITURE_ROLES or (bool(words & FURNITURE_NAMES) and tag not in ("body", "html")
-                                                                 and tag not in ARTICLE))
+                     or named.get("role") in FURNITURE_ROLES
+                     or (bool(words & (CLEAR_NAMES if article else FURNITURE_NAMES)) and tag not in ("body", "html")
+                         and tag not in ARTICLE))
         if inline:
             # Its text is part of the line it stands in.  Only the ends of removed text need to be known.
             if tag not in VOID and (furniture or self._removed):
