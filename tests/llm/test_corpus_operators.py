@@ -205,6 +205,13 @@ def test_named_parts_of_an_article_stay_unless_all_pages_share_them(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Title {i}\nup {i}" for i in range(20)}
 
 
+def test_template_on_few_pages_of_a_large_site_is_removed(spark):
+    rows = [(i, "http://a.test/x", f"<p>text {i}</p>" + "<div class='hint'>Offices are closed</div>" * (i < 10)) for i in range(400)]
+    rows += [(1000 + i, "http://b.test/x", f"<div class='top'>Our rules</div><p>page {i % 10}</p>") for i in range(3000)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"text {i}" if i < 400 else f"page {i % 10}" for i, *_ in rows}
+
+
 def test_url_rules_and_filter(spark):
     labelled = spark.createDataFrame([(f"http://{h}{k}.test/a", int(h == "casino")) for h in ("casino", "museum")
                                       for k in range(8)], "url string, blocked int")

@@ -28,9 +28,8 @@ from vitrine.llm.url_filter import host_of
 from vitrine.llm.words import text_slices
 
 #: A branch is judged as template when it stands on this many of the host's
-#: different pages and on this share of them, which also bounds the number of
-#: judged branches per host.
-LEAST_PAGES, LEAST_SHARE = 8, 0.05
+#: different pages.
+LEAST_PAGES = 8
 LEAST_IMPORTANCE = 0.25
 CONTENT_WEIGHT = 0.9
 SALTS = 64
@@ -197,12 +196,9 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """Per host, the style-tree paths that belong to its template."""
-    tree = style_tree(pages)
-    low = tree.where((F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES))
-    size = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
-    return (low.join(size, "host").where(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
-            .groupBy("host").agg(F.collect_set("path").alias("template")))
+    """The style-tree paths that belong to the template of their host."""
+    low = (F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES)
+    return style_tree(pages).where(low).select("host", "path")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -216,15 +212,27 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        site, template = None, set()
         for part in text_slices(batches, "html"):
-            texts = [Page(source or "").text(set(template or ())) for source, template in
-                     zip(part.column("html").to_pylist(), part.column("template").to_pylist())]
+            at, texts = [], []
+            for k, (host, path, source) in enumerate(zip(*(part.column(c).to_pylist() for c in ("host", "path", "html")))):
+                if host != site:
+                    site, template = host, set()
+                if path is None:
+                    at.append(k)
+                    texts.append(Page(source or "").text(template))
+                else:
+                    template.add(path)
+            rows = pa.array(at, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [part.column("page_id"), part.column("url"), pa.array(texts, pa.string()),
+                [part.column("page_id").take(rows), part.column("url").take(rows), pa.array(texts, pa.string()),
                  pa.array(np.fromiter(map(len, texts), np.int64, len(texts)))], ["page_id", "url", "text", "n_chars"])
 
-    # One host may own a third of all pages: its row is repeated, its pages are dealt out.
+    # One host may own a third of all pages: its template is repeated, its pages
+    # are dealt out.  A task reads a host's template before its pages, so no page
+    # carries a list that grows with the host.
     known = templates(pages).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = pages.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"))
-    return (salted.join(known, ["host", "salt"], "left").select(F.col("page_id").cast("long"), "url", "html", "template")
+    return (salted.withColumn("page_id", F.col("page_id").cast("long")).unionByName(known, allowMissingColumns=True)
+            .repartition("host", "salt").sortWithinPartitions("host", F.col("path").isNull())
             .mapInArrow(extract, "page_id long, url string, text string, n_chars long"))
