@@ -24,9 +24,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near-duplicates."""
-    kept = near_dedup.near_duplicate_classes(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The document of smallest doc_id of every group of near-duplicates.
+
+    Documents may lack a doc_id or share one, so each row gets a key of its
+    own, stored with the row: a key computed again could differ."""
+    folder = f"{checkpoint_dir(spark)}/keyed-{uuid.uuid4().hex[:12]}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    classes = near_dedup.near_duplicate_classes(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = (classes.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(first.alias("first")).select(F.col("first._row").alias("_row")))
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from vitrine.llm import (decontaminate, main_text, near_dedup, packing, pii, quality_network, quality_rules, secrets,
                          toxicity, url_filter)
 
@@ -54,6 +55,17 @@ def test_near_duplicate_classes_equal_brute_force(spark):
         i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(12)
+    a, b, c, d = (sentence(rng, 60) for _ in range(4))
+    rows = [(None, a), (5, b), (5, b), (None, c), (7, c), (3, c + " more"), (5, d), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(None, a), (5, b), (3, c + " more"), (5, d), (None, None)], key=str)
+
+
 def test_packing_is_a_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
