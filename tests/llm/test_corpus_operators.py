@@ -134,6 +134,18 @@ def test_documents_with_test_items_are_found(spark):
     assert decontaminate.contaminated_documents(docs, bench.where("false")).count() == 0
 
 
+def test_answers_apart_from_their_questions_are_found(spark):
+    rng = random.Random(14)
+    pairs = [(sentence(rng, n), sentence(rng, m)) for n, m in ((20, 20), (20, 2), (3, 20), (1, 12), (70, 6))]
+    bench = spark.createDataFrame([(i, f"{q}? {a}.") for i, (q, a) in enumerate(pairs)], "item_id long, text string")
+    asked, told = ("\n".join(p[k] + "." for p in pairs) for k in (0, 1))
+    filler = "x" + " x".join(sentence(rng, 300).split())
+    docs = documents(spark, [f"{asked} {filler} {told}", f"{asked} {filler}", filler])
+    found = decontaminate.contaminated_documents(docs, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, i) for i in range(len(pairs))}
+    assert decontaminate.without_test_items(docs, bench).count() == 2
+
+
 def test_secrets_are_found_redacted_and_scanned_once(spark):
     key = "AKIA" + "Q7" * 8
     texts = ODD + [f"\U0001f600 password = 'abcdef-123456' and {key}", "token: token:abcdefghijklmn", "0123456789abcdef0"]

@@ -1,11 +1,11 @@
 """Training documents that hold test items.
 
-Test items form a BM25 inverted index whose terms are pairs of neighbouring
+The questions of test items form a BM25 inverted index whose terms are pairs of neighbouring
 words: single words are shared by so many texts that they rule out few
 passages.  Every passage of every document is a
 query against it; block-max WAND skips all postings that cannot bring an item
 to the threshold.  What it retrieves is verified: the item's question and its
-answer must both stand in the document.
+answer must both stand in the document, together or apart.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from vitrine.llm.words import PUNCTUATION, Words, text_slices, word_runs
 #: Items in one index.  More items make more indexes, each searched by all
 #: documents, so what a task holds does not grow with the test set.
 ITEMS_PER_INDEX = 20_000
-#: Items are indexed in parts of this many words, and passages of twice as
+#: Questions are indexed in parts of this many words, and passages of twice as
 #: many begin at every multiple of it, so each part lies whole in a passage.
 PART_WORDS = 64
 #: Share of its highest possible score that a part needs to be retrieved.
@@ -38,7 +38,7 @@ K1, B = 1.2, 0.75
 
 
 class ItemIndex:
-    """BM25 postings of item parts, each score divided by the part's highest."""
+    """BM25 postings of question parts, each score divided by the part's highest."""
 
     def __init__(self, items: list[tuple[int, str]]):
         words = Words(pa.array([text for _, text in items], pa.string()), PUNCTUATION)
@@ -48,9 +48,13 @@ class ItemIndex:
         for k, (item_id, text) in enumerate(items):
             own = words.hashes[words.offsets[k]:words.offsets[k + 1]]
             answer = Words(pa.array([_answer(text)]), PUNCTUATION).hashes
-            self.items.append((item_id, own, len(own) - len(answer)))
-            for at in range(0, len(own), PART_WORDS):
-                pairs = word_runs(own[at:at + PART_WORDS], 2)
+            answer_at = len(own) - len(answer)
+            self.items.append((item_id, own, answer_at))
+            # The answer may stand far from its question.  It is searched for
+            # only if the question has no pair of words.
+            sought = own[:answer_at] if answer_at > 1 else own[answer_at:] if len(answer) > 1 else own
+            for at in range(0, len(sought), PART_WORDS):
+                pairs = word_runs(sought[at:at + PART_WORDS], 2)
                 if len(pairs) and (at == 0 or len(pairs) >= RUN_WORDS):
                     self.parts.append(k)
                     bags.append(np.unique(pairs, return_counts=True))
@@ -122,14 +126,18 @@ class ItemIndex:
 
     def overlap(self, item: int, runs: dict[int, np.ndarray], hashes: np.ndarray) -> tuple[float, float]:
         """Shares of the question's and of the answer's words that stand in the
-        document as part of a common run of five words."""
+        document as part of a common run of five words, or of the whole question
+        or answer if that is shorter."""
         _, own, answer_at = self.items[item]
-        width = min(RUN_WORDS, len(own))
-        if width not in runs:
-            runs[width] = word_runs(hashes, width)
         covered = np.zeros(len(own), bool)
-        for at in np.flatnonzero(np.isin(word_runs(own, width), runs[width])):
-            covered[at:at + width] = True
+        for first, after in {(0, len(own)), (0, answer_at), (answer_at, len(own))}:
+            width = min(RUN_WORDS, after - first)
+            if not width:
+                continue
+            if width not in runs:
+                runs[width] = word_runs(hashes, width)
+            for at in first + np.flatnonzero(np.isin(word_runs(own[first:after], width), runs[width])):
+                covered[at:at + width] = True
         answer = covered[answer_at:].mean() if answer_at < len(own) else 1.0
         return (covered[:answer_at].mean() if answer_at else answer), answer
 
