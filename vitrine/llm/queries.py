@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (decontaminate, main_text, near_dedup, packing, pii, quality_network, quality_rules, secrets,
-                         toxicity)
+from vitrine.llm import (decontaminate, exact_dedup, filter_audit, main_text, near_dedup, packing, pii, quality_network,
+                         quality_rules, secrets, toxicity, whitening)
 
 #: The vocabulary that token windows are counted in.
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -79,3 +79,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     network = quality_network.train_network(docs, _table(spark, data_dir, "labels").where(~_held_out()))
     return quality_network.quality_scores(docs, network).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that are equal but for white space."""
+    return exact_dedup.exact_copies(_table(spark, data_dir, "documents"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove in every order, per source."""
+    return filter_audit.filter_interactions(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four strongest components, without correlation."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
