@@ -112,16 +112,23 @@ def test_filters_on_no_documents(spark):
 
 def test_term_matrix_holds_every_word(spark, monkeypatch):
     monkeypatch.setattr(filter_audit, "SHARD_BYTES", 2000)
+    monkeypatch.setattr(filter_audit, "BUCKET_WORDS", 5)
     texts = ODD + random_texts(random.Random(4), 40)
     docs = documents(spark, texts).select(F.struct("doc_id").alias("about"), "text")
-    shards, dictionary = filter_audit.term_matrix(docs)
-    words = {r.word_id: r.word for r in dictionary.collect()}
-    assert sorted(words) == list(range(1, len(words) + 1)) and list(words.values()).count("one") == 1
-    found = {}
+    shards, ids = filter_audit.term_matrix(docs)
+    coded = defaultdict(list)
+    for r in sorted(ids.collect(), key=lambda r: r.bucket):
+        coded[r.shard] += r.word_ids
+    assert ids.select("bucket").distinct().count() > 3 and len(coded) > 3
+    dictionary, found = {}, {}
     for s in shards.collect():
+        assert len(s.words) == len(coded[s.shard])
+        for word, k in zip(s.words, coded[s.shard]):
+            assert dictionary.setdefault(k, word) == word
         for i, about in enumerate(s.about):
             cells = slice(s.starts[i], s.starts[i + 1])
-            found[about.doc_id] = {words[w]: c for w, c in zip(s.word_ids[cells], s.counts[cells])}
+            found[about.doc_id] = {s.words[k]: c for k, c in zip(s.numbers[cells], s.counts[cells])}
+    assert len(set(dictionary.values())) == len(dictionary)
     expected = {i: defaultdict(int) for i in range(len(texts))}
     for i, t in enumerate(texts):
         for w in re.findall(r"[^\x20\x09-\x0D]+", t or ""):

@@ -1,15 +1,16 @@
 """How corpus filters interact: what each removes in every order of use.
 
-The filters on words read a sparse document-term matrix.  Words get ids from
-one dictionary over the whole corpus; each shard of the matrix holds some
-megabytes of text in compressed sparse rows.  A row's sum is the number of
-its words, its stored entries are its different words.  With the other
-verdicts attached, documents are counted by the set of filters that they
-fail.  These counts, at most 32 for each part, answer every order.
+The filters on words read a sparse document-term matrix.  Each shard of it
+holds some megabytes of text as compressed sparse rows, and words get ids from
+one dictionary over the whole corpus.  A row's sum is the number of its words,
+its stored entries are its different words.  With the other verdicts attached,
+documents are counted by the set of filters that they fail.  These counts, at
+most 32 for each part, answer every order.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import permutations
@@ -20,76 +21,118 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.ordering import dense_ids
-from vitrine.llm.words import text_slices
+from vitrine.llm.words import Words, text_slices, utf8_bytes
 from vitrine.session import checkpoint_dir
 
 #: Text in one shard of the matrix; a longer document is a shard of its own.
 SHARD_BYTES = 8 << 20
+#: Words, counted once per shard, that one task gives their ids.
+BUCKET_WORDS = 1 << 20
 FILTERS = "ABCDE"
 LEAST_WORDS = 200
 LEAST_DISTINCT_PERCENT = 50
 MOST_CAPITALS_PERCENT = 2
-MARKS = "[#$%&*|]"
+MARKS = "#$%&*|"
+
+_SHARD = ("shard long, about array<{about}>, chars array<int>, capitals array<int>, marks array<int>, "
+          "starts array<int>, numbers array<int>, counts array<int>, words array<string>")
 
 
 def compressed_rows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Different words of some texts and their sparse matrix: row starts, word
-    numbers and counts.  Words are maximal runs without ASCII white space."""
+    """The different words of some texts, in the order of their hashes, and the
+    texts' sparse matrix: row starts, word numbers and counts.  Words are
+    maximal runs without ASCII white space."""
     split = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
-    words, text = split.flatten(), np.asarray(pc.list_parent_indices(split))
-    real = pc.not_equal(words, "")
-    coded = words.filter(real).dictionary_encode()
-    size = max(len(coded.dictionary), 1)
-    cells, counts = np.unique(text[np.asarray(real)] * size + np.asarray(coded.indices, np.int64), return_counts=True)
-    return coded.dictionary, np.searchsorted(cells, np.arange(len(texts) + 1) * size), cells % size, counts
+    found, text = split.flatten(), np.asarray(pc.list_parent_indices(split))
+    real = pc.not_equal(found, "")
+    coded = found.filter(real).dictionary_encode()
+    order = np.argsort(Words(coded.dictionary).hashes, kind="stable")
+    number = np.empty_like(order)
+    number[order] = np.arange(len(order))
+    size = max(len(order), 1)
+    cells, counts = np.unique(text[np.asarray(real)] * size + number[np.asarray(coded.indices)], return_counts=True)
+    return coded.dictionary.take(pa.array(order)), np.searchsorted(cells, np.arange(len(texts) + 1) * size), cells % size, counts
+
+
+def _characters(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Per text the number of its characters, of its capitals A-Z and of marks."""
+    raw, ends = utf8_bytes(texts)
+    byte = np.arange(256)
+    for kind in ((byte & 0xC0) != 0x80, (byte >= 65) & (byte <= 90), np.isin(byte, list(MARKS.encode()))):
+        yield np.diff(np.concatenate([[0], np.cumsum(kind[raw], dtype=np.int64)])[ends])
 
 
 def _local_shards(docs: DataFrame) -> DataFrame:
-    """Shards whose word numbers refer to their own list of words."""
+    """Shards of the matrix, with statistics on characters.  Word numbers refer
+    to a shard's own list of words."""
     about = docs.schema["about"].dataType.simpleString()
+    row = lambda values, kind=pa.int32(): pa.array([values], pa.list_(kind))
+    whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, slice_bytes=SHARD_BYTES):
-            words, starts, numbers, counts = compressed_rows(part.column("text"))
-            about = part.column("about")
+            words, *matrix = compressed_rows(part.column("text"))
+            columns = [pa.array([uuid.uuid4().int >> 65]), whole(part.column("about")),
+                       *map(row, _characters(part.column("text"))), *map(row, matrix), whole(words.cast(pa.string()))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([uuid.uuid4().hex]), pa.ListArray.from_arrays(pa.array([0, len(about)], pa.int32()), about),
-                 pa.array([starts], pa.list_(pa.int32())), pa.array([numbers], pa.list_(pa.int32())),
-                 pa.array([counts], pa.list_(pa.int32())),
-                 pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.string()))],
-                ["shard", "about", "starts", "numbers", "counts", "words"])
+                columns, ["shard", "about", "chars", "capitals", "marks", "starts", "numbers", "counts", "words"])
 
-    return docs.select("about", "text").mapInArrow(
-        build, f"shard string, about array<{about}>, starts array<int>, numbers array<int>, counts array<int>, words array<string>")
+    return docs.select("about", "text").mapInArrow(build, _SHARD.format(about=about))
 
 
-def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The document-term matrix of ``docs`` (about, text) and its dictionary.
+def _word_ids(shards: DataFrame) -> DataFrame:
+    """Ids of the words of every shard, the same word having one id everywhere.
+
+    Words are dealt into buckets by ranges of their hash.  The words of a shard
+    lie in hash order, so its slices, in the order of the buckets, line up with
+    its list.  A bucket numbers its words in one task; there are as many buckets
+    as keep that task's share bounded."""
+    listed = shards.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
+    buckets = max(1, math.ceil(listed / BUCKET_WORDS))
+    edges = np.array([k * 2 ** 64 // buckets for k in range(1, buckets)], np.uint64)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, words in zip(batch.column("shard"), batch.column("words")):
+                cuts = np.searchsorted(Words(words.values).hashes, edges)
+                cuts = np.concatenate([[0], cuts, [len(words.values)]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(buckets)), pa.array([shard.as_py()] * buckets),
+                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), words.values)], ["bucket", "shard", "words"])
+
+    def number(key: tuple, table: pa.Table) -> pa.Table:
+        words = table.column("words").combine_chunks()
+        ids = words.flatten().dictionary_encode().indices.cast(pa.int64())
+        sizes = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(words)))])
+        return pa.table({"shard": table.column("shard"), "bucket": table.column("bucket"), "word_ids": pa.ListArray.from_arrays(
+            pa.array(sizes, pa.int32()), pc.add(ids, key[0].as_py() << 40))})
 
-    Returns (shards, dictionary).  A shard has ``about`` (one entry per
-    document, as given), ``starts``, ``word_ids`` and ``counts``: document i has
-    the entries from starts[i] up to starts[i + 1].  The dictionary has word
-    and word_id, 1..n in code-point order.  Only the words of each shard, not
-    those of each document, are joined with the dictionary."""
+    return (shards.select("shard", "words").mapInArrow(deal, "bucket long, shard long, words array<string>")
+            .groupBy("bucket").applyInArrow(number, "shard long, bucket long, word_ids array<long>"))
+
+
+def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored document-term matrix of ``docs`` (about, text).
+
+    Returns (shards, word_ids).  A shard has ``about`` (one entry per document,
+    as given), ``chars``, ``capitals`` and ``marks`` (characters of each),
+    ``starts``, ``numbers`` and ``counts``: document i has the entries from
+    starts[i] up to starts[i + 1], and numbers point into the shard's ``words``.
+    The second table has the ids of these words in the dictionary of the whole
+    corpus: per shard and bucket a slice, in the order of the buckets."""
     spark = docs.sparkSession
     folder = f"{checkpoint_dir(spark)}/terms-{uuid.uuid4().hex[:12]}"
-    _local_shards(docs).write.parquet(folder)
-    local = spark.read.parquet(folder)
-    listed = local.select("shard", F.posexplode("words").alias("at", "word"))
-    dictionary = dense_ids(listed.select("word").distinct(), [F.col("word")], "word_id")
-    ids = (listed.join(dictionary, "word").groupBy("shard")
-           .agg(F.array_sort(F.collect_list(F.struct("at", "word_id"))).alias("coded"))
-           .select("shard", F.col("coded.word_id").alias("ids")))
-    number = F.transform("numbers", lambda k: F.get("ids", k))
-    shards = local.join(ids, "shard", "left").select("about", "starts", number.alias("word_ids"), "counts")
-    return shards, dictionary
+    _local_shards(docs).write.parquet(f"{folder}/shards")
+    shards = spark.read.parquet(f"{folder}/shards")
+    _word_ids(shards).write.parquet(f"{folder}/word_ids")
+    return shards, spark.read.parquet(f"{folder}/word_ids")
 
 
 def row_totals(shards: DataFrame) -> DataFrame:
-    """Per document its ``about``, n_words (the sum of its row) and n_distinct
-    (the entries of its row)."""
+    """Per document its ``about`` and character statistics, n_words (the sum of
+    its row) and n_distinct (the entries of its row)."""
     about = shards.schema["about"].dataType.elementType.simpleString()
+    given = ["about", "chars", "capitals", "marks"]
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,10 +140,11 @@ def row_totals(shards: DataFrame) -> DataFrame:
                 starts, counts = (np.asarray(batch.column(c)[i].values, np.int64) for c in ("starts", "counts"))
                 sums = np.concatenate([[0], np.cumsum(counts)])[starts]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("about")[i].values, pa.array(np.diff(sums)), pa.array(np.diff(starts))],
-                    ["about", "n_words", "n_distinct"])
+                    [*(batch.column(c)[i].values for c in given), pa.array(np.diff(sums)), pa.array(np.diff(starts))],
+                    [*given, "n_words", "n_distinct"])
 
-    return shards.mapInArrow(add, f"about {about}, n_words long, n_distinct long")
+    return shards.select(*given, "starts", "counts").mapInArrow(
+        add, f"about {about}, chars int, capitals int, marks int, n_words long, n_distinct long")
 
 
 def failed_filters(docs: DataFrame) -> DataFrame:
@@ -111,15 +155,14 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     E: the text is that of a document with a smaller doc_id.  A null text is
     an empty one, a null source is the part ''."""
     text = F.coalesce("text", F.lit(""))
-    known = docs.select(F.struct(
-        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("digest"),
-        (100 * F.regexp_count(text, F.lit("[A-Z]")) > MOST_CAPITALS_PERCENT * F.length(text)).alias("capitals"),
-        text.rlike(MARKS).alias("marks")).alias("about"), text.alias("text"))
+    known = docs.select(F.struct("doc_id", F.coalesce("source", F.lit("")).alias("part"),
+                                 F.unhex(F.sha2(text, 256)).alias("digest")).alias("about"), text.alias("text"))
     shards, _ = term_matrix(known)
-    rows = row_totals(shards).select("about.*", "n_words", "n_distinct").checkpoint()
+    rows = row_totals(shards).select("about.*", "chars", "capitals", "marks", "n_words", "n_distinct").checkpoint()
     repeated = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     verdicts = [F.col("n_words") < LEAST_WORDS, 100 * F.col("n_distinct") < LEAST_DISTINCT_PERCENT * F.col("n_words"),
-                F.col("capitals"), F.col("marks"), F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))]
+                100 * F.col("capitals").cast("long") > MOST_CAPITALS_PERCENT * F.col("chars").cast("long"),
+                F.col("marks") > 0, F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))]
     bits = sum((v.cast("int") * 2 ** k for k, v in enumerate(verdicts)), F.lit(0))
     return rows.join(repeated, "digest", "left").select("doc_id", "part", bits.alias("fails"))
 
