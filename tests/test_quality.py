@@ -4,6 +4,7 @@ ERROR without stopping the others."""
 from pyspark.sql import functions as F
 
 from vitrine.operators import quality
+from vitrine.plans import catalogue_jobs as J
 from vitrine.schemas import PRODUCT_FACT_SCHEMA
 
 VALID = dict(name="x", brand="b", label="Serum", price=10.0, rank=4.0, segment_prix="budget",
@@ -62,3 +63,18 @@ def test_report_and_gate(spark):
     assert (gate.succes, gate.nb_echecs) == (False, 9)
     ok = quality.quality_gate(results.where(F.col("statut") != "FAIL")).first()
     assert ok.succes
+
+
+def test_unreadable_tables_give_error_rows(spark, small_dir, tmp_path):
+    """A catalogue without brands breaks the dimension check only; without a
+    fact table its nine checks break and the dimension is still judged."""
+    J.raw_catalogue(spark, small_dir).drop("brand").write.parquet(f"{tmp_path}/a/catalogue_rows.parquet")
+    J.product_facts(spark, small_dir).write.parquet(f"{tmp_path}/a/product_facts.parquet")
+    whole = {r.test: tuple(r) for r in J.quality_suite(spark, small_dir).collect()}
+    error = ("not_empty: dim_marques", "ERROR", -1)
+    assert {r.test: tuple(r) for r in J.quality_suite(spark, f"{tmp_path}/a").collect()} == whole | {error[0]: error}
+    assert [tuple(r) for r in J.check_dimension_not_empty(spark, f"{tmp_path}/a").collect()] == [error]
+    assert J.quality_report(spark, f"{tmp_path}/a").first().error == 1
+    J.raw_catalogue(spark, small_dir).write.parquet(f"{tmp_path}/b/catalogue_rows.parquet")
+    rows = J.quality_suite(spark, f"{tmp_path}/b").collect()
+    assert [r.statut for r in rows] == ["ERROR"] * 9 + ["PASS"]

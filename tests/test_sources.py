@@ -7,19 +7,32 @@ from vitrine.sources import feed_lines, read_catalogue_csv
 CSV = ('label,brand,name,price,rank,ingredients,combination,dry,normal,oily,sensitive\n'
        'Serum,A,"two\nlines",10,4,"a ""q"", b",1,0,0,0,0\n'
        'Toner,B,p2,N/A,4,a,1,0,0,0,0\n'
-       'Toner,B,p3,10,4,a,1,0,0,0,0,EXTRA\n')
+       'Toner,B,p3,10,4,a,1,0,0,0,0,EXTRA\n'
+       'Toner,B,p4,10,4\n')
 
 
 def test_csv_reader(spark, tmp_path):
     (tmp_path / "catalogue_x_20260101_000000_42.csv").write_text(CSV)
     raw = read_catalogue_csv(spark, str(tmp_path))
     rows = raw.orderBy("line_no").collect()
-    assert [r.file_id for r in rows] == [42, 42, 42]
+    assert [r.file_id for r in rows] == [42] * 4
     assert rows[0].name == "two\nlines"
     assert rows[0].ingredients == 'a "q", b'
     assert rows[0]._corrupt_record is None
-    assert rows[2]._corrupt_record is not None
+    assert rows[2]._corrupt_record == "Toner,B,p3,10,4,a,1,0,0,0,0,EXTRA"
+    assert (rows[3].name, rows[3].ingredients, rows[3].oily, rows[3]._corrupt_record) == ("p4", None, None, None)
     lines = feed_lines(raw).orderBy("line_no").collect()
     assert lines[1].price is None
     assert raw.schema["price"].dataType.simpleString() == "string"
     assert raw.schema["combination"].dataType.simpleString() == "bigint"
+
+
+def test_each_csv_file_has_its_own_layout(spark, tmp_path):
+    """Made-up files: other column order, absent flags, Windows line ends, long and doubled quotes."""
+    (tmp_path / "catalogue_x_20260101_000000_1.csv").write_text(
+        'Name,Brand,Label,Price,Rank,Ingredients\r\n' + ',A,Serum,1,2,"a"\r\n' + f'"{"q" * 40000}""{"x,"  * 9000}",A,Serum,1,2,b,c\r\n')
+    (tmp_path / "catalogue_x_20260101_000000_2.csv").write_text(CSV)
+    one = read_catalogue_csv(spark, str(tmp_path)).where("file_id = 1").orderBy("line_no").collect()
+    assert [(r.line_no, r.name, r.brand, r.label, r.price, r.ingredients, r.dry) for r in one] == [
+        (2, "", "A", "Serum", "1", "a", None), (3, "q" * 40000 + '"' + "x," * 9000, "A", "Serum", "1", "b", None)]
+    assert one[0]._corrupt_record is None and one[1]._corrupt_record.endswith(",b,c")

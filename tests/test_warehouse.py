@@ -2,6 +2,7 @@
 
 import pytest
 
+from vitrine.plans import catalogue_jobs as J
 from vitrine.plans.warehouse import TableExistsError, Warehouse, layer_of
 
 
@@ -43,3 +44,25 @@ def test_failed_view_does_not_stop_the_others(spark, tmp_path):
     assert status["mart.matrice_prix_score"] == "failed"
     row = spark.table("mart.analyse_marques").first()
     assert (row.positionnement, row.rang_score, row.rang_catalogue) == ("budget", 1, 1)
+
+
+def test_a_feed_without_some_flags_runs_through(spark, small_dir, tmp_path):
+    whole = J.raw_catalogue(spark, small_dir)
+    for absent in (["oily"], ["combination", "dry", "normal", "oily", "sensitive"]):
+        folder = f"{tmp_path}/{len(absent)}"
+        whole.drop(*absent).write.parquet(f"{folder}/catalogue_rows.parquet")
+        assert J.catalogue_refresh(spark, folder).first().succes
+        stored = spark.table("staging.stg_produits")
+        assert not set(absent) & set(stored.columns)
+        if len(absent) == 1:
+            count = stored.selectExpr("sum(nb_types_peau_compatibles)",
+                                      "sum(coalesce(combination, 0) + coalesce(dry, 0) + coalesce(normal, 0) + coalesce(sensitive, 0))")
+            assert len(set(count.first())) == 1
+        assert J.skin_type_count_query(spark, folder).columns[-1] == "nb_types_peau_compatibles"
+
+
+def test_ingest_stores_a_profile_of_each_column(spark, small_dir):
+    total = J.catalogue_ingest(spark, small_dir).first()
+    stored = {r.column_name: r for r in spark.table("staging.profil_colonnes").collect()}
+    assert sum(r.nb_manquants for r in stored.values()) == total.valeurs_manquantes
+    assert {c: r.inferred_type for c, r in stored.items()} == dict(J.profile_types(spark, small_dir).collect())

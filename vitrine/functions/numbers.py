@@ -70,6 +70,27 @@ def mean_round_away(col: Column | str, digits: int) -> Column:
         round_away(F.avg(c), digits))
 
 
+def mean_sums(col: Column | str, sign: Column | None = None) -> Column:
+    """The sums behind a rounded mean, for totals that are kept and corrected.
+
+    They add up field by field over groups; rows with ``sign`` -1 are taken away."""
+    c = F.col(col) if isinstance(col, str) else col
+    sign = F.lit(1) if sign is None else sign
+    dec = c.try_cast(_MEAN_DECIMAL)
+    return F.struct(F.coalesce(F.sum(F.when(c.isNotNull(), sign)), F.lit(0)).cast("long").alias("n"),
+                    F.coalesce(F.sum(F.when(dec.isNotNull(), sign)), F.lit(0)).cast("long").alias("exact"),
+                    F.coalesce(F.try_sum(dec * sign).cast("decimal(38,12)"), F.lit(0).cast("decimal(38,12)")).alias("total"),
+                    F.coalesce(F.sum(c * sign), F.lit(0.0)).alias("double"))
+
+
+def round_even_of_sums(sums: str, digits: int) -> Column:
+    """Mean of a group rounded half to even, from the ``mean_sums`` of its parts."""
+    n, exact = F.sum(f"{sums}.n"), F.sum(f"{sums}.exact")
+    total = F.try_sum(F.col(f"{sums}.total"))
+    return F.when((n == exact) & total.isNotNull(), F.bround(total / n, digits).cast("double")).otherwise(
+        round_even(F.sum(f"{sums}.double") / n, digits))
+
+
 def mean_round_away_sql(col: str, digits: int) -> str:
     """``mean_round_away`` as Spark SQL text, for the SQL models."""
     dec = f"TRY_CAST({col} AS DECIMAL(28,12))"

@@ -41,10 +41,11 @@ def premium_share_by_brand(enriched: DataFrame) -> DataFrame:
 def skin_type_coverage(cleaned: DataFrame) -> DataFrame:
     """For each category and skin type: products, suitable products (flag
     equal to 1) and their share."""
+    types = [t for t in SKIN_TYPES if t in cleaned.columns]
     per_label = cleaned.groupBy(F.col("label").alias("categorie")).agg(
         F.count(F.lit(1)).alias("nb_produits"),
-        *[F.count_if(F.col(t) == 1).cast("long").alias(t) for t in SKIN_TYPES])
-    long = per_label.unpivot(["categorie", "nb_produits"], SKIN_TYPES, "type_peau",
+        *[F.count_if(F.col(t) == 1).cast("long").alias(t) for t in types])
+    long = per_label.unpivot(["categorie", "nb_produits"], types, "type_peau",
                              "nb_compatibles")
     return long.withColumn("part", F.col("nb_compatibles") / F.col("nb_produits")).select(
         "categorie", "type_peau", "nb_produits", "nb_compatibles", "part")

@@ -19,13 +19,10 @@ from pyspark.sql import functions as F
 from vitrine.functions.numbers import parse_number
 from vitrine.functions.positions import pack_position, unpack_file_id, unpack_line_no
 from vitrine.functions.text import strip_ws, to_text
-from vitrine.schemas import FEED_COLUMNS, POSITION, SKIN_TYPES
+from vitrine.schemas import FEED_COLUMNS, POSITION
 
 RATING_MIN, RATING_MAX = 0.0, 5.0
 
-CLEAN_COLUMNS = ["file_id", "line_no", "label", "brand", "name", "price", "rank",
-                 "ingredients", *SKIN_TYPES]
-
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per source position; a line read twice is kept once.
@@ -52,6 +49,16 @@ def rating_ok(rank: Column) -> Column:
     return F.coalesce(rank.between(RATING_MIN, RATING_MAX), F.lit(False))
 
 
+def feed_columns(lines: DataFrame) -> list[str]:
+    """The feed columns that are there; sources may leave out skin-type flags."""
+    return [c for c in FEED_COLUMNS if c in lines.columns]
+
+
+def listing_digest(lines: DataFrame) -> Column:
+    """Equal for lines with equal feed columns, null being equal to null."""
+    return F.sha2(F.to_json(F.struct(*feed_columns(lines))), 256)
+
+
 def first_of_listings(lines: DataFrame) -> DataFrame:
     """One row per distinct listing (equal feed columns, null equal to null)
     with the first position at which it occurs and how often it occurs.
@@ -60,18 +67,19 @@ def first_of_listings(lines: DataFrame) -> DataFrame:
     its partial aggregation reduces a listing repeated many times to one row
     per task before the shuffle."""
     pos = pack_position()
-    return (lines.groupBy(*FEED_COLUMNS)
+    columns = feed_columns(lines)
+    return (lines.groupBy(*columns)
             .agg(F.min(pos).alias("_first"), F.min_by("observed_at", pos).alias("observed_at"),
                  F.count(F.lit(1)).alias("nb_occurrences"))
             .select(unpack_file_id("_first").alias("file_id"),
                     unpack_line_no("_first").alias("line_no"), "observed_at",
-                    *FEED_COLUMNS, "nb_occurrences"))
+                    *columns, "nb_occurrences"))
 
 
 def dedup_rows(lines: DataFrame) -> DataFrame:
     """Keep the first line, by (file_id, line_no), of every set of lines with
     equal feed columns.  Columns are unchanged."""
-    return first_of_listings(lines).select("file_id", "line_no", *FEED_COLUMNS)
+    return first_of_listings(lines).select("file_id", "line_no", *feed_columns(lines))
 
 
 def drop_missing_keys(lines: DataFrame) -> DataFrame:
@@ -118,12 +126,12 @@ def clean_listings(listings: DataFrame) -> DataFrame:
     kept = listings.where(has_keys())
     cleaned = normalise(kept)
     cleaned = filter_rating_range(filter_positive_price(cleaned))
-    return cleaned.select("file_id", "line_no", "observed_at", *CLEAN_COLUMNS[2:])
+    return cleaned.select("file_id", "line_no", "observed_at", *feed_columns(cleaned))
 
 
 def clean_catalogue(lines: DataFrame) -> DataFrame:
     """The cleaned catalogue, one row per surviving line."""
-    return clean_lines(lines).select(*CLEAN_COLUMNS)
+    return clean_lines(lines).drop("observed_at")
 
 
 def valid_observations(lines: DataFrame) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.positions import pack_position, unpack_file_id, unpack_line_no
-from vitrine.operators.clean import clean_lines
-from vitrine.schemas import FEED_COLUMNS
+from vitrine.operators.clean import clean_lines, feed_columns
 
 LATE_SECONDS = 3 * 24 * 3600
 
@@ -77,9 +76,10 @@ def duplicate_listing_groups(lines: DataFrame) -> DataFrame:
     """Listings that occur more than once: where each first appeared, how
     often and in how many files.  Lines are first reduced per (listing,
     file), so neither level moves a hot listing's lines into one task."""
-    per_file = lines.groupBy(*FEED_COLUMNS, "file_id").agg(
+    columns = feed_columns(lines)
+    per_file = lines.groupBy(*columns, "file_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min(pack_position()).alias("_first"))
-    groups = per_file.groupBy(*FEED_COLUMNS).agg(
+    groups = per_file.groupBy(*columns).agg(
         F.sum("_n").cast("long").alias("nb_occurrences"),
         F.count(F.lit(1)).alias("nb_fichiers"),
         F.min("_first").alias("_first"))

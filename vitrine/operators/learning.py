@@ -52,9 +52,10 @@ def rating_model(cleaned: DataFrame) -> DataFrame:
     and, on what remains, a product (brand and name) effect, each shrunk
     toward zero for keys with few rows.  Brands and products unseen in
     training add nothing.  Predictions are clipped to 0..5."""
+    flags = [t for t in SKIN_TYPES if t in cleaned.columns]
     rows = cleaned.select("file_id", "line_no", "brand", "name", "label", "rank",
                           *[F.coalesce(F.col(t), F.lit(0)).cast("double").alias(t)
-                            for t in SKIN_TYPES],
+                            for t in flags],
                           F.log1p("price").alias("log_price"),
                           is_holdout().alias("_holdout"))
     train = rows.where(~F.col("_holdout"))
@@ -62,7 +63,7 @@ def rating_model(cleaned: DataFrame) -> DataFrame:
     base = Pipeline(stages=[
         StringIndexer(inputCol="label", outputCol="_label_i", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_label_i"], outputCols=["_label_v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["_label_v", "log_price", *SKIN_TYPES], outputCol="features"),
+        VectorAssembler(inputCols=["_label_v", "log_price", *flags], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="rank", regParam=0.01, maxIter=50),
     ]).fit(train)
     fitted = base.transform(train).withColumn("_r", F.col("rank") - F.col("prediction"))

@@ -44,7 +44,7 @@ def source_price_divergence(observations: DataFrame, files: DataFrame) -> DataFr
     """Products whose current price differs between retail sources.
 
     Each source's current price of a product is its latest observation;
-    products listed by two or more sources get the lowest and highest
+    products whose sources ask different prices get the lowest and highest
     current price and their ratio."""
     with_source = observations.join(files.select("file_id", "source_name"), "file_id")
     latest = F.max(F.struct("observed_at", "file_id", "line_no", "price"))
@@ -53,7 +53,7 @@ def source_price_divergence(observations: DataFrame, files: DataFrame) -> DataFr
     spread = current.groupBy("brand", "name").agg(
         F.count(F.lit(1)).alias("nb_sources"), F.min("price").alias("prix_min"),
         F.max("price").alias("prix_max"))
-    return (spread.where(F.col("nb_sources") >= 2)
+    return (spread.where(F.col("prix_max") > F.col("prix_min"))
             .withColumn("ecart_relatif", F.col("prix_max") / F.col("prix_min")))
 
 

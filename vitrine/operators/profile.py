@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,13 +71,10 @@ def profile_summary(lines: DataFrame, columns: Sequence[str] = FEED_COLUMNS,
         F.lit(schema_valid(lines, expected)).alias("schema_valide"))
 
 
-def profile_types(lines: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
-    """Inferred type per column: 'bigint' when every present value is an
-    integer, else 'double' when every one is a number, else 'string'; a
-    column with no present value is 'double'."""
-    cols = [c for c in columns if c in lines.columns]
+def _inferred_types(lines: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
+    """An aggregate per column that names the type its content supports."""
     types = dict(lines.dtypes)
-    aggs = []
+    inferred = {}
     for c in cols:
         if isinstance(lines.schema[c].dataType, T.StringType):
             s = strip_ws(F.col(c))
@@ -90,9 +87,25 @@ def profile_types(lines: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> Da
         else:
             is_int = is_num = F.lit(False)
         present = F.count(F.col(c)) > 0
-        inferred = (F.when(~present, "double")
-                    .when(F.coalesce(is_int, F.lit(True)), "bigint")
-                    .when(F.coalesce(is_num, F.lit(True)), "double")
-                    .otherwise("string"))
-        aggs.append(inferred.alias(c))
-    return lines.agg(*aggs).unpivot([], cols, "column_name", "inferred_type")
+        inferred[c] = (F.when(~present, "double")
+                       .when(F.coalesce(is_int, F.lit(True)), "bigint")
+                       .when(F.coalesce(is_num, F.lit(True)), "double")
+                       .otherwise("string"))
+    return inferred
+
+
+def profile_types(lines: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """Inferred type per column: 'bigint' when every present value is an
+    integer, else 'double' when every one is a number, else 'string'; a
+    column with no present value is 'double'."""
+    cols = [c for c in columns if c in lines.columns]
+    types = [t.alias(c) for c, t in _inferred_types(lines, cols).items()]
+    return lines.agg(*types).unpivot([], cols, "column_name", "inferred_type")
+
+
+def profile_columns(lines: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """Missing values and inferred type per column, from one pass over the feed."""
+    cols = [c for c in columns if c in lines.columns]
+    figures = [F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).cast("long").alias("nb_manquants"),
+                        t.alias("inferred_type")) for c, t in _inferred_types(lines, cols).items()]
+    return lines.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))

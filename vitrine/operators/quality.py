@@ -115,33 +115,40 @@ def _fused_counts(fact: DataFrame, rules: Sequence[Rule]) -> list[int]:
     return [int(row[f"c{i}"]) for i in range(len(rules))]
 
 
-def _safe_count(df_factory: Callable[[], int]) -> int | None:
+def _unless_broken(step: Callable):
+    """What ``step`` returns, or None when it fails."""
     try:
-        return df_factory()
+        return step()
     except Exception:
         return None
 
 
-def evaluate_checks(fact: DataFrame, dim: DataFrame | None, threshold: int = 0,
+#: A table, or a function that reads or builds it when its checks run.
+Table = DataFrame | Callable[[], DataFrame]
+
+
+def evaluate_checks(fact: Table, dim: Table | None, threshold: int = 0,
                     rules: Sequence[Rule] = FACT_RULES) -> list[tuple[str, str, int]]:
     """Run the suite and return its rows in suite order.
 
     Rules whose columns resolve are fused into one aggregate (one scan).  If
     that job fails, each rule is rerun on its own so only the broken ones
-    report ERROR."""
-    present = set(fact.columns)
+    report ERROR.  A table that cannot be read or built gives ERROR for its own
+    checks only, when it is passed as a function."""
+    fact = _unless_broken(fact) if callable(fact) else fact
+    present = set(fact.columns) if fact is not None else set()
     runnable = [r for r in rules if set(r.columns) <= present]
     counts: dict[str, int | None] = {r.test: None for r in rules}
     if runnable:
-        fused = _safe_count(lambda: _fused_counts(fact, runnable))
+        fused = _unless_broken(lambda: _fused_counts(fact, runnable))
         if fused is not None:
             counts.update({r.test: c for r, c in zip(runnable, fused)})
         else:
             for r in runnable:
-                counts[r.test] = _safe_count(lambda r=r: _fused_counts(fact, [r])[0])
+                counts[r.test] = _unless_broken(lambda r=r: _fused_counts(fact, [r])[0])
     if dim is not None:
-        counts[DIMENSION_TEST] = _safe_count(
-            lambda: int(check_not_empty(dim).first()["nb_erreurs"]))
+        counts[DIMENSION_TEST] = _unless_broken(
+            lambda: int(check_not_empty(dim() if callable(dim) else dim).first()["nb_erreurs"]))
     rows = []
     for test, n in counts.items():
         if n is None:
@@ -151,7 +158,7 @@ def evaluate_checks(fact: DataFrame, dim: DataFrame | None, threshold: int = 0,
     return rows
 
 
-def quality_suite(spark: SparkSession, fact: DataFrame, dim: DataFrame | None,
+def quality_suite(spark: SparkSession, fact: Table, dim: Table | None,
                   threshold: int = 0) -> DataFrame:
     """The ten checks as a result table, one row per check."""
     return spark.createDataFrame(evaluate_checks(fact, dim, threshold), RESULT_SCHEMA)

@@ -107,8 +107,15 @@ def profile_types(spark, data_dir):
     return profile.profile_types(lines(spark, data_dir))
 
 
+COLUMN_PROFILE_TABLE = "profil_colonnes"
+
+
 def catalogue_ingest(spark, data_dir):
-    return profile.profile_summary(lines(spark, data_dir))
+    """The profile of the feed as a whole.  Missing values and value types of
+    each column are stored in the table staging.profil_colonnes."""
+    feed = lines(spark, data_dir)
+    _store(spark, profile.profile_columns(feed), COLUMN_PROFILE_TABLE)
+    return profile.profile_summary(feed)
 
 
 # -------------------------------------------------------------- cleaning
@@ -183,8 +190,9 @@ def premium_flag_query(spark, data_dir):
 
 
 def skin_type_count_query(spark, data_dir):
-    return _per_line(lines(spark, data_dir),
-                     skin_type_count(SKIN_TYPES).alias("nb_types_peau_compatibles"))
+    feed = lines(spark, data_dir)
+    return _per_line(feed,
+                     skin_type_count([c for c in SKIN_TYPES if c in feed.columns]).alias("nb_types_peau_compatibles"))
 
 
 def enrich_catalogue(spark, data_dir):
@@ -313,12 +321,13 @@ check_premium_implies_price = _check(8)
 
 def check_dimension_not_empty(spark, data_dir):
     # Emptiness does not depend on the ids, so the id assignment is skipped.
-    return quality.check_not_empty(star.brand_rows(enriched(spark, data_dir)))
+    row = quality.evaluate_checks(lambda: None, lambda: star.brand_rows(enriched(spark, data_dir)), rules=[])
+    return spark.createDataFrame(row, quality.RESULT_SCHEMA)
 
 
 def quality_suite(spark, data_dir, threshold: int = 0):
-    return quality.quality_suite(spark, product_facts(spark, data_dir),
-                                 star.brand_rows(enriched(spark, data_dir)), threshold)
+    return quality.quality_suite(spark, lambda: product_facts(spark, data_dir),
+                                 lambda: star.brand_rows(enriched(spark, data_dir)), threshold)
 
 
 def check_with_threshold(spark, data_dir, threshold: int = THRESHOLD_QUERY_VALUE):
@@ -395,6 +404,50 @@ def catalogue_refresh(spark, data_dir, root: str | None = None):
     return refresh(spark, os.path.join(data_dir, CATALOGUE), root).summary
 
 
+# ------------------------------------------------------------ increments
+
+def _monthly_runs(spark: SparkSession, data_dir: str) -> tuple[str, list[tuple]]:
+    """A new warehouse brought up to date month by month; its folder and, per
+    run, its number, month and lines."""
+    from vitrine.plans import increments
+    root, runs = fresh_dir(spark, "increments"), []
+    for lot, batch in increments.monthly_batches(lines(spark, data_dir), feed_files(spark, data_dir)):
+        runs.append((increments.apply_batch(spark, root, batch), lot, batch.select(*POSITION).distinct().count()))
+    return root, runs
+
+
+def incremental_refresh(spark, data_dir):
+    """Rows added, replaced and stored by each month's deliveries."""
+    from vitrine.plans import increments
+    root, runs = _monthly_runs(spark, data_dir)
+    given = spark.createDataFrame(runs, "batch long, lot date, nb_lignes long")
+    if not runs:
+        return given.selectExpr("lot", "nb_lignes", "0L AS nb_ajoutees", "0L AS nb_retirees", "0L AS nb_stockees")
+    return given.join(increments.run_counts(spark, root), "batch").drop("batch")
+
+
+def stable_key_star(spark, data_dir):
+    """Every product with the ids that its brand and category keep for good."""
+    from vitrine.plans import increments
+    root, _ = _monthly_runs(spark, data_dir)
+    return increments.keyed_facts(spark, root).select(*POSITION, "marque_id", "marque", "categorie_id", "categorie")
+
+
+def withdraw_source(spark, data_dir):
+    """Take out all files of the source that delivered last.  Returns the
+    positions that leave the staging table and those that take their place."""
+    from pyspark.sql import functions as F
+    from vitrine.plans import increments
+    root, files = fresh_dir(spark, "increments"), feed_files(spark, data_dir)
+    increments.apply_batch(spark, root, lines(spark, data_dir))
+    last = files.orderBy(F.desc("delivered_at"), F.desc("file_id")).select("source_name").limit(1)
+    last = [r.source_name for r in last.collect()]
+    run = increments.withdraw_files(spark, root, files.where(F.col("source_name").isin(last)))
+    after = increments.current_tables(spark, root)
+    _store(spark, quality.quality_suite(spark, after.fait_produits, after.dim_marques), "controles_qualite")
+    return increments.run_changes(spark, root, run).select(*POSITION, "changement", "brand", "name")
+
+
 # ------------------------------------------------------------- analytics
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -447,7 +447,7 @@ cur AS (SELECT brand, name, source_name,
         GROUP BY brand, name, source_name)
 SELECT brand, name, count(*) AS nb_sources, min(price) AS prix_min, max(price) AS prix_max,
        max(price) / min(price) AS ecart_relatif
-FROM cur GROUP BY brand, name HAVING count(*) >= 2"""
+FROM cur GROUP BY brand, name HAVING max(price) > min(price)"""
 BRAND_ASSORTMENT_CHANGES_SQL = f"""WITH {_OBSERVATIONS},
 span AS (SELECT brand, name, min(observed_at) AS f, max(observed_at) AS l FROM valid GROUP BY 1, 2),
 ev AS (SELECT brand, date_trunc('month', CAST(f AT TIME ZONE 'UTC' AS DATE)) AS mois, 1 AS nw, 0 AS gone FROM span

@@ -20,22 +20,23 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import clean, features, quality, star
 from vitrine.operators.profile import schema_valid
-from vitrine.schemas import FEED_COLUMNS
+from vitrine.schemas import EXPECTED_COLUMNS, FEED_COLUMNS
 from vitrine.plans.warehouse import Warehouse, layer_of
 from vitrine.session import fresh_dir
-from vitrine.sources.catalogue import csv_header, feed_lines, read_catalogue_csv, read_catalogue_rows
+from vitrine.sources.catalogue import feed_lines, named_fields, read_catalogue_rows, read_csv_records
 
 SUMMARY_SCHEMA = ("nb_lignes_brutes bigint, nb_tables bigint, nb_modeles bigint, "
                   "tests_reussis bigint, tests_total bigint, succes boolean")
 MALFORMED_TABLE = "lignes_malformees"
+ABSENT_COLUMNS_TABLE = "colonnes_absentes"
 PROFILE_SCHEMA = ("nb_lignes bigint, nb_colonnes bigint, doublons bigint, "
                   "valeurs_manquantes bigint, schema_valide boolean")
 
 
-def listing_profile_metrics():
+def listing_profile_metrics(columns: list[str]):
     """Feed profile figures computed from grouped listings and their counts."""
     n = F.col("nb_occurrences")
-    nulls = sum((F.col(c).isNull().cast("long") for c in FEED_COLUMNS), F.lit(0).cast("long"))
+    nulls = sum((F.col(c).isNull().cast("long") for c in columns), F.lit(0).cast("long"))
     return [F.sum(n).alias("nb_lignes"), F.sum(n - 1).alias("doublons"),
             F.sum(nulls * n).alias("valeurs_manquantes")]
 
@@ -55,7 +56,7 @@ class RefreshResult:
 
 
 def _require_columns(present: list[str]) -> None:
-    missing = [c for c in FEED_COLUMNS if c not in present]
+    missing = [c for c in EXPECTED_COLUMNS if c not in present]
     if missing:
         raise MissingColumnsError(f"catalogue lacks {missing}")
 
@@ -70,32 +71,41 @@ def refresh_csv(spark: SparkSession, folder: str, root: str | None = None,
                 threshold: int = 0) -> tuple[RefreshResult, DataFrame]:
     """Refresh the warehouse from the CSV files in ``folder``.
 
+    Columns are found by each file's own header.  The run stops before any
+    table is touched when no file has a column that cleaning needs; the table
+    ``staging.colonnes_absentes`` reports every column that a file lacks.
     Lines with more fields than the header go to the table
     ``staging.lignes_malformees`` and take no further part.  Returns the
     result of the run and, per file, nb_lignes (its data lines),
     nb_malformees (those set aside) and nb_retenues (its lines in the loaded
     staging table)."""
-    _require_columns(csv_header(spark, folder))
     wh = Warehouse(spark, root or fresh_dir(spark, "warehouse"))
-    wh.create_layers()
     # The files are parsed once; a CSV time of capture is not known.
-    parsed = os.path.join(wh.root, "_runs", uuid.uuid4().hex, "csv_lines")
-    read_catalogue_csv(spark, folder).withColumn("observed_at", F.lit(None).cast("timestamp")).write.parquet(parsed)
-    lines = spark.read.parquet(parsed)
+    parsed = os.path.join(wh.root, "_runs", uuid.uuid4().hex)
+    records = read_csv_records(spark, folder).withColumn("observed_at", F.lit(None).cast("timestamp"))
+    absent = F.when(F.col("line_no") == 1, F.array_except(F.lit(FEED_COLUMNS), "header"))
+    named_fields(records.withColumn("absent", absent), "_corrupt_record", "absent").write.parquet(f"{parsed}/csv_lines")
+    every = spark.read.parquet(f"{parsed}/csv_lines")
+    headers, lines = every.where("line_no = 1"), every.where("line_no > 1").drop("absent")
+    common = headers.agg(*[F.count_if(~F.array_contains("absent", c)).alias(c) for c in FEED_COLUMNS]).first()
+    _require_columns([c for c in FEED_COLUMNS if common[c]])
+    wh.create_layers()
+    wh.full_refresh_load(headers.select("file_id", F.explode("absent").alias("colonne")), "staging", ABSENT_COLUMNS_TABLE)
     malformed = F.col("_corrupt_record").isNotNull()
     wh.full_refresh_load(lines.where(malformed).select("file_id", "line_no", F.col("_corrupt_record").alias("ligne")),
                          "staging", MALFORMED_TABLE)
     result = refresh_from(spark, lines.where(~malformed).drop("_corrupt_record"), wh.root, threshold)
     kept = spark.table("staging.stg_produits").groupBy("file_id").agg(F.count(F.lit(1)).alias("nb_retenues"))
-    per_file = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("nb_lignes"),
-                                            F.count_if(malformed).cast("long").alias("nb_malformees"))
+    data = F.col("line_no") > 1
+    per_file = every.groupBy("file_id").agg(F.count_if(data).cast("long").alias("nb_lignes"),
+                                            F.count_if(data & malformed).cast("long").alias("nb_malformees"))
     return result, per_file.join(kept, "file_id", "left").na.fill(0, ["nb_retenues"])
 
 
 def refresh_from(spark: SparkSession, raw: DataFrame, root: str | None = None,
                  threshold: int = 0) -> RefreshResult:
-    """The run over catalogue lines from any source; it stops before any table
-    is touched when a feed column is absent."""
+    """The run over catalogue lines from any source.  Skin-type flags may be
+    absent; without another feed column it stops before any table is touched."""
     started = time.time()
     _require_columns(raw.columns)
     wh = Warehouse(spark, root or fresh_dir(spark, "warehouse"))
@@ -104,14 +114,14 @@ def refresh_from(spark: SparkSession, raw: DataFrame, root: str | None = None,
     # table is written, so the feed is scanned and shuffled once for both.
     listings = clean.first_of_listings(lines)
     feed_profile = Observation("feed_profile")
-    listings = listings.observe(feed_profile, *listing_profile_metrics())
+    listings = listings.observe(feed_profile, *listing_profile_metrics(clean.feed_columns(lines)))
 
     wh.create_layers()
     enriched = features.enrich(clean.clean_listings(listings))
     manifest = [("staging", "stg_produits",
                  wh.full_refresh_load(star.staging_table(enriched), "staging", "stg_produits"))]
     seen = feed_profile.get
-    profile_row = (int(seen["nb_lignes"] or 0), len(FEED_COLUMNS), int(seen["doublons"] or 0),
+    profile_row = (int(seen["nb_lignes"] or 0), len(clean.feed_columns(lines)), int(seen["doublons"] or 0),
                    int(seen["valeurs_manquantes"] or 0), schema_valid(raw))
     profile = spark.createDataFrame([profile_row], PROFILE_SCHEMA)
     built = star.split_star(spark.table("staging.stg_produits"))

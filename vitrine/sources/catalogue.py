@@ -7,11 +7,11 @@ with a stray value cannot change a column's type from one run to the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitrine.functions.text import missing_to_null
+from vitrine.functions.text import missing_to_null, strip_ws
 from vitrine.schemas import (CATALOGUE_SCHEMA, FEED_COLUMNS, FEED_FILES_SCHEMA,
                              PRODUCT_FACT_SCHEMA, SKIN_TYPES, TEXT_COLUMNS)
 
@@ -53,56 +53,55 @@ def feed_lines(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names that delivered CSV files start with, in feed spelling.
-    Reading the lines fails when another file has a different header."""
-    return [c.lower() for c in spark.read.option("header", True).option("escape", '"').csv(path).columns]
-
-
-def read_catalogue_csv(spark: SparkSession, path: str, multi_line: bool = True,
-                       corrupt_column: str | None = "_corrupt_record") -> DataFrame:
-    """Catalogue files delivered as CSV with a header row.
-
-    Header names are matched case-insensitively to the feed columns.  Text
-    is read as strings with doubled quotes as the escape; ``multi_line``
-    allows quoted line breaks but makes each file a single split.  The
-    position is the file id taken from a ``..._<file_id>.csv`` name, or from a
-    ``file_id=<file_id>`` folder that holds the one file, and the
-    line number in the file (the header is line 1), which is exact when
-    quoted fields hold no line breaks and otherwise follows record order.
-    Lines with more fields than the header land in ``corrupt_column``."""
-    from pyspark.sql import types as T
-
-    fields = [T.StructField(c, T.StringType()) for c in FEED_COLUMNS]
-    if corrupt_column:
-        fields.append(T.StructField(corrupt_column, T.StringType()))
-    reader = (spark.read.schema(T.StructType(fields))
-              .option("header", True)
-              .option("enforceSchema", False)
-              .option("escape", '"')
-              .option("multiLine", multi_line)
-              .option("mode", "PERMISSIVE")
-              .option("nullValue", None)
-              .option("emptyValue", ""))
-    if corrupt_column:
-        reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
-    df = reader.csv(path)
+#: One field of a CSV line that a comma was put before, quotes included.  The
+#: possessive group keeps long quoted fields off the regular expression's stack.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+
+
+def read_csv_records(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Records of delivered CSV files, cut into fields but not yet named.
+
+    Spark's reader finds the records; asked for a single column it hands over
+    the text of every longer one, so no field is lost, whatever their number.
+    Returns file_id (from a ``..._<file_id>.csv`` name, or from a
+    ``file_id=<file_id>`` folder that holds the one file), line_no (the header
+    is line 1, and a record with quoted line breaks counts once), observed_at,
+    the text ``record``, its ``fields`` and the ``header`` of its own file in
+    lower case.  ``multi_line`` allows quoted line breaks but makes each file
+    a single split."""
+    raw = (spark.read.schema("_only string, record string")
+           .option("header", False).option("escape", '"').option("multiLine", multi_line)
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "record").csv(path))
     source = F.col("_metadata.file_path")
     file_id = F.coalesce(*[F.nullif(F.regexp_extract(source, form, 1), F.lit(""))
                            for form in (r"_(\d+)\.csv$", r"/file_id=(\d+)/[^/]*$")])
-    with_pos = df.select(
-        "*",
-        source.alias("_file"), file_id.alias("_file_id"),
-        F.col("_metadata.file_modification_time").alias("observed_at"),
-        F.monotonically_increasing_id().alias("_seq"))
-    from pyspark.sql import Window
+    raw = raw.select(source.alias("_file"), file_id.cast("long").alias("file_id"),
+                     F.col("_metadata.file_modification_time").alias("observed_at"),
+                     F.coalesce("record", "_only", F.lit("")).alias("record"), F.monotonically_increasing_id().alias("_seq"))
+    bare = lambda f: F.when(f.startswith('"'), F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(CSV_FIELD), 1), bare)
     # Each file is one split when multiLine is on, so one task numbers it.
-    line = F.row_number().over(Window.partitionBy("_file").orderBy("_seq")) + 1
-    out = with_pos.select(
-        F.col("_file_id").cast("long").alias("file_id"),
-        line.cast("long").alias("line_no"),
-        "observed_at",
-        *[F.col(c) for c in TEXT_COLUMNS],
-        *[F.col(c).try_cast("long").alias(c) for c in SKIN_TYPES],
-        *([F.col(corrupt_column)] if corrupt_column else []))
-    return out
+    in_file = Window.partitionBy("_file").orderBy("_seq")
+    header = F.transform(F.first("fields").over(in_file), lambda c: F.lower(strip_ws(c)))
+    return (raw.withColumn("fields", fields)
+            .select("file_id", F.row_number().over(in_file).cast("long").alias("line_no"), "observed_at", "record", "fields",
+                    header.alias("header")))
+
+
+def named_fields(records: DataFrame, corrupt_column: str = "_corrupt_record", *keep: str) -> DataFrame:
+    """CSV records as catalogue lines.  Each file's own header says where its
+    columns lie; a column that the file or the line lacks is null.  Records
+    with more fields than their header keep their text in ``corrupt_column``."""
+    field = lambda c: F.get("fields", F.array_position("header", F.lit(c)).cast("int") - 1)
+    return records.select(
+        "file_id", "line_no", "observed_at", *[field(c).alias(c) for c in TEXT_COLUMNS],
+        *[field(c).try_cast("long").alias(c) for c in SKIN_TYPES],
+        F.when(F.size("fields") > F.size("header"), F.col("record")).alias(corrupt_column), *keep)
+
+
+def read_catalogue_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Catalogue files delivered as CSV with a header row; see ``named_fields``.
+
+    Layouts may differ from file to file: columns in another order, flags left
+    out, lines that end early."""
+    return named_fields(read_csv_records(spark, path, multi_line).where("line_no > 1"))

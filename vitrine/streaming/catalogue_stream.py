@@ -10,17 +10,14 @@ in order of (delivered_at, file_id) and within a file by line number.
   stream and keep running aggregates in checkpointed state.
 * ``current_prices_stream`` keeps the latest observation per product.
 
-Every micro-batch writes to a folder of its own and is then marked as finished
-by a single file.  Readers see finished batches only, so a batch that was cut
-off and runs again is neither lost nor counted twice, and nothing is deleted.
+Readers see finished micro-batches only (see ``sources.batches``), so one that
+was cut off and runs again is neither lost nor counted twice.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.query import StreamingQuery
@@ -28,7 +25,8 @@ from pyspark.sql.streaming.query import StreamingQuery
 from vitrine.functions.numbers import mean_round_away
 from vitrine.operators import clean, features
 from vitrine.operators.star import STAGING_COLUMNS
-from vitrine.schemas import CATALOGUE_SCHEMA, FEED_COLUMNS, POSITION
+from vitrine.schemas import CATALOGUE_SCHEMA, POSITION
+from vitrine.sources.batches import is_finished, read_batches, write_batch
 from vitrine.sources.catalogue import feed_lines
 
 ALLOWED_LATENESS = "45 days"
@@ -43,38 +41,6 @@ def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 4
             .parquet(landing_dir))
 
 
-def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-def _is_finished(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
-    done = _read_if_written(spark, f"{out_dir}/finished")
-    return done is not None and not done.where(F.col("batch") == batch_id).isEmpty()
-
-
-def _write_batch(spark: SparkSession, out_dir: str, batch_id: int, **tables: DataFrame) -> None:
-    """Append one micro-batch to each table, then mark it as finished."""
-    attempt = f"a{uuid.uuid4().hex}"
-    for name, rows in tables.items():
-        rows.write.parquet(f"{out_dir}/{name}/batch={batch_id}/attempt={attempt}")
-    (spark.range(1, numPartitions=1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(attempt).alias("attempt"))
-     .write.mode("append").parquet(f"{out_dir}/finished"))
-
-
-def read_batches(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
-    """Rows of all finished micro-batches with their ``batch``; None before the first."""
-    done = _read_if_written(spark, f"{out_dir}/finished")
-    if done is None:
-        return None
-    rows = spark.read.parquet(f"{out_dir}/{table}")
-    return rows.join(done, ["batch", "attempt"], "left_semi").drop("attempt")
-
-
 def read_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """A table that a stream appends to, such as ``staging`` or ``quarantine``."""
     return read_batches(spark, out_dir, table).drop("batch")
@@ -94,8 +60,7 @@ def mark_arrivals(lines: DataFrame, feed_files: DataFrame, earlier: DataFrame |
     ``earlier`` holds file_id, line_no, listing and is_first of all lines that
     arrived before; lines that arrive again are dropped.  Only digests and
     positions are compared with it, never texts."""
-    listing = F.sha2(F.to_json(F.struct(*FEED_COLUMNS)), 256)
-    lines = clean.distinct_lines(lines).withColumn("listing", listing)
+    lines = clean.distinct_lines(lines).withColumn("listing", clean.listing_digest(lines))
     if earlier is not None:
         lines = lines.join(earlier.select(*POSITION), POSITION, "left_anti")
     delivered = feed_files.groupBy("file_id").agg(F.min("delivered_at").alias("delivered_at"))
@@ -132,10 +97,10 @@ def start_load(spark: SparkSession, landing_dir: str, feed_files: DataFrame,
     ``out_dir``, each line once.  ``arrivals`` remembers what has arrived."""
     def load(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if _is_finished(session, out_dir, batch_id):
+        if is_finished(session, out_dir, batch_id):
             return
         arrived = mark_arrivals(feed_lines(batch), feed_files, read_batches(session, out_dir, "arrivals")).persist()
-        _write_batch(session, out_dir, batch_id, staging=staging_rows(arrived), quarantine=quarantine_rows(arrived),
+        write_batch(session, out_dir, batch_id, staging=staging_rows(arrived), quarantine=quarantine_rows(arrived),
                      arrivals=arrived.select(*POSITION, "listing", "is_first"))
         arrived.unpersist()
 
@@ -153,8 +118,8 @@ def _staged_stream(spark: SparkSession, load_dir: str) -> DataFrame:
 
 def _publish_changes(changed: DataFrame, out_dir: str, checkpoint: str, mode: str) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if not _is_finished(batch.sparkSession, out_dir, batch_id):
-            _write_batch(batch.sparkSession, out_dir, batch_id, changes=batch)
+        if not is_finished(batch.sparkSession, out_dir, batch_id):
+            write_batch(batch.sparkSession, out_dir, batch_id, changes=batch)
 
     return (changed.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
             .foreachBatch(publish).trigger(availableNow=True).start())
