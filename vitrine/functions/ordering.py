@@ -51,3 +51,31 @@ def with_sorted_position(df: DataFrame, order: Sequence[Column | str],
 def dense_ids(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Ids 1..n in ``order``; the order should be unique per row."""
     return with_sorted_position(df, order, name).withColumn(name, F.col(name) + 1)
+
+
+def with_latest_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: of the rows with equal ``keys``, the last ``value`` that is
+    not null in the rows up to this one in ``order``.
+
+    This is how a time line is read as of some moment.  Rows are sorted across
+    the cluster, so a key with a very long time line is split over many tasks;
+    each task works on its own stretch and takes up what the stretches before
+    left.  Only one row per task reaches the broadcast side."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    sort = [*keys, *order]
+    ranged = (df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *sort)
+              .withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True))
+    own = Window.partitionBy(_PART, *keys).orderBy(*order)
+    filled = ranged.withColumn(_LOCAL, F.last(value, ignorenulls=True).over(own))
+
+    key = F.struct(*keys)
+    place = F.struct(*sort)
+    ends = ranged.groupBy(_PART).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    left = (ranged.join(F.broadcast(ends), _PART).where((key == F.col("_last")) & F.col(value).isNotNull())
+            .groupBy(_PART, "_last").agg(F.max_by(value, place).alias("_left")))
+    earlier = left.select(F.col(_PART).alias("_before"), F.col("_last").alias("_first"), "_left")
+    carried = (ends.join(earlier, "_first").where(F.col("_before") < F.col(_PART))
+               .groupBy(_PART, "_first").agg(F.max_by("_left", "_before").alias(_OFFSET)))
+    return (filled.join(F.broadcast(carried), (filled[_PART] == carried[_PART]) & (key == F.col("_first")), "left")
+            .select(*df.columns, F.coalesce(_LOCAL, _OFFSET).alias(name)))

@@ -559,6 +559,31 @@ def product_history(spark, data_dir):
     return _store(spark, run(observations(spark, data_dir)), "dim_produits_historique")
 
 
+def overpriced_alternatives(spark, data_dir):
+    from vitrine.operators.alternatives import overpriced_alternatives as run
+    return run(current_price_snapshot(spark, data_dir), lines(spark, data_dir))
+
+
+def brand_misspellings(spark, data_dir):
+    from vitrine.operators.spelling import brand_misspellings as run
+    return run(cleaned(spark, data_dir))
+
+
+def source_price_gaps(spark, data_dir):
+    from vitrine.operators.source_prices import source_price_gaps as run
+    return run(observations(spark, data_dir), feed_files(spark, data_dir))
+
+
+def price_followers(spark, data_dir):
+    from vitrine.operators.source_prices import price_followers as run
+    return run(observations(spark, data_dir), feed_files(spark, data_dir))
+
+
+def consensus_prices(spark, data_dir):
+    from vitrine.operators.source_prices import consensus_prices as run
+    return run(observations(spark, data_dir), feed_files(spark, data_dir))
+
+
 def source_delivery_delays(spark, data_dir):
     from vitrine.operators.deliveries import source_delivery_delays as run
     return run(feed_files(spark, data_dir), lines(spark, data_dir))
