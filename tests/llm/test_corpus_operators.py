@@ -229,6 +229,27 @@ def test_named_parts_of_an_article_stay_unless_all_pages_share_them(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Title {i}\nup {i}" for i in range(20)}
 
 
+def test_repeated_parts_of_an_article_stay(spark):
+    """Made-up recipes that share a heading, and one report under many headlines."""
+    rows = [(i, "http://a.test/x", f"<article><h1>Dish {i}</h1><h2>Ingredients</h2><p>{i} eggs</p></article>") for i in range(12)]
+    rows += [(50 + i, "http://b.test/x", f"<main><h1>Headline {i}</h1><p>The same report.</p></main>") for i in range(12)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Dish {i}\nIngredients\n{i} eggs" for i in range(12)} | {
+        50 + i: f"Headline {i}\nThe same report." for i in range(12)}
+
+
+@pytest.mark.parametrize("source", [
+    "<main><div class='sidebar'>x</div><article><p>a</p></article><p>x</p></main>",
+    "<main><p>a</p><div class='sidebar'>x</div><div class='cookie-notice'>x</div></main>",
+    "<main><header class='entry-header'><h1>a</h1></header></main><p>x</p>",
+    "<article><p>a</p><ol class='comment-list'><li>x</ol></article>",
+    "<article><p>a</p><article class='comment'><p>x</p></article></article>",
+    "<article>a</article><div class='replies'><article class='comment'>x</article></div>",
+])
+def test_sidebars_notices_and_comments_go_from_single_pages(source):
+    assert main_text.Page(source).text(set()) == "a"
+
+
 def test_template_on_few_pages_of_a_large_site_is_removed(spark):
     rows = [(i, "http://a.test/x", f"<p>text {i}</p>" + "<div class='hint'>Offices are closed</div>" * (i < 10)) for i in range(400)]
     rows += [(1000 + i, "http://b.test/x", f"<div class='top'>Our rules</div><p>page {i % 10}</p>") for i in range(3000)]

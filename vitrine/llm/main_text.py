@@ -8,8 +8,9 @@ and are removed from each page.
 
 What HTML itself names as page furniture (nav, footer, aside, forms, elements
 whose class says advert, menu, comments and so on) has no importance, however
-much it varies; where a page marks its article, the text is taken from there,
-and only names that are never part of an article remove any of it.
+much it varies.  Where a page marks its article, the text is taken from there:
+only names that are never part of an article remove any of it, and the style
+tree judges only elements whose names leave it open.
 """
 
 from __future__ import annotations
@@ -45,9 +46,15 @@ FURNITURE_NAMES = set(
     "promo promoted related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 # Inside an article, other names can stand for its own parts: an entry header,
 # share prices, related work.  There the style tree decides.
-CLEAR_NAMES = set("ad ads advert adverts advertisement breadcrumb breadcrumbs comments disqus navbar pagination".split())
+CLEAR_NAMES = set("ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments disqus navbar newsletter "
+                  "pagination sidebar".split())
+# Names of parts that a <main> without an article can have, too.
+MAIN_NAMES = FURNITURE_NAMES - {"header", "related", "share"}
 FURNITURE_ROLES = set("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
-ARTICLE = {"article", "main"}
+#: Where a block stands: somewhere on the page, in its <main>, in an <article>.
+PAGE, MAIN, ARTICLE = range(3)
+#: The names that make an element furniture there.
+FURNITURE_IN = {PAGE: FURNITURE_NAMES, MAIN: MAIN_NAMES, ARTICLE: CLEAR_NAMES}
 # A new block closes an open paragraph; list items, cells and rows close their like.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"},
@@ -66,10 +73,10 @@ class Page:
     under, and the sequence of child tags of each path."""
 
     def __init__(self, source: str):
-        self.blocks: list[tuple[int, bool, str]] = []  # path, inside the article, text
+        self.blocks: list[tuple[int, int, bool, str]] = []  # path, place, whether its names leave it open, text
         self.styles: dict[int, list[str]] = {}
-        # Tag, path, whether the element itself is furniture, inside the article.
-        self._open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        # Tag, path, whether the element itself is furniture, place, names that leave it open.
+        self._open: list[tuple[str, int, bool, int, bool]] = [("", 0, False, PAGE, False)]
         self._removed = 0  # open elements that are furniture
         self._text: list[str] = []
         at = 0
@@ -95,10 +102,10 @@ class Page:
 
     def _flush(self) -> None:
         if self._text:
-            _, path, _, article = self._open[-1]
+            _, path, _, place, doubtful = self._open[-1]
             text = " ".join(html.unescape("".join(self._text)).split())
             if text:
-                self.blocks.append((path, article, text))
+                self.blocks.append((path, place, doubtful, text))
             self._text = []
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -108,16 +115,17 @@ class Page:
         if not inline:
             self._flush()
             self._close_implied(CLOSES.get(tag, set()) | {"p"})
-        _, parent, _, article = self._open[-1]
-        article = article or tag in ARTICLE
-        furniture = (tag in FURNITURE or "hidden" in named or (tag == "header" and not article)
-                     or named.get("role") in FURNITURE_ROLES
-                     or (bool(words & (CLEAR_NAMES if article else FURNITURE_NAMES)) and tag not in ("body", "html")
-                         and tag not in ARTICLE))
+        _, parent, _, place, doubtful = self._open[-1]
+        remark = tag == "article" and ("comment" in named.get("class", "").split() or (place == ARTICLE and words & CLEAR_NAMES))
+        place = max(place, {"main": MAIN, "article": ARTICLE}.get(tag, PAGE))
+        named_so = tag not in ("body", "html", "main", "article")
+        furniture = (tag in FURNITURE or "hidden" in named or (tag == "header" and place == PAGE) or bool(remark)
+                     or named.get("role") in FURNITURE_ROLES or (named_so and bool(words & FURNITURE_IN[place])))
+        doubtful = doubtful or (named_so and bool(words & FURNITURE_NAMES))
         if inline:
             # Its text is part of the line it stands in.  Only the ends of removed text need to be known.
             if tag not in VOID and (furniture or self._removed):
-                self._open.append((tag, parent, furniture, article))
+                self._open.append((tag, parent, furniture, place, doubtful))
                 self._removed += furniture
             return
         seen = self.styles.setdefault(parent, [])
@@ -125,11 +133,11 @@ class Page:
             seen.append(tag)
         if tag not in VOID:
             name = f"{tag} {named.get('class', '')}"
-            self._open.append((tag, _code(f"{parent} {name}"), furniture, article))
+            self._open.append((tag, _code(f"{parent} {name}"), furniture, place, doubtful))
             self._removed += furniture
 
     def _close(self, first: int, after: int | None = None) -> None:
-        self._removed -= sum(furniture for _, _, furniture, _ in self._open[first:after])
+        self._removed -= sum(furniture for _, _, furniture, *_ in self._open[first:after])
         del self._open[first:after]
 
     def _close_implied(self, like: set[str]) -> None:
@@ -154,9 +162,11 @@ class Page:
             self._flush()
 
     def text(self, template: set[int]) -> str:
-        """Blocks outside the template, from the article if the page has one."""
-        inside = any(article for _, article, _ in self.blocks)
-        return "\n".join(text for path, article, text in self.blocks if article >= inside and path not in template)
+        """Blocks outside the template, from the article or else the <main> if the
+        page has one.  There only blocks in doubt can be template."""
+        best = max((place for _, place, *_ in self.blocks), default=PAGE)
+        return "\n".join(text for path, place, doubtful, text in self.blocks
+                         if place == best and not (path in template and (doubtful or place == PAGE)))
 
 
 def _code(text: str) -> int:
@@ -171,9 +181,9 @@ def style_tree(pages: DataFrame) -> DataFrame:
             rows = []
             for host, source in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
                 page = Page(source or "")
-                number = _code("\n".join(t for _, _, t in page.blocks))
+                number = _code("\n".join(t for *_, t in page.blocks))
                 said: dict[int, list[str]] = {}
-                for path, _, text in page.blocks:
+                for path, _, _, text in page.blocks:
                     said.setdefault(path, []).append(text)
                 rows += [(host, path, number, _code(" ".join(page.styles.get(path, ()))), _code("\n".join(texts)))
                          for path, texts in said.items()]
