@@ -170,6 +170,42 @@ def test_context_discovers_unseen_identifiers(spark):
     assert rows[10] == "ip:16:26" and rows[11] == "card:5:24" and rows[12] == rows[13] == ""
 
 
+def test_any_token_after_a_confident_context_is_personal(spark):
+    """Made-up people; a row given twice has each span once."""
+    texts = [f"their own login is {n}{n}@mail.test now" for n in "abcdefgh"] + ["Their own login is jsmith, ok", "login jsmith is idle"]
+    docs = documents(spark, texts)
+    rows = [(r.doc_id, r.spans) for r in pii.personal_data_report(docs.union(docs)).collect()]
+    assert sorted(rows)[16:] == [(8, "id:19:25")] * 2 + [(9, "")] * 2
+
+
+def luhn(digits):
+    return sum(int(d) if k % 2 == 0 else sum(divmod(2 * int(d), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_spans_equal_python_patterns_on_random_texts(spark):
+    """Random characters that the patterns are made of, in short and long texts."""
+    rng = random.Random(10)
+    bits = ["1", "22", "4111111111111111", ".", "-", " ", "+", "(", "@", "a", "b.c", "é\U0001f600", "token=", "secret: '", "AKIA", "Q7Q7Q7Q7",
+            "0af3", "\n", "255", "10.0.0.1", "x@y.zz"]
+    texts = ["".join(rng.choice(bits) for _ in range(n)) for n in [30] * 200 + [300] * 60 + [20000]]
+    digits = lambda v: re.sub("[^0-9]", "", v)
+    forms = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m[0])) <= 19 and luhn(digits(m[0]))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m[0])) <= 15)}
+    hidden = {"assign": (r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", lambda m: len(m[2]) >= 12),
+              "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 18), "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 16)}
+
+    def spans(text, kinds):
+        return [(k, m.start(), m.end()) for k, (p, keep) in kinds.items() for m in re.finditer(p, text) if keep(m)]
+
+    docs = documents(spark, texts)
+    seeds = {r.doc_id: [(s.kind, s.start, s.end) for s in r.seeds] for r in pii.occurrences(docs).collect()}
+    assert seeds == {i: spans(t, forms) for i, t in enumerate(texts)}
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in secrets.find_secrets(docs)[0].collect()}
+    assert found == {i: spans(t, hidden) for i, t in enumerate(texts)}
+
+
 def test_quality_statistics_equal_brute_force(spark):
     rng = random.Random(6)
     texts = ODD + ["x\n\n \nx\nx y\nx y", "a a a a a a a a a a a a"] + [

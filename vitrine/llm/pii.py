@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.near_dedup import texts_of
 from vitrine.llm.spans import SPAN, count_kind, digest_text, matches
 from vitrine.session import checkpoint_dir
 
@@ -27,8 +28,10 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: Any other token with at least four digits can be an identifier.
+#: While patterns are scored, other tokens with at least four digits count as identifiers.
 IDENTIFIER = r"(?<![\p{L}0-9._%+@/=-])(?=(?:[A-Za-z./-]*[0-9]){4})[A-Za-z0-9][A-Za-z0-9./-]*[A-Za-z0-9]"
+#: After a confident pattern, any token is one.
+TOKEN = r"[\p{L}\p{N}](?:[^\s,;]*[\p{L}\p{N}])?"
 CONTEXT = r"(\p{L}+[^\p{L}\p{N}]+\p{L}+)[^\p{L}\p{N}]*$"
 
 
@@ -63,46 +66,34 @@ def known_forms(text: Column) -> Column:
     return F.concat(*(F.coalesce(x, none) for x in (email, ip, card, phone)))
 
 
-def _context(text: Column, start: Column) -> Column:
-    """The two words before a position, lower-cased; empty if there are none."""
-    before = text.substr(F.greatest(start - 59, F.lit(1)), F.least(start, F.lit(60)))
-    return F.lower(F.regexp_extract(before, CONTEXT, 1))
-
-
 def occurrences(docs: DataFrame) -> DataFrame:
-    """Per document, its seeds and its other identifiers, each with its context
-    (``part``) and how often that context stands in the text (``uses``)."""
+    """Per document its ``seeds`` and ``others``, further tokens that can be
+    identifiers."""
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", text.alias("text"), known_forms(text).alias("seeds"))
-    others = F.when(F.col("text").rlike("[0-9]"), matches(F.col("text"), IDENTIFIER, 4, "id", lambda s: F.lit(True)))
-    apart = F.filter(others, lambda o: ~F.exists("seeds", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
-    low = F.lower("text")
-
-    def placed(s: Column) -> Column:
-        context = _context(F.col("text"), s["start"])
-        uses = (F.length(low) - F.length(F.replace(low, context, F.lit("")))) / F.greatest(F.length(context), F.lit(1))
-        return F.struct(s["rank"].alias("rank"), s["kind"].alias("kind"), s["start"].alias("start"),
-                        s["end"].alias("end"), F.lower(s["value"]).alias("value"), context.alias("context"),
-                        uses.alias("uses"))
+    others = F.when(text.rlike("[0-9]{2}"), matches(text, IDENTIFIER, 4, "id", lambda s: s["before"].rlike(CONTEXT)))
+    return docs.select("doc_id", known_forms(text).alias("seeds"), F.coalesce(others, F.array().cast(f"array<{SPAN}>")).alias("others"))
 
-    found = F.concat("seeds", F.coalesce(apart, F.array().cast(f"array<{SPAN}>")))
-    return docs.select("doc_id", F.transform(found, placed).alias("found"))
 
-
-def confident_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Contexts that announce personal data.
+def confident_patterns(found: DataFrame, docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """Contexts, the two words before an identifier, that announce personal data.
 
     The score of a pattern is the summed score of the different identifiers
     after it, over those identifiers and its uses without any; the score of
     an identifier is that of its best pattern, 1 for a seed."""
-    rows = (found.select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.*")
-            .where("context != ''"))
-    idle = (rows.groupBy("doc_id", "context").agg((F.max("uses") - F.count(F.lit(1))).alias("idle"))
-            .groupBy("context").agg(F.sum(F.greatest("idle", F.lit(0))).alias("idle")))
-    edges = rows.groupBy("context", "value").agg(F.max((F.col("kind") != "id").cast("int")).alias("seed"))
-    rich = (edges.groupBy("context").agg(F.sum("seed").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-            .join(idle, "context").select("context", "idle"))
-    edges = edges.join(rich, "context").checkpoint()
+    rows = (found.select("doc_id", F.explode(F.concat("seeds", "others")).alias("s"))
+            .select("doc_id", "s.start", (F.col("s.kind") != "id").cast("int").alias("seed"), F.lower("s.value").alias("value"),
+                    F.lower(F.regexp_extract("s.before", CONTEXT, 1)).alias("context")).where("context != ''"))
+    # A token at the start of a seed is a part of it.
+    rows = rows.groupBy("doc_id", "start", "context").agg(F.max(F.struct("seed", "value")).alias("s")).select(
+        "doc_id", "context", "s.*")
+    edges = rows.groupBy("context", "value").agg(F.max("seed").alias("seed"))
+    rich = edges.groupBy("context").agg(F.sum("seed").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS).select("context").checkpoint()
+    # How often a text uses a context is counted once per text, for these contexts only.
+    used = rows.join(rich, "context").groupBy("doc_id", "context").agg(F.count(F.lit(1)).alias("n"))
+    low = F.lower("text")
+    uses = (F.length(low) - F.length(F.replace(low, F.col("context"), F.lit("")))) / F.length("context")
+    idle = (texts_of(docs, used).groupBy("context").agg(F.sum(F.greatest(uses - F.col("n"), F.lit(0.0))).alias("idle")))
+    edges = edges.join(idle, "context").checkpoint()
     scores = edges.select("value", F.col("seed").cast("double").alias("score")).groupBy("value").agg(
         F.max("score").alias("score"))
     for step in range(rounds):
@@ -114,22 +105,31 @@ def confident_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     return patterns.where(F.col("confidence") >= CONFIDENCE)
 
 
+def announced(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Per document the tokens that follow a confident pattern (``context``),
+    whatever their characters."""
+    tokens = matches(F.coalesce("text", F.lit("")), TOKEN, 4, "id", lambda s: s["before"].rlike(CONTEXT))
+    return (docs.select("doc_id", F.explode(tokens).alias("s"))
+            .withColumn("context", F.lower(F.regexp_extract("s.before", CONTEXT, 1))).join(patterns.select("context"), "context")
+            .groupBy("doc_id").agg(F.collect_set("s").alias("added")))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data of every document.
 
     ``docs`` needs a unique doc_id and text; other columns are ignored.
     Returns doc_id and ``spans``: kind (email, ip, card, phone, or id for an
     identifier known by its context), start and end in code points.  Null and
-    empty texts have none; an empty table gives no rows."""
+    empty texts have none; a row given twice comes out twice, each with the same
+    spans; an empty table gives no rows."""
     checkpoint_dir(docs.sparkSession)
     found = occurrences(docs).checkpoint()
-    patterns = confident_patterns(found).select("context")
-    added = (found.select("doc_id", F.explode(F.filter("found", lambda s: s["kind"] == "id")).alias("f"))
-             .withColumn("context", F.col("f.context")).join(patterns, "context")
-             .groupBy("doc_id").agg(F.collect_list("f").alias("added")))
-    seeds = F.filter("found", lambda s: s["kind"] != "id")
-    return (found.join(added, "doc_id", "left")
-            .select("doc_id", F.when(F.col("added").isNull(), seeds).otherwise(F.concat(seeds, "added")).alias("spans")))
+    patterns = confident_patterns(found, docs).checkpoint()
+    if patterns.isEmpty():  # then no text needs to be read for them
+        return found.select("doc_id", F.col("seeds").alias("spans"))
+    apart = F.filter("added", lambda o: ~F.exists("seeds", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
+    return (found.join(announced(docs, patterns), "doc_id", "left")
+            .select("doc_id", F.when(F.col("added").isNull(), F.col("seeds")).otherwise(F.concat("seeds", apart)).alias("spans")))
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

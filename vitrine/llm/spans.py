@@ -12,7 +12,35 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPAN = "struct<rank:int,kind:string,start:int,end:int,value:string,part:string>"
+SPAN = "struct<rank:int,kind:string,start:int,end:int,value:string,part:string,before:string>"
+#: Sums run over blocks of this many matches, then over the blocks.
+BLOCK = 128
+#: Characters before a match that its span keeps.
+BEFORE = 60
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, not at every mention."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running_short(numbers: Column) -> Column:
+    """Running sums of a short array; each step copies what came before."""
+    none = F.array().cast("array<int>")
+    return F.aggregate(numbers, none, lambda s, x: F.array_append(s, F.coalesce(F.get(s, F.size(s) - 1), F.lit(0)) + x))
+
+
+def running_sums(numbers: Column) -> Column:
+    """Running sums of an array of any length, in about linear time."""
+    def add(n: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(n), F.lit(BLOCK)), lambda k: k < F.size(n))
+        blocks = F.transform(starts, lambda k: _running_short(F.slice(n, k + 1, F.lit(BLOCK))))
+        return bound(blocks, lambda b: bound(
+            _running_short(F.transform(b, lambda sums: F.element_at(sums, -1))),
+            lambda ends: F.flatten(F.transform(b, lambda sums, k: F.transform(
+                sums, lambda x: x + F.coalesce(F.get(ends, k - 1), F.lit(0)))))))
+
+    return bound(numbers, add)
 
 
 def matches(text: Column, pattern: str, rank: int, kind: str, keep: Callable[[Column], Column],
@@ -20,23 +48,26 @@ def matches(text: Column, pattern: str, rank: int, kind: str, keep: Callable[[Co
     """Array of SPAN for the leftmost non-overlapping matches that pass ``keep``.
 
     ``keep`` gets one span: ``value`` is the whole match, ``part`` its
-    ``group``.  Matches that fail are dropped, not retried."""
+    ``group``, ``before`` what stands before it, as far back as the two matches
+    before.  Matches that fail are dropped, not retried."""
     regex = F.lit(pattern)
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, regex, 0).alias("value"),
                          F.regexp_extract_all(text, regex, group).alias("part"))
-    none = F.array().cast(f"array<{SPAN}>")
+    width = lambda m: F.length(m["gap"]) + F.coalesce(F.length(m["value"]), F.lit(0))
+
+    def placed(m: Column) -> Column:
+        def span(x: Column, k: Column, ends: Column) -> Column:
+            end = F.get(ends, k)
+            back = lambda n: [F.coalesce(F.get(m, k - n)[c], F.lit("")) for c in ("gap", "value")]
+            before = F.right(F.concat(*back(2), *back(1), x["gap"]), F.lit(BEFORE))
+            return F.struct(F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), (end - F.length(x["value"])).alias("start"),
+                            end.alias("end"), x["value"].alias("value"), x["part"].alias("part"), before.alias("before"))
 
-    def step(state: Column, m: Column) -> Column:
-        start = state["at"] + F.length(m["gap"])
-        end = start + F.coalesce(F.length(m["value"]), F.lit(0))
-        span = F.struct(F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), start.alias("start"),
-                        end.alias("end"), m["value"].alias("value"), m["part"].alias("part"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return bound(running_sums(F.transform(m, width)), lambda ends: F.transform(m, lambda x, k: span(x, k, ends)))
 
-    spans = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
     # The text after the last match comes without one.
-    return F.filter(spans, lambda s: s["value"].isNotNull() & keep(s))
+    return F.filter(bound(found, placed), lambda s: s["value"].isNotNull() & keep(s))
 
 
 def digest_text(spans: Column, *order: str) -> Column:
