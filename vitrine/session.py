@@ -58,16 +58,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder for one run's stored tables or streaming state.
+def stored_dir(spark: SparkSession) -> str:
+    """The folder for what outlasts a run: ``vitrine.warehouse.dir`` when set,
+    else the session's ``spark.sql.warehouse.dir``."""
+    root = spark.conf.get("vitrine.warehouse.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return root.removeprefix("file:")
+
 
-    It lies under ``vitrine.warehouse.dir`` when set, else under the
-    session's ``spark.sql.warehouse.dir``."""
-    root = spark.conf.get("vitrine.warehouse.dir", None) or spark.conf.get(
-        "spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+def fresh_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, unused folder in ``stored_dir`` for one run's tables or streaming state."""
+    path = os.path.join(stored_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
     if "://" not in path:
         os.makedirs(path, exist_ok=False)
     return path
