@@ -15,6 +15,7 @@ import pytest
 import corpus_pipeline
 from vitrine.llm import (decontaminate, main_text, near_dedup, packing, pii, quality_network, quality_rules, secrets,
                          toxicity, url_filter)
+from vitrine.session import fresh_dir
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ten", "ru", "sol", "ve", "dan") for b in ("ra", "ne", "to", "ki", "sum", "pel")]
 ODD = [None, "", " \n\t ", "one", "one", "é\U0001f600 x", "w" * 30000]
@@ -150,7 +151,7 @@ def test_secrets_are_found_redacted_and_scanned_once(spark):
     key = "AKIA" + "Q7" * 8
     texts = ODD + [f"\U0001f600 password = 'abcdef-123456' and {key}", "token: token:abcdefghijklmn", "0123456789abcdef0"]
     docs = documents(spark, texts + texts[-3:-2])
-    rows = {r.doc_id: r.spans for r in secrets.secret_report(docs).collect()}
+    rows = {r.doc_id: r.spans for r in secrets.secret_report(docs, fresh_dir(spark, 'ledger')).collect()}
     n = len(ODD)
     assert rows[n] == rows[n + 3] == "assign:2:27,access:33:53"
     assert rows[n + 1] == "" and rows[n + 2] == "hex:0:17" and not any(rows[i] for i in range(n))
@@ -161,6 +162,21 @@ def test_secrets_are_found_redacted_and_scanned_once(spark):
     assert fresh.count() == 0 and found.where("size(spans) > 0").count() == 3
 
 
+def test_a_stored_ledger_spares_known_contents(spark, monkeypatch):
+    """All credentials are made up."""
+    folder = fresh_dir(spark, "ledger")
+    texts = ["token=abcdefghijklmnop", "nothing", None]
+    report = lambda docs: {r.doc_id: r.spans for r in secrets.secret_report(docs, folder).collect()}
+    assert report(documents(spark, texts)) == {0: "assign:0:22", 1: "", 2: ""}
+    # Known contents are not scanned again, new ones are, whatever their place.
+    monkeypatch.setattr(secrets, "ASSIGNMENT", "(n)(o)")
+    monkeypatch.setattr(secrets, "ASSIGNMENT_HINT", "no")
+    assert report(documents(spark, ["new"] + texts)) == {0: "", 1: "assign:0:22", 2: "", 3: ""}
+    monkeypatch.setattr(secrets, "RULES_VERSION", 2)
+    assert report(documents(spark, texts))[0] == ""
+    assert "abcdefgh" not in str(spark.read.parquet(f"{folder}/scanned").collect())
+
+
 def test_context_discovers_unseen_identifiers(spark):
     texts = [f"please write customer record {n}{n}@mail.test now" for n in "abcdefgh"]
     texts += ["please write customer record ZX-4471-90 now", "batch ZX-9999-11 left", "ip 300.1.1.1 or 10.0.0.255",
@@ -331,7 +347,7 @@ def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).where("false")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     model = toxicity.fit(pa.array([], pa.string()), np.zeros(0, int))
-    for result in (near_dedup.near_duplicate_classes(docs), packing.pack_documents(docs, path), secrets.secret_report(docs),
+    for result in (near_dedup.near_duplicate_classes(docs), packing.pack_documents(docs, path), secrets.secret_report(docs, fresh_dir(spark, 'ledger')),
                    pii.personal_data_report(docs), quality_rules.judge_quality(docs), toxicity.toxicity(docs, model),
                    quality_network.quality_scores(docs, quality_network.ByteNetwork())):
         assert result.count() == 0

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import (decontaminate, exact_dedup, filter_audit, main_text, near_dedup, packing, pii, quality_network,
                          quality_rules, secrets, toxicity, whitening)
+from vitrine.session import stored_dir
 
 #: The vocabulary that token windows are counted in.
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -49,8 +50,9 @@ def toxic_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places of secrets in every document."""
-    return secrets.secret_report(_table(spark, data_dir, "documents"))
+    """Places of secrets in every document; contents that an earlier run has
+    scanned are not scanned again."""
+    return secrets.secret_report(_table(spark, data_dir, "documents"), f"{stored_dir(spark)}/secret_ledger")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

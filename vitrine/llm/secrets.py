@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.spans import SPAN, count_kind, digest_text, matches
+from vitrine.sources.batches import read_batches, read_if_written, write_batch
 
 #: Changes whenever a rule below does, so that old contents are scanned again.
 RULES_VERSION = 1
@@ -69,10 +70,28 @@ def find_secrets(versions: DataFrame, key: str = "doc_id",
             .select(key, F.coalesce("spans", none).alias("spans"))), fresh
 
 
-def secret_report(docs: DataFrame) -> DataFrame:
+def updated_ledger(versions: DataFrame, folder: str) -> DataFrame:
+    """The ledger stored in ``folder``, after scanning what it lacks of ``versions``
+    (text).  It holds the places of secrets, never the secrets."""
+    spark = versions.sparkSession
+    ledger, done = read_batches(spark, folder, "scanned"), read_if_written(spark, f"{folder}/finished")
+    text = F.coalesce("text", F.lit(""))
+    places = F.transform("spans", lambda s: F.struct(*[s[c].alias(c) for c in ("rank", "kind", "start", "end")]))
+    fresh = scan_unseen(versions.select(F.sha2(text, 256).alias("blob"), text.alias("text")), ledger)
+    write_batch(spark, folder, 0 if done is None else done.count(), scanned=fresh.withColumn("spans", places))
+    return read_batches(spark, folder, "scanned")
+
+
+def secret_report(docs: DataFrame, folder: str) -> DataFrame:
     """Per document: the number of secrets of each kind, the digest of their
-    places and the places themselves, ordered by start, then kind."""
-    found, _ = find_secrets(docs)
+    places and the places themselves, ordered by start, then kind.
+
+    The ledger in ``folder`` spares contents that an earlier run scanned."""
+    ledger = updated_ledger(docs, folder).where((F.col("rules_version") == RULES_VERSION) & (F.size("spans") > 0))
+    blob = F.sha2(F.coalesce("text", F.lit("")), 256)
+    found = (docs.select("doc_id", blob.alias("blob"))
+             .join(ledger.select("blob", "spans").dropDuplicates(["blob"]), "blob", "left")
+             .withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<rank:int,kind:string,start:int,end:int>>"))))
     places = digest_text(F.col("spans"), "start", "rank")
     return found.select("doc_id", *(count_kind(F.col("spans"), k).alias(f"n_{k}") for k in KINDS),
                         F.sha2(places, 256).alias("base_sha256"), places.alias("spans"))
