@@ -3,9 +3,9 @@
 Emails, addresses of machines, payment cards and phone numbers have forms of
 their own.  They are the seeds of a bootstrap: the two words before a seed are
 a lexical pattern, patterns and the identifiers after them form a graph, and
-scores pass between both sides for a few rounds.  What follows a pattern of
-high confidence is personal data too, whatever its form.  Everything is
-built-in column expressions and joins.
+scores pass between both sides for a few rounds.  A token with four digits or
+more that follows a pattern of high confidence is personal data too, whatever
+its form.  Everything is built-in column expressions and joins.
 """
 
 from __future__ import annotations
@@ -28,11 +28,10 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: While patterns are scored, other tokens with at least four digits count as identifiers.
+#: Any other token with at least four digits can be an identifier.
 IDENTIFIER = r"(?<![\p{L}0-9._%+@/=-])(?=(?:[A-Za-z./-]*[0-9]){4})[A-Za-z0-9][A-Za-z0-9./-]*[A-Za-z0-9]"
-#: After a confident pattern, any token is one.
-TOKEN = r"[\p{L}\p{N}](?:[^\s,;]*[\p{L}\p{N}])?"
-CONTEXT = r"(\p{L}+[^\p{L}\p{N}]+\p{L}+)[^\p{L}\p{N}]*$"
+#: The two words before a token; white space parts them, unlike those of an address.
+CONTEXT = r"(\p{L}+[^\p{L}\p{N}\s]*\s[^\p{L}\p{N}]*\p{L}+)[^\p{L}\p{N}]*$"
 
 
 def _digits(value: Column) -> Column:
@@ -105,15 +104,6 @@ def confident_patterns(found: DataFrame, docs: DataFrame, rounds: int = ROUNDS)
     return patterns.where(F.col("confidence") >= CONFIDENCE)
 
 
-def announced(docs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Per document the tokens that follow a confident pattern (``context``),
-    whatever their characters."""
-    tokens = matches(F.coalesce("text", F.lit("")), TOKEN, 4, "id", lambda s: s["before"].rlike(CONTEXT))
-    return (docs.select("doc_id", F.explode(tokens).alias("s"))
-            .withColumn("context", F.lower(F.regexp_extract("s.before", CONTEXT, 1))).join(patterns.select("context"), "context")
-            .groupBy("doc_id").agg(F.collect_set("s").alias("added")))
-
-
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data of every document.
 
@@ -124,11 +114,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     spans; an empty table gives no rows."""
     checkpoint_dir(docs.sparkSession)
     found = occurrences(docs).checkpoint()
-    patterns = confident_patterns(found, docs).checkpoint()
-    if patterns.isEmpty():  # then no text needs to be read for them
-        return found.select("doc_id", F.col("seeds").alias("spans"))
+    patterns = confident_patterns(found, docs).select("context")
+    added = (found.select("doc_id", F.explode("others").alias("s"))
+             .withColumn("context", F.lower(F.regexp_extract("s.before", CONTEXT, 1))).join(patterns, "context")
+             .groupBy("doc_id").agg(F.collect_set("s").alias("added")))
     apart = F.filter("added", lambda o: ~F.exists("seeds", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
-    return (found.join(announced(docs, patterns), "doc_id", "left")
+    return (found.join(added, "doc_id", "left")
             .select("doc_id", F.when(F.col("added").isNull(), F.col("seeds")).otherwise(F.concat("seeds", apart)).alias("spans")))
 
 
