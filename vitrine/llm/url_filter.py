@@ -6,6 +6,7 @@ path, trained from a small labelled table of addresses.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.session import checkpoint_dir
+
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 GRAM_SIZES = (3, 4, 5)
 FEATURES = 1 << 16
@@ -50,12 +53,19 @@ def _with_grams(urls: DataFrame) -> DataFrame:
 
 
 def train_filter(labelled: DataFrame) -> PipelineModel:
-    """Fit on a table of url and blocked (0 or 1)."""
+    """Fit on a table of url and blocked (0 or 1).
+
+    A model fresh from training holds on to the session, which cannot be sent
+    to tasks once the session has observed a query; a stored and reread model
+    does not."""
     rows = labelled.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
                            F.col("blocked").cast("double").alias("label"))
-    return Pipeline(stages=[
+    fitted = Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
         LogisticRegression(regParam=0.02, maxIter=60, standardization=False)]).fit(_with_grams(rows))
+    folder = f"{checkpoint_dir(labelled.sparkSession)}/url-filter-{uuid.uuid4().hex[:12]}"
+    fitted.save(folder)
+    return PipelineModel.load(folder)
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[Rule]) -> DataFrame:
