@@ -79,3 +79,20 @@ def with_latest_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                .groupBy(_PART, "_first").agg(F.max_by("_left", "_before").alias(_OFFSET)))
     return (filled.join(F.broadcast(carried), (filled[_PART] == carried[_PART]) & (key == F.col("_first")), "left")
             .select(*df.columns, F.coalesce(_LOCAL, _OFFSET).alias(name)))
+
+
+def with_running_sum(df: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to and with this one in
+    ``order``, which should be unique.  Tasks add up their own stretch of the
+    sorted rows and then the sums of the stretches before, one number per task."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    ranged = (df.withColumn(_COUNT, value.cast("long"))
+              .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
+              .withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(_PART).agg(F.sum(_COUNT).alias(_LOCAL)).select(
+        _PART, F.coalesce(F.sum(_LOCAL).over(before), F.lit(0)).alias(_OFFSET))
+    so_far = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.withColumn(_LOCAL, F.sum(_COUNT).over(so_far)).join(F.broadcast(offsets), _PART)
+            .select(*df.columns, (F.col(_LOCAL) + F.col(_OFFSET)).alias(name)))

@@ -584,6 +584,16 @@ def consensus_prices(spark, data_dir):
     return run(observations(spark, data_dir), feed_files(spark, data_dir))
 
 
+def lasting_price_levels(spark, data_dir):
+    from vitrine.operators.price_levels import lasting_price_levels as run
+    return run(observations(spark, data_dir))
+
+
+def link_renamed_products(spark, data_dir):
+    from vitrine.operators.renames import link_renamed_products as run
+    return run(observations(spark, data_dir), lines(spark, data_dir))
+
+
 def source_delivery_delays(spark, data_dir):
     from vitrine.operators.deliveries import source_delivery_delays as run
     return run(feed_files(spark, data_dir), lines(spark, data_dir))
