@@ -186,6 +186,18 @@ def test_context_discovers_unseen_identifiers(spark):
     assert rows[10] == "ip:16:26" and rows[11] == "card:5:24" and rows[12] == rows[13] == ""
 
 
+def test_any_token_after_a_confident_context_is_found(spark):
+    """Made-up people.  Ordinary words after the same context, and contexts that
+    mostly announce other things, give nothing."""
+    texts = [f"her user name: {n}{n}@mail.test today" for n in "abcdefgh"]
+    texts += ["His User name (jsmith), as before", "no user name today", "it is cold today", "today we walk"]
+    texts += [f"they sat by the {w}" for w in "sea lake door fire oak wall gate {0}{0}@mail.test {1}{1}@mail.test".format(*"xy").split()]
+    texts += [f"they sat by the {n}{n}@mail.test" for n in "pqr"] + ["they sat by the zebra"]
+    spans = [r.spans for r in sorted(pii.personal_data_report(documents(spark, texts)).collect())]
+    assert spans[8] == "id:15:21" and set(spans[9:12] + spans[12:19] + spans[-1:]) == {""}
+    assert all(s.startswith("email:") and "id" not in s for s in spans[:8] + spans[19:-1])
+
+
 def test_repeated_rows_have_each_identifier_once(spark):
     """Made-up people."""
     texts = [f"their own login is {n}{n}@mail.test now" for n in "abcdefgh"] + ["Their own login is J-4711-S, ok", "login J-4711-S is idle"]

@@ -2,10 +2,11 @@
 
 Emails, addresses of machines, payment cards and phone numbers have forms of
 their own.  They are the seeds of a bootstrap: the two words before a seed are
-a lexical pattern, patterns and the identifiers after them form a graph, and
-scores pass between both sides for a few rounds.  A token with four digits or
-more that follows a pattern of high confidence is personal data too, whatever
-its form.  Everything is built-in column expressions and joins.
+a lexical pattern.  Patterns and all words that follow them anywhere in the
+corpus form a graph, and scores pass between both sides for a few rounds.  What
+follows a pattern of high confidence is personal data too, whatever its form,
+unless it is an ordinary word, used more often elsewhere.  Everything is built-in
+column expressions and joins.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.near_dedup import texts_of
-from vitrine.llm.spans import SPAN, count_kind, digest_text, matches
+from vitrine.llm.spans import SPAN, bound, count_kind, digest_text, matches
 from vitrine.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -28,10 +29,14 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: Any other token with at least four digits can be an identifier.
-IDENTIFIER = r"(?<![\p{L}0-9._%+@/=-])(?=(?:[A-Za-z./-]*[0-9]){4})[A-Za-z0-9][A-Za-z0-9./-]*[A-Za-z0-9]"
-#: The two words before a token; white space parts them, unlike those of an address.
-CONTEXT = r"(\p{L}+[^\p{L}\p{N}\s]*\s[^\p{L}\p{N}]*\p{L}+)[^\p{L}\p{N}]*$"
+#: A word begins and ends with a letter or digit; white space and the punctuation around it part words.
+WORD = r"[\p{L}\p{N}]\S*(?<=[\p{L}\p{N}])"
+BETWEEN = r"(?<![^\p{L}\p{N}])[^\p{L}\p{N}]*?\s[^\p{L}\p{N}]*+"
+#: A pattern is two words of letters, no longer than this.
+PATTERN = r"^\p{L}+ \p{L}+$"
+PATTERN_CHARS = 50
+#: Patterns, or identifiers, up to this number are sent to all tasks; more are joined by shuffling.
+SENT = 200_000
 
 
 def _digits(value: Column) -> Column:
@@ -66,42 +71,69 @@ def known_forms(text: Column) -> Column:
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
-    """Per document its ``seeds`` and ``others``, further tokens that can be
-    identifiers."""
-    text = F.coalesce("text", F.lit(""))
-    others = F.when(text.rlike("[0-9]{2}"), matches(text, IDENTIFIER, 4, "id", lambda s: s["before"].rlike(CONTEXT)))
-    return docs.select("doc_id", known_forms(text).alias("seeds"), F.coalesce(others, F.array().cast(f"array<{SPAN}>")).alias("others"))
-
-
-def confident_patterns(found: DataFrame, docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Contexts, the two words before an identifier, that announce personal data.
-
-    The score of a pattern is the summed score of the different identifiers
-    after it, over those identifiers and its uses without any; the score of
-    an identifier is that of its best pattern, 1 for a seed."""
-    rows = (found.select("doc_id", F.explode(F.concat("seeds", "others")).alias("s"))
-            .select("doc_id", "s.start", (F.col("s.kind") != "id").cast("int").alias("seed"), F.lower("s.value").alias("value"),
-                    F.lower(F.regexp_extract("s.before", CONTEXT, 1)).alias("context")).where("context != ''"))
-    # A token at the start of a seed is a part of it.
-    rows = rows.groupBy("doc_id", "start", "context").agg(F.max(F.struct("seed", "value")).alias("s")).select(
-        "doc_id", "context", "s.*")
-    edges = rows.groupBy("context", "value").agg(F.max("seed").alias("seed"))
-    rich = edges.groupBy("context").agg(F.sum("seed").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS).select("context").checkpoint()
-    # How often a text uses a context is counted once per text, for these contexts only.
-    used = rows.join(rich, "context").groupBy("doc_id", "context").agg(F.count(F.lit(1)).alias("n"))
-    low = F.lower("text")
-    uses = (F.length(low) - F.length(F.replace(low, F.col("context"), F.lit("")))) / F.length("context")
-    idle = (texts_of(docs, used).groupBy("context").agg(F.sum(F.greatest(uses - F.col("n"), F.lit(0.0))).alias("idle")))
-    edges = edges.join(idle, "context").checkpoint()
-    scores = edges.select("value", F.col("seed").cast("double").alias("score")).groupBy("value").agg(
-        F.max("score").alias("score"))
+    """Per document its ``seeds``, the spans of known forms."""
+    return docs.select("doc_id", known_forms(F.coalesce("text", F.lit(""))).alias("seeds"))
+
+
+def _split_words(text: Column) -> Column:
+    """Lower-case words, with an empty one at either end."""
+    return F.split(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), BETWEEN, -1)
+
+
+def _context(before: Column) -> Column:
+    """The two words before the word that begins at the end of ``before``."""
+    words = F.split(F.concat(F.lit(" "), F.lower(before)), BETWEEN, -1)
+    return bound(words, lambda w: F.concat_ws(" ", F.get(w, F.size(w) - 3), F.get(w, F.size(w) - 2)))
+
+
+def _uses(docs: DataFrame) -> DataFrame:
+    """Every word of every text with the two words before it (``context``)."""
+    placed = bound(_split_words(F.col("text")), lambda w: F.transform(w, lambda x, i: F.struct(
+        F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1)).alias("context"), x.alias("word"))))
+    return docs.select("doc_id", F.explode(placed).alias("u")).select("doc_id", "u.*").where("word != ''")
+
+
+def _sent(few: DataFrame) -> DataFrame:
+    """A checkpointed table for a join with all words: broadcast if it is small."""
+    return F.broadcast(few) if few.count() <= SENT else few
+
+
+def confident_patterns(found: DataFrame, docs: DataFrame, rounds: int = ROUNDS) -> tuple[DataFrame, DataFrame]:
+    """Patterns that announce personal data, and the words after all patterns.
+
+    A word counts fully if it is a seed, else as much as the other patterns before it
+    do, so that no pattern confirms itself.  The confidence of a pattern is the mean over
+    all its uses in the corpus, those in texts without personal data included.  Returns (context, confidence) and
+    (context, word, n, seed)."""
+    seeds = (found.select(F.explode("seeds").alias("s"))
+             .select(_context(F.col("s.before")).alias("context"), F.lower(F.regexp_extract("s.value", r"^\+?(\S+)", 1)).alias("word"),
+                     F.lower("s.value").alias("value"))
+             .where(F.col("context").rlike(PATTERN) & (F.length("context") <= PATTERN_CHARS)).distinct().checkpoint())
+    rich = seeds.groupBy("context").agg(F.count_distinct("value").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
+    rich = rich.select("context").checkpoint()
+    known = seeds.select("context", "word").distinct().withColumn("seed", F.lit(1.0))
+    edges = (_uses(docs).join(_sent(rich), "context").groupBy("context", "word").agg(F.count(F.lit(1)).alias("n"))
+             .join(known, ["context", "word"], "left").fillna(0.0, ["seed"]).checkpoint())
+    scored = edges.withColumn("score", F.col("seed"))
     for step in range(rounds):
-        patterns = (edges.join(scores, "value").groupBy("context")
-                    .agg((F.sum("score") / (F.count(F.lit(1)) + F.max("idle"))).alias("confidence")))
+        patterns = scored.groupBy("context").agg((F.sum(F.col("n") * F.col("score")) / F.sum("n")).alias("confidence"))
         if step < rounds - 1:
-            scores = (edges.join(patterns, "context").groupBy("value")
-                      .agg(F.greatest(F.max("seed"), F.max("confidence")).alias("score")))
-    return patterns.where(F.col("confidence") >= CONFIDENCE)
+            edge = edges.join(patterns, "context").withColumn("part", F.col("n") * F.col("confidence"))
+            words = edge.groupBy("word").agg(F.sum("part").alias("parts"), F.sum("n").alias("uses"))
+            scored = edge.join(words, "word").withColumn("score", F.greatest("seed", (F.col("parts") - F.col("part")) / F.col("uses")))
+    return patterns.where(F.col("confidence") >= CONFIDENCE), edges
+
+
+def discovered(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Identifiers without a known form, as (context, word): they follow a confident
+    pattern, and at least half of all their uses do."""
+    patterns, edges = confident_patterns(found, docs)
+    after = edges.where("seed = 0").join(patterns.select("context"), "context").select("context", "word", "n").checkpoint()
+    if after.isEmpty():
+        return after.select("context", "word")
+    candidates = after.groupBy("word").agg(F.sum("n").alias("here")).checkpoint()
+    everywhere = _uses(docs).join(_sent(candidates), "word").groupBy("word", "here").agg(F.count(F.lit(1)).alias("n"))
+    return after.join(everywhere.where("2 * here >= n").select("word"), "word").select("context", "word").checkpoint()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -114,10 +146,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     spans; an empty table gives no rows."""
     checkpoint_dir(docs.sparkSession)
     found = occurrences(docs).checkpoint()
-    patterns = confident_patterns(found, docs).select("context")
-    added = (found.select("doc_id", F.explode("others").alias("s"))
-             .withColumn("context", F.lower(F.regexp_extract("s.before", CONTEXT, 1))).join(patterns, "context")
-             .groupBy("doc_id").agg(F.collect_set("s").alias("added")))
+    unseen = discovered(found, docs)
+    if unseen.isEmpty():
+        return found.select("doc_id", F.col("seeds").alias("spans"))
+    unseen = _sent(unseen)
+    holders = _uses(docs).join(unseen, ["context", "word"]).select("doc_id").distinct()
+    words = F.explode(matches(F.col("text"), WORD, 4, "id", lambda s: F.lit(True)))
+    added = (texts_of(docs, holders).select("doc_id", words.alias("s"))
+             .select("doc_id", "s", _context(F.col("s.before")).alias("context"), F.lower("s.value").alias("word"))
+             .join(unseen, ["context", "word"]).groupBy("doc_id").agg(F.collect_set("s").alias("added")))
     apart = F.filter("added", lambda o: ~F.exists("seeds", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
     return (found.join(added, "doc_id", "left")
             .select("doc_id", F.when(F.col("added").isNull(), F.col("seeds")).otherwise(F.concat("seeds", apart)).alias("spans")))
