@@ -22,6 +22,8 @@ KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 #: A pattern needs this many different seeds and this confidence.
 LEAST_SEEDS = 5
+#: Words that seeds follow by chance are no pattern: this share of all their uses must come before seeds.
+LEAST_SHARE = 0.2
 CONFIDENCE = 0.6
 
 # A match begins where its run of characters does, or where the last match ended.
@@ -114,6 +116,8 @@ def confident_patterns(found: DataFrame, docs: DataFrame, rounds: int = ROUNDS)
     known = seeds.select("context", "word").distinct().withColumn("seed", F.lit(1.0))
     edges = (_uses(docs).join(_sent(rich), "context").groupBy("context", "word").agg(F.count(F.lit(1)).alias("n"))
              .join(known, ["context", "word"], "left").fillna(0.0, ["seed"]).checkpoint())
+    share = edges.groupBy("context").agg((F.sum(F.col("n") * F.col("seed")) / F.sum("n")).alias("share"))
+    edges = edges.join(share.where(F.col("share") >= LEAST_SHARE).select("context"), "context").checkpoint()
     scored = edges.withColumn("score", F.col("seed"))
     for step in range(rounds):
         patterns = scored.groupBy("context").agg((F.sum(F.col("n") * F.col("score")) / F.sum("n")).alias("confidence"))
