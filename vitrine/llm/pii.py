@@ -114,10 +114,10 @@ def confident_patterns(found: DataFrame, docs: DataFrame, rounds: int = ROUNDS)
     rich = seeds.groupBy("context").agg(F.count_distinct("value").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
     rich = rich.select("context").checkpoint()
     known = seeds.select("context", "word").distinct().withColumn("seed", F.lit(1.0))
-    edges = (_uses(docs).join(_sent(rich), "context").groupBy("context", "word").agg(F.count(F.lit(1)).alias("n"))
+    edges = (_uses(docs).join(_sent(rich), "context", "left_semi").groupBy("context", "word").agg(F.count(F.lit(1)).alias("n"))
              .join(known, ["context", "word"], "left").fillna(0.0, ["seed"]).checkpoint())
     share = edges.groupBy("context").agg((F.sum(F.col("n") * F.col("seed")) / F.sum("n")).alias("share"))
-    edges = edges.join(share.where(F.col("share") >= LEAST_SHARE).select("context"), "context").checkpoint()
+    edges = edges.join(share.where(F.col("share") >= LEAST_SHARE), "context", "left_semi").checkpoint()
     scored = edges.withColumn("score", F.col("seed"))
     for step in range(rounds):
         patterns = scored.groupBy("context").agg((F.sum(F.col("n") * F.col("score")) / F.sum("n")).alias("confidence"))
@@ -132,7 +132,7 @@ def discovered(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Identifiers without a known form, as (context, word): they follow a confident
     pattern, and at least half of all their uses do."""
     patterns, edges = confident_patterns(found, docs)
-    after = edges.where("seed = 0").join(patterns.select("context"), "context").select("context", "word", "n").checkpoint()
+    after = edges.where("seed = 0").join(patterns, "context", "left_semi").select("context", "word", "n").checkpoint()
     if after.isEmpty():
         return after.select("context", "word")
     candidates = after.groupBy("word").agg(F.sum("n").alias("here")).checkpoint()
@@ -154,7 +154,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     if unseen.isEmpty():
         return found.select("doc_id", F.col("seeds").alias("spans"))
     unseen = _sent(unseen)
-    holders = _uses(docs).join(unseen, ["context", "word"]).select("doc_id").distinct()
+    holders = _uses(docs).join(unseen, ["context", "word"], "left_semi").select("doc_id").distinct()
     words = F.explode(matches(F.col("text"), WORD, 4, "id", lambda s: F.lit(True)))
     added = (texts_of(docs, holders).select("doc_id", words.alias("s"))
              .select("doc_id", "s", _context(F.col("s.before")).alias("context"), F.lower("s.value").alias("word"))
