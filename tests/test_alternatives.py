@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+from vitrine.operators import alternatives
 from vitrine.operators.spelling import brand_misspellings
 from vitrine.plans import catalogue_jobs as J
 
@@ -31,6 +32,23 @@ def test_alternatives_equal_brute_force(spark, data_root, odd_dir):
             assert len(named) == len(rows) and all(scores[k] == j for k, j in named.items())
 
 
+def test_blocks_hand_on_only_their_best(spark, monkeypatch):
+    """Made-up sets that all share a piece: every pair counts, yet each block
+    of offered sets passes on k pairs per asking set at most."""
+    monkeypatch.setattr(alternatives, "ASKING_BLOCK", 10)
+    monkeypatch.setattr(alternatives, "OFFERED_BLOCK", 100)
+    rng = random.Random(5)
+    sets = {i: {0} | set(rng.sample(range(1, 40), rng.randint(4, 9))) for i in range(430)}
+    table = spark.createDataFrame([(i, "Serum", sorted(s)) for i, s in sets.items()], "id long, label string, codes array<long>")
+    found = alternatives.most_similar(table.where("id < 30"), table.where("id >= 30"), 3)
+    got = defaultdict(list)
+    for r in found.orderBy("a", "rang").collect():
+        got[r.a].append((-r.jaccard, r.b))
+    assert got == {a: sorted((-len(sets[a] & sets[b]) / len(sets[a] | sets[b]), b) for b in range(30, 430))[:3] for a in range(30)}
+    pairs = alternatives.most_similar(table.where("id < 30"), table.where("id >= 30"), 1000)
+    assert pairs.count() == 30 * 400
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
