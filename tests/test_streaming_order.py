@@ -84,3 +84,15 @@ def test_unlogged_files_large_prices_and_unfinished_batches(spark, tmp_path):
     assert cs.read_table(spark, f"{out}/catalogue", "staging").count() == 3
     assert stats().nb_produits == 3 and stats().prix_moyen > 3e16
     assert cs.read_keyed(spark, f"{out}/current_prices", ["brand", "name"]).count() == 3
+
+
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    """Made-up small files: the number of micro-batches follows their size."""
+    landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    for i in range(6):
+        _land(spark, landing, f"f{i}", [_line(i, 2, f"n{i}")], 1_700_000_000 + i)
+    cs.load_all(spark, landing, spark.createDataFrame([], FEED_FILES_SCHEMA), out, ckpt)
+    assert cs.read_table(spark, f"{out}/catalogue", "staging").count() == 6
+    for table in ("catalogue", "category_stats", "current_prices"):
+        assert spark.read.parquet(f"{out}/{table}/finished").count() == 1

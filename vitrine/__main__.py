@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("feed_files", help="Parquet delivery log")
     st.add_argument("out_dir")
     st.add_argument("--checkpoint", required=True)
-    st.add_argument("--files-per-batch", type=int, default=4)
+    st.add_argument("--files-per-batch", type=int, default=None, help="instead of batches by size")
     args = parser.parse_args(argv)
 
     if args.cmd == "jobs":

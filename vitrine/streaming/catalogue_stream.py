@@ -32,13 +32,16 @@ from vitrine.sources.catalogue import feed_lines
 ALLOWED_LATENESS = "45 days"
 #: Files that the delivery log does not list yet come last in their batch.
 UNLOGGED = "9999-01-01"
+#: Landed files are read in micro-batches of about this size.  Each has a fixed
+#: cost, so their number should follow the amount of data, not of files.
+BATCH_BYTES = 1 << 30
 
 
-def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 4) -> DataFrame:
-    """Arriving catalogue files, oldest first, a few files per micro-batch."""
-    return (spark.readStream.schema(CATALOGUE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Arriving catalogue files, oldest first, up to ``BATCH_BYTES`` per
+    micro-batch or, when given, a fixed number of files."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(CATALOGUE_SCHEMA).option(*limit).parquet(landing_dir)
 
 
 def read_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
@@ -92,7 +95,7 @@ def quarantine_rows(arrived: DataFrame) -> DataFrame:
 
 
 def start_load(spark: SparkSession, landing_dir: str, feed_files: DataFrame,
-               out_dir: str, checkpoint: str, files_per_batch: int = 4) -> StreamingQuery:
+               out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Load landed files into the tables ``staging`` and ``quarantine`` of
     ``out_dir``, each line once.  ``arrivals`` remembers what has arrived."""
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -147,7 +150,7 @@ def daily_listings_stream(spark: SparkSession, load_dir: str, out_dir: str, chec
 
 
 def current_prices_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                          files_per_batch: int = 4) -> StreamingQuery:
+                          files_per_batch: int | None = None) -> StreamingQuery:
     """Latest valid observation per (brand, name), keyed by both.  Positions
     already seen are dropped by a stateful de-duplication, so replaying a file
     changes nothing; the latest row and count per product live in state."""
@@ -170,7 +173,7 @@ def finish(query: StreamingQuery) -> None:
 
 
 def load_all(spark: SparkSession, landing_dir: str, feed_files: DataFrame, out_dir: str,
-             checkpoint: str, files_per_batch: int = 4) -> None:
+             checkpoint: str, files_per_batch: int | None = None) -> None:
     """Load newly landed files, then bring all running results up to date:
     ``catalogue``, ``category_stats``, ``daily_listings`` and ``current_prices``
     under ``out_dir``."""
