@@ -363,3 +363,16 @@ def test_empty_tables_give_empty_results(spark):
                    pii.personal_data_report(docs), quality_rules.judge_quality(docs), toxicity.toxicity(docs, model),
                    quality_network.quality_scores(docs, quality_network.ByteNetwork())):
         assert result.count() == 0
+
+
+def test_toxicity_fits_in_little_memory():
+    """Made-up texts: features are counted part by part, never held for all texts at once."""
+    import tracemalloc
+    rng = np.random.default_rng(4)
+    texts = pa.array([" ".join(f"word{n}" for n in rng.integers(0, 3000, 900)) + " vile" * (i % 4 == 0) for i in range(1500)])
+    toxicity.fit(texts.slice(0, 4), np.array([1, 0, 0, 0]))  # fills tables kept per process
+    tracemalloc.start()
+    model = toxicity.fit(texts, (np.arange(1500) % 4 == 0).astype(np.int64), steps=20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.terms) and peak < 20e6
