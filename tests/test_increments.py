@@ -1,12 +1,14 @@
 """The warehouse kept up to date by deltas equals one built from all lines."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators import clean, features, star
 from vitrine.plans import catalogue_jobs as J
 from vitrine.plans import increments
-from vitrine.session import fresh_dir
+from vitrine.session import fresh_dir, stored_rows
 
 
 def bags(built):
@@ -82,3 +84,13 @@ def test_withdrawn_source(spark, odd_dir):
                      for x in (lines, lines.join(gone, "file_id", "left_anti")))
     assert {(r.file_id, r.line_no, r.changement) for r in changes} == {(*p, "retiree") for p in before - after} | {
         (*p, "revenue") for p in after - before}
+
+
+def test_stored_rows_stay_and_take_little_space(spark):
+    """Made-up rows with long texts: computed once, kept compressed by column."""
+    rows = spark.range(2000).selectExpr("id", "rand() AS r", "repeat('Aqua, Glycerin, ', 50) AS text", "CAST(NULL AS string) AS none")
+    kept = stored_rows(rows)
+    assert kept.schema.names == rows.schema.names and kept.count() == 2000
+    assert kept.agg({"r": "sum"}).first()[0] == kept.agg({"r": "sum"}).first()[0]
+    folder = os.path.dirname(kept.inputFiles()[0]).removeprefix("file:").replace("//", "/")
+    assert sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder)) < 200_000

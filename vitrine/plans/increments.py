@@ -28,7 +28,7 @@ from vitrine.functions.ordering import dense_ids
 from vitrine.functions.positions import pack_position, unpack_file_id, unpack_line_no
 from vitrine.operators import clean, features, star
 from vitrine.schemas import POSITION
-from vitrine.session import checkpoint_dir
+from vitrine.session import checkpoint_dir, stored_rows
 from vitrine.sources.batches import read_batches, read_if_written, write_batch
 
 
@@ -57,8 +57,7 @@ def _unless_later(spark: SparkSession, root: str, rows: DataFrame, taken: str, k
 
 
 def _valid_lines(lines: DataFrame) -> DataFrame:
-    """Every valid line, enriched, with the digest of its listing."""
-    lines = clean.distinct_lines(lines)
+    """Every valid line, enriched, with the digest of its listing; copies are kept."""
     valid = clean.normalise(lines.withColumn("listing", clean.listing_digest(lines)).where(clean.has_keys()))
     return features.enrich(clean.filter_rating_range(clean.filter_positive_price(valid)))
 
@@ -111,8 +110,10 @@ def apply_batch(spark: SparkSession, root: str, lines: DataFrame) -> int:
     A listing that is already stored gives its place to an equal line with a
     smaller position, however late that arrives.  Returns the run's number."""
     checkpoint_dir(spark)
-    valid = _valid_lines(lines).checkpoint()
-    arrived = valid.groupBy("listing").agg(F.min(pack_position()).alias("_now"))
+    # Long texts are moved once, for the rows that go in; all else needs only digests and positions.
+    valid = _valid_lines(lines)
+    heads = stored_rows(valid.select("listing", *POSITION, "observed_at").distinct())
+    arrived = heads.groupBy("listing").agg(F.min(pack_position()).alias("_now"))
     known = read_batches(spark, root, "lines")
     if known is None:
         changed = arrived.withColumn("_before", F.lit(None).cast("decimal(38,0)"))
@@ -122,12 +123,12 @@ def apply_batch(spark: SparkSession, root: str, lines: DataFrame) -> int:
                   .agg(F.min(pack_position()).alias("_before")))
         changed = arrived.join(before, "listing", "left").where("_before IS NULL OR _now < _before")
     changed = changed.select(unpack_file_id("_now").alias("file_id"), unpack_line_no("_now").alias("line_no"), "_before").checkpoint()
-    rows = valid.join(changed, POSITION).checkpoint()
+    rows = stored_rows(valid.drop("listing").join(changed, POSITION).distinct())
     retired = changed.where("_before IS NOT NULL").select(
         unpack_file_id("_before").alias("file_id"), unpack_line_no("_before").alias("line_no"))
     # A replaced listing has the same brand, price and rating: only new ones change the sums.
     return _commit(spark, root, star.staging_table(rows), retired, _brand_sums(rows.where("_before IS NULL"), 1),
-                   lines=valid.select("listing", *POSITION, "observed_at"))
+                   lines=heads)
 
 
 def withdraw_files(spark: SparkSession, root: str, files: DataFrame) -> int:
@@ -145,7 +146,7 @@ def withdraw_files(spark: SparkSession, root: str, files: DataFrame) -> int:
                .agg(F.min(place).alias("_before"), F.min(F.when(F.col("_gone").isNull(), place)).alias("_now"))
                .where("_now IS NULL OR _before.file_id != _now.file_id OR _before.line_no != _now.line_no")
                .select("_before.file_id", "_before.line_no", "_now").checkpoint())
-    rows = current_tables(spark, root).stg_produits.join(changed, POSITION).checkpoint()
+    rows = stored_rows(current_tables(spark, root).stg_produits.join(changed, POSITION))
     moved = rows.where("_now IS NOT NULL").withColumns({c: F.col(f"_now.{c}") for c in (*POSITION, "observed_at")})
     return _commit(spark, root, star.staging_table(moved), changed.select(*POSITION),
                    _brand_sums(rows.where("_now IS NULL"), -1), withdrawn=files.select("file_id"))
