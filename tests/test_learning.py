@@ -43,3 +43,19 @@ def test_clusters_cover_every_row(cleaned):
     assert out.select("file_id", "line_no").distinct().count() == cleaned.select(
         "file_id", "line_no").distinct().count()
     assert out.select("cluster").distinct().count() == learning.CLUSTERS
+
+
+@pytest.mark.parametrize("learn", [learning.category_from_name, learning.price_rating_clusters])
+def test_catalogue_is_cleaned_once(spark, learn):
+    """Made-up products: training passes over them often, but computes them once."""
+    rows = [(1, i, "Brand", f"{'cream serum mask'.split()[i % 3]} of day", "CSM"[i % 3], 10.0 + i % 7, 3.0 + i % 3) for i in range(200)]
+    given = spark.createDataFrame(rows, "file_id long, line_no long, brand string, name string, label string, price double, rank double")
+    seen = spark.sparkContext.accumulator(0)
+
+    def passing(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    assert learn(given.mapInArrow(passing, given.schema)).count() > 0
+    assert seen.value == 200
