@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import clean, features, star
 from vitrine.plans import catalogue_jobs as J
 from vitrine.plans import increments
-from vitrine.session import fresh_dir, stored_rows
+from vitrine.session import checkpoint_dir, fresh_dir, stored_rows
 
 
 def bags(built):
@@ -86,6 +86,15 @@ def test_withdrawn_source(spark, odd_dir):
         (*p, "revenue") for p in after - before}
 
 
+def test_a_run_stores_its_rows_once(spark, small_dir):
+    """What a run adds is written to its table only, with no copy beside it."""
+    copies = lambda: {f for f in os.listdir(checkpoint_dir(spark).removeprefix("file:")) if f.startswith("rows-")}
+    before, root = copies(), fresh_dir(spark, "increments")
+    increments.apply_batch(spark, root, J.lines(spark, small_dir))
+    assert copies() == before
+    assert increments.current_tables(spark, root).stg_produits.columns == star.STAGING_COLUMNS
+
+
 def test_stored_rows_stay_and_take_little_space(spark):
     """Made-up rows with long texts: computed once, kept compressed by column."""
     rows = spark.range(2000).selectExpr("id", "rand() AS r", "repeat('Aqua, Glycerin, ', 50) AS text", "CAST(NULL AS string) AS none")

@@ -10,6 +10,7 @@ before, reads no earlier file and copies no earlier row:
 * ``brand_sums``: what a run changes in the sums behind the brand dimension;
 * ``withdrawn``: files whose lines no longer count;
 * ``dim_marques``, ``dim_categories``: both dimensions as the run left them;
+* ``category_firsts``: the first position of each category as the run left it;
 * ``brand_keys``, ``category_keys``: ids that never change once given.
 
 Running a batch again finds all its lines known and changes nothing.
@@ -29,7 +30,7 @@ from vitrine.functions.positions import pack_position, unpack_file_id, unpack_li
 from vitrine.operators import clean, features, star
 from vitrine.schemas import POSITION
 from vitrine.session import checkpoint_dir, stored_rows
-from vitrine.sources.batches import read_batches, read_if_written, write_batch
+from vitrine.sources.batches import new_attempt, read_batches, read_if_written, write_batch, write_rows
 
 
 def month_of(when: Column) -> Column:
@@ -58,7 +59,8 @@ def _unless_later(spark: SparkSession, root: str, rows: DataFrame, taken: str, k
 
 def _valid_lines(lines: DataFrame) -> DataFrame:
     """Every valid line, enriched, with the digest of its listing; copies are kept."""
-    valid = clean.normalise(lines.withColumn("listing", clean.listing_digest(lines)).where(clean.has_keys()))
+    digest = F.unhex(clean.listing_digest(lines))  # half as long as its text, and moved often
+    valid = clean.normalise(lines.withColumn("listing", digest).where(clean.has_keys()))
     return features.enrich(clean.filter_rating_range(clean.filter_positive_price(valid)))
 
 
@@ -86,20 +88,29 @@ def _new_keys(texts: DataFrame, order: Column, given: DataFrame | None, text: st
     return dense_ids(texts, [order], key).select(text, (F.col(key) + last).alias(key))
 
 
-def _commit(spark: SparkSession, root: str, added: DataFrame, retired: DataFrame, sums: DataFrame, **more: DataFrame) -> int:
-    """Store a run's changes with both dimensions as they leave them."""
+def _next_run(spark: SparkSession, root: str) -> int:
     done = read_if_written(spark, f"{root}/finished")
-    number = 0 if done is None else done.agg(F.max("batch")).first()[0] + 1
-    before = current_tables(spark, root)
-    staging = added if before is None else before.stg_produits.join(retired, POSITION, "left_anti").unionByName(added)
+    return 0 if done is None else done.agg(F.max("batch")).first()[0] + 1
+
+
+def _first_positions(staging: DataFrame) -> DataFrame:
+    return staging.groupBy(F.col("label").alias("categorie")).agg(F.min(pack_position()).alias("_first"))
+
+
+def _commit(spark: SparkSession, root: str, number: int, attempt: str, added: DataFrame, retired: DataFrame, sums: DataFrame,
+            firsts: DataFrame, **more: DataFrame) -> int:
+    """Store a run's changes with both dimensions as they leave them.  ``added``
+    is stored already; ``firsts`` has the first position of each category."""
     given, all_sums = (read_batches(spark, root, t) for t in ("brand_keys", "brand_sums"))
+    keep = lambda table, rows: write_rows(spark, root, number, attempt, table, rows)
+    sums, firsts = keep("brand_sums", sums), keep("category_firsts", firsts)
     all_sums = sums if all_sums is None else all_sums.drop("batch").unionByName(sums)
-    labels = added.groupBy(F.col("label").alias("categorie")).agg(F.min(pack_position()).alias("_first"))
     write_batch(
-        spark, root, number, added=added, retired=retired, brand_sums=sums, dim_marques=_brand_dimension(all_sums),
-        dim_categories=star.category_dimension(staging),
+        spark, root, number, attempt, retired=retired, dim_marques=_brand_dimension(all_sums),
+        dim_categories=dense_ids(firsts, [F.col("_first")], "categorie_id").select("categorie", "categorie_id"),
         brand_keys=_new_keys(sums.select("marque"), F.col("marque"), given, "marque", "marque_id"),
-        category_keys=_new_keys(labels, F.col("_first"), read_batches(spark, root, "category_keys"), "categorie", "categorie_id"),
+        category_keys=_new_keys(_first_positions(added), F.col("_first"), read_batches(spark, root, "category_keys"),
+                                "categorie", "categorie_id"),
         **more)
     return number
 
@@ -110,25 +121,34 @@ def apply_batch(spark: SparkSession, root: str, lines: DataFrame) -> int:
     A listing that is already stored gives its place to an equal line with a
     smaller position, however late that arrives.  Returns the run's number."""
     checkpoint_dir(spark)
+    number, attempt, before = _next_run(spark, root), new_attempt(), current_tables(spark, root)
+    known, firsts = (read_batches(spark, root, t) for t in ("lines", "category_firsts"))
+    keep = lambda table, rows: write_rows(spark, root, number, attempt, table, rows)
     # Long texts are moved once, for the rows that go in; all else needs only digests and positions.
     valid = _valid_lines(lines)
-    heads = stored_rows(valid.select("listing", *POSITION, "observed_at").distinct())
-    arrived = heads.groupBy("listing").agg(F.min(pack_position()).alias("_now"))
-    known = read_batches(spark, root, "lines")
+    heads = keep("lines", valid.select("listing", *POSITION, "observed_at").distinct()
+                 .withColumn("listing", F.lower(F.hex("listing"))))
+    arrived = heads.groupBy(F.unhex("listing").alias("listing")).agg(F.min(pack_position()).alias("_now"))
     if known is None:
         changed = arrived.withColumn("_before", F.lit(None).cast("decimal(38,0)"))
     else:
-        known = _unless_later(spark, root, known, "withdrawn", ["file_id"])
-        before = (known.join(arrived, "listing", "left_semi").groupBy("listing")
-                  .agg(F.min(pack_position()).alias("_before")))
-        changed = arrived.join(before, "listing", "left").where("_before IS NULL OR _now < _before")
+        known = _unless_later(spark, root, known, "withdrawn", ["file_id"]).withColumn("listing", F.unhex("listing"))
+        earlier = (known.join(arrived, "listing", "left_semi").groupBy("listing")
+                   .agg(F.min(pack_position()).alias("_before")))
+        changed = arrived.join(earlier, "listing", "left").where("_before IS NULL OR _now < _before")
     changed = changed.select(unpack_file_id("_now").alias("file_id"), unpack_line_no("_now").alias("line_no"), "_before").checkpoint()
-    rows = stored_rows(valid.drop("listing").join(changed, POSITION).distinct())
+    rows = valid.drop("listing").join(changed, POSITION).distinct()
+    added = keep("added", rows.select(*star.staging_table(rows).columns, F.col("_before").isNull().alias("is_new")))
     retired = changed.where("_before IS NOT NULL").select(
         unpack_file_id("_before").alias("file_id"), unpack_line_no("_before").alias("line_no"))
+    # A line only gives way to an equal one before it, so a category's first position never rises.
+    firsts_now = _first_positions(added)
+    if before is not None:
+        last = (_first_positions(before.stg_produits) if firsts is None
+                else firsts.where(F.col("batch") == number - 1).drop("batch"))
+        firsts_now = last.unionByName(firsts_now).groupBy("categorie").agg(F.min("_first").alias("_first"))
     # A replaced listing has the same brand, price and rating: only new ones change the sums.
-    return _commit(spark, root, star.staging_table(rows), retired, _brand_sums(rows.where("_before IS NULL"), 1),
-                   lines=heads)
+    return _commit(spark, root, number, attempt, added, retired, _brand_sums(added.where("is_new"), 1), firsts_now)
 
 
 def withdraw_files(spark: SparkSession, root: str, files: DataFrame) -> int:
@@ -148,8 +168,11 @@ def withdraw_files(spark: SparkSession, root: str, files: DataFrame) -> int:
                .select("_before.file_id", "_before.line_no", "_now").checkpoint())
     rows = stored_rows(current_tables(spark, root).stg_produits.join(changed, POSITION))
     moved = rows.where("_now IS NOT NULL").withColumns({c: F.col(f"_now.{c}") for c in (*POSITION, "observed_at")})
-    return _commit(spark, root, star.staging_table(moved), changed.select(*POSITION),
-                   _brand_sums(rows.where("_now IS NULL"), -1), withdrawn=files.select("file_id"))
+    number, attempt, before = _next_run(spark, root), new_attempt(), current_tables(spark, root).stg_produits
+    added = write_rows(spark, root, number, attempt, "added", star.staging_table(moved))
+    staging = before.select("label", *POSITION).join(changed, POSITION, "left_anti").unionByName(added.select("label", *POSITION))
+    return _commit(spark, root, number, attempt, added, changed.select(*POSITION), _brand_sums(rows.where("_now IS NULL"), -1),
+                   _first_positions(staging), withdrawn=files.select("file_id"))
 
 
 def current_tables(spark: SparkSession, root: str) -> star.Star | None:
@@ -161,7 +184,7 @@ def current_tables(spark: SparkSession, root: str) -> star.Star | None:
     added = read_batches(spark, root, "added")
     if added is None:
         return None
-    staging = _unless_later(spark, root, added, "retired", POSITION).drop("batch")
+    staging = _unless_later(spark, root, added, "retired", POSITION).drop("batch", "is_new")
     last = read_if_written(spark, f"{root}/finished").agg(F.max("batch")).first()[0]
     dimension = lambda t: read_batches(spark, root, t).where(F.col("batch") == last).drop("batch")
     return star.Star(staging, dimension("dim_marques"), dimension("dim_categories"), star.product_fact(staging))
