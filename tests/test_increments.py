@@ -103,3 +103,9 @@ def test_stored_rows_stay_and_take_little_space(spark):
     assert kept.agg({"r": "sum"}).first()[0] == kept.agg({"r": "sum"}).first()[0]
     folder = os.path.dirname(kept.inputFiles()[0]).removeprefix("file:").replace("//", "/")
     assert sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder)) < 200_000
+
+
+def test_tables_of_a_run_are_stored_with_strong_compression(spark):
+    """Made-up digests: their letters take half a byte each."""
+    kept = stored_rows(spark.range(20_000).selectExpr("sha2(CAST(id AS string), 256) AS digest").repartition(1))
+    assert os.path.getsize(kept.inputFiles()[0].removeprefix("file:").replace("//", "/")) < 20_000 * 64 * 0.7
