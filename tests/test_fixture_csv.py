@@ -6,6 +6,7 @@ import pytest
 from vitrine.operators import clean, features, models, profile, reports, star
 from vitrine.plans.jobs import MissingColumnsError, passed, refresh_csv
 from vitrine.sources import feed_lines, read_catalogue_csv
+from vitrine.sources.catalogue import read_csv_records
 
 CSV = '''Label,Brand,Name,Price,Rank,Ingredients,Combination,Dry,Normal,Oily,Sensitive
 Serum,Beta,p01,14.5,4.0,"a, b, c",1,1,1,1,1
@@ -149,3 +150,10 @@ def test_refresh_without_a_column_touches_no_table(spark, tmp_path):
     with pytest.raises(MissingColumnsError):
         refresh_csv(spark, str(tmp_path))
     assert spark.table("staging.stg_produits").inputFiles() == before
+
+
+def test_csv_text_is_moved_only_once(spark, tmp_path):
+    """Records are cut into fields after they were put in order, not before."""
+    (tmp_path / "catalogue_1.csv").write_text(CSV)
+    plan = read_csv_records(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "regexp_extract_all" not in plan[plan.index("Exchange"):]

@@ -84,7 +84,7 @@ def refresh_csv(spark: SparkSession, folder: str, root: str | None = None,
     parsed = os.path.join(wh.root, "_runs", uuid.uuid4().hex)
     records = read_csv_records(spark, folder).withColumn("observed_at", F.lit(None).cast("timestamp"))
     absent = F.when(F.col("line_no") == 1, F.array_except(F.lit(FEED_COLUMNS), "header"))
-    named_fields(records.withColumn("absent", absent), "_corrupt_record", "absent").write.parquet(f"{parsed}/csv_lines")
+    named_fields(records.withColumn("absent", absent), "_corrupt_record", "absent").write.option("compression", "zstd").parquet(f"{parsed}/csv_lines")
     every = spark.read.parquet(f"{parsed}/csv_lines")
     headers, lines = every.where("line_no = 1"), every.where("line_no > 1").drop("absent")
     common = headers.agg(*[F.count_if(~F.array_contains("absent", c)).alias(c) for c in FEED_COLUMNS]).first()
