@@ -198,6 +198,16 @@ def test_any_token_after_a_confident_context_is_found(spark):
     assert all(s.startswith("email:") and "id" not in s for s in spans[:8] + spans[19:-1])
 
 
+def test_common_words_before_seeds_are_no_possible_pattern(spark):
+    """Made-up people.  Every text has "on the", which a few addresses follow by chance."""
+    texts = [f"cat {i} sat on the mat and on the bed" for i in range(2000)]
+    texts += [f"on the {n}{n}@mail.test, her login is {n}{n}@mail.test" for n in "abcdefgh"]
+    docs = documents(spark, texts)
+    rich = spark.createDataFrame([("on the", 8), ("login is", 8)], "context string, times long")
+    assert [r.context for r in pii._possible_patterns(rich, docs).collect()] == ["login is"]
+    assert {r.context for r in pii.confident_patterns(pii.occurrences(docs), docs)[0].collect()} == {"login is"}
+
+
 def test_repeated_rows_have_each_identifier_once(spark):
     """Made-up people."""
     texts = [f"their own login is {n}{n}@mail.test now" for n in "abcdefgh"] + ["Their own login is J-4711-S, ok", "login J-4711-S is idle"]
@@ -315,7 +325,7 @@ def test_sidebars_notices_and_comments_go_from_single_pages(source):
 
 
 def test_template_on_few_pages_of_a_large_site_is_removed(spark):
-    rows = [(i, "http://a.test/x", f"<p>text {i}</p>" + "<div class='hint'>Offices are closed</div>" * (i < 10)) for i in range(400)]
+    rows = [(i, "http://a.test/x", f"<p>text {i}</p>" + "<div class='hint'>Offices are closed</div>" * (i < 10)) for i in range(2000)]
     rows += [(1000 + i, "http://b.test/x", f"<div class='top'>Our rules</div><p>page {i % 10}</p>") for i in range(3000)]
     got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {i: f"text {i}" if i < 400 else f"page {i % 10}" for i, *_ in rows}
