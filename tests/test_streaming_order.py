@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from vitrine.schemas import CATALOGUE_SCHEMA, FEED_FILES_SCHEMA
+from vitrine.session import settings
 from vitrine.streaming import catalogue_stream as cs
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -96,3 +97,17 @@ def test_many_small_files_make_one_batch(spark, tmp_path):
     assert cs.read_table(spark, f"{out}/catalogue", "staging").count() == 6
     for table in ("catalogue", "category_stats", "current_prices"):
         assert spark.read.parquet(f"{out}/{table}/finished").count() == 1
+
+
+def test_state_has_as_many_partitions_as_tasks_can_run(spark, tmp_path):
+    """Made-up line: a session set up for large shuffles does not spread a stream's state as far."""
+    landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    _land(spark, landing, "f1", [_line(1, 2, "a")], 1_700_000_000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with settings(spark, {"spark.sql.shuffle.partitions": "23"}):
+        cs.finish(cs.current_prices_stream(spark, landing, out, ckpt))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "23"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    parts = [n for n in os.listdir(f"{ckpt}/state/0") if n.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism

@@ -26,6 +26,7 @@ from vitrine.functions.numbers import mean_round_away
 from vitrine.operators import clean, features
 from vitrine.operators.star import STAGING_COLUMNS
 from vitrine.schemas import CATALOGUE_SCHEMA, POSITION
+from vitrine.session import settings
 from vitrine.sources.batches import is_finished, read_batches, write_batch
 from vitrine.sources.catalogue import feed_lines
 
@@ -35,6 +36,7 @@ UNLOGGED = "9999-01-01"
 #: Landed files are read in micro-batches of about this size.  Each has a fixed
 #: cost, so their number should follow the amount of data, not of files.
 BATCH_BYTES = 1 << 30
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -119,13 +121,23 @@ def _staged_stream(spark: SparkSession, load_dir: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(f"{load_dir}/staging").dropDuplicates(POSITION)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings of a stream with state, which hold from its first start on.
+
+    Every partition of the state is opened and saved in each micro-batch, so there are
+    as many as tasks can run at once; they lie on disk, whatever their size."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+
+
 def _publish_changes(changed: DataFrame, out_dir: str, checkpoint: str, mode: str) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
         if not is_finished(batch.sparkSession, out_dir, batch_id):
             write_batch(batch.sparkSession, out_dir, batch_id, changes=batch)
 
-    return (changed.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-            .foreachBatch(publish).trigger(availableNow=True).start())
+    with settings(changed.sparkSession, _state_settings(changed.sparkSession)):
+        return (changed.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+                .foreachBatch(publish).trigger(availableNow=True).start())
 
 
 def category_stats_stream(spark: SparkSession, load_dir: str, out_dir: str, checkpoint: str) -> StreamingQuery:
