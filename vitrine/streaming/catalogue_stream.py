@@ -26,7 +26,7 @@ from vitrine.functions.numbers import mean_round_away
 from vitrine.operators import clean, features
 from vitrine.operators.star import STAGING_COLUMNS
 from vitrine.schemas import CATALOGUE_SCHEMA, POSITION
-from vitrine.session import settings
+from vitrine.session import settings, stored_rows
 from vitrine.sources.batches import is_finished, read_batches, write_batch
 from vitrine.sources.catalogue import feed_lines
 
@@ -65,7 +65,8 @@ def mark_arrivals(lines: DataFrame, feed_files: DataFrame, earlier: DataFrame |
     ``earlier`` holds file_id, line_no, listing and is_first of all lines that
     arrived before; lines that arrive again are dropped.  Only digests and
     positions are compared with it, never texts."""
-    lines = clean.distinct_lines(lines).withColumn("listing", clean.listing_digest(lines))
+    # Dealt by position once, which also serves both joins with the texts.
+    lines = clean.distinct_lines(lines.repartition(*POSITION)).withColumn("listing", clean.listing_digest(lines))
     if earlier is not None:
         lines = lines.join(earlier.select(*POSITION), POSITION, "left_anti")
     delivered = feed_files.groupBy("file_id").agg(F.min("delivered_at").alias("delivered_at"))
@@ -104,10 +105,10 @@ def start_load(spark: SparkSession, landing_dir: str, feed_files: DataFrame,
         session = batch.sparkSession
         if is_finished(session, out_dir, batch_id):
             return
-        arrived = mark_arrivals(feed_lines(batch), feed_files, read_batches(session, out_dir, "arrivals")).persist()
+        arrived = mark_arrivals(feed_lines(batch), feed_files, read_batches(session, out_dir, "arrivals"))
+        arrived = stored_rows(arrived)
         write_batch(session, out_dir, batch_id, staging=staging_rows(arrived), quarantine=quarantine_rows(arrived),
                      arrivals=arrived.select(*POSITION, "listing", "is_first"))
-        arrived.unpersist()
 
     return (read_landing(spark, landing_dir, files_per_batch).writeStream
             .option("checkpointLocation", checkpoint)
