@@ -126,9 +126,11 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Settings of a stream with state, which hold from its first start on.
 
     Every partition of the state is opened and saved in each micro-batch, so there are
-    as many as tasks can run at once; they lie on disk, whatever their size."""
+    as many as tasks can run at once; they lie on disk, whatever their size.  Old state
+    goes with the next data, not in a micro-batch of its own."""
     return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-            "spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+            "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def _publish_changes(changed: DataFrame, out_dir: str, checkpoint: str, mode: str) -> StreamingQuery:
