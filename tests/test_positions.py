@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions.positions import pack_position, unpack_file_id, unpack_line_no
-from vitrine.operators.clean import clean_lines
+from vitrine.operators.clean import clean_lines, clean_lines_without
 from vitrine.operators.profile import schema_check
 from vitrine.plans.jobs import MissingColumnsError, refresh
 from vitrine.sources.catalogue import feed_lines, read_catalogue_rows
@@ -45,3 +45,13 @@ def test_submitted_settings_survive():
             "print('GOT', s.sparkContext.master, s.conf.get('spark.sql.shuffle.partitions'))")
     out = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=120)
     assert "GOT local[2] 64" in out.stdout, out.stderr[-800:]
+
+
+def test_a_text_left_out_still_tells_listings_apart(spark):
+    """Made-up lines: the text itself is not shuffled, yet each listing keeps its first line."""
+    rows = [(1, i, "Serum", "B", "n", "10", "4.0", text, 1) for i, text in enumerate(["a, b", None, "", "a, b", None, "a, c"])]
+    lines = spark.createDataFrame(rows, "file_id long, line_no long, label string, brand string, name string, price string,"
+                                        " rank string, ingredients string, sensitive long").withColumn("observed_at", F.current_timestamp())
+    narrow = clean_lines_without(lines, "ingredients")
+    assert sorted(r.line_no for r in narrow.collect()) == sorted(r.line_no for r in clean_lines(lines).collect()) == [0, 1, 2, 5]
+    assert "ingredients" not in narrow.columns
