@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from vitrine.operators.similarity import connected_components, product_match_components, similar_sets
+from vitrine.operators.similarity import _candidates, connected_components, product_match_components, similar_sets
 from vitrine.schemas import SKIN_TYPES
 
 BASE = [f"i{k}" for k in range(20)]
@@ -97,3 +97,17 @@ def test_similar_sets_match_brute_force(spark):
         if a._block == b._block and x != y and 10 * len(x & y) >= 9 * len(x | y):
             want[tuple(sorted((name[a.node], name[b.node])))] = len(x & y) / len(x | y)
     assert got == want and len(want) > 30
+
+
+def test_sets_that_share_only_common_pieces_are_not_compared(spark):
+    # Made-up lists of ten pieces, of which a few are in every list; each tenth list has a near copy.
+    rng = random.Random(8)
+    sets = []
+    for i in range(6000):
+        sets.append([f"common{k}" for k in range(7)] + [f"p{rng.randrange(10**9)}" for _ in range(3 + i % 2 * 9)])
+        if i % 10 == 1:
+            sets.append([*sets[-1], "one more"])
+    rows = spark.createDataFrame(list(enumerate(sets)), "node long, _set array<string>").withColumn("_block", F.lit(""))
+    assert similar_sets(rows)[1].count() == 600
+    _, compared = _candidates(rows, rows.select("node"), 0.9)
+    assert compared.count() < 2 * len(sets)
