@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from vitrine.operators import renames
 from vitrine.operators.price_levels import best_levels, lasting_price_levels
 from vitrine.operators.renames import link_renamed_products
 from vitrine.plans import catalogue_jobs as J
@@ -111,3 +112,19 @@ def test_renames_equal_brute_force(spark, data_root, odd_dir, source):
     got = [tuple(r) for r in link_renamed_products(obs, lines).collect()]
     assert len(got) == len(set(got)) and set(got) == expected
     assert expected or source == "odd"
+
+
+def _counted(monkeypatch, module, name):
+    """How many rows each call of a sorting helper gets."""
+    seen, run = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda df, *args: seen.append(df.count()) or run(df, *args))
+    return seen
+
+
+def test_products_without_a_like_list_are_not_sorted(spark, monkeypatch):
+    # Made-up products with lists of their own, and one that returns under a new name.
+    rows = [("A", f"n{i}", "x", EPOCH + dt.timedelta(days=i), 1, i, 1.0, ", ".join(f"i{max(i, 1)}-{k}" for k in range(6))) for i in range(50)]
+    df = spark.createDataFrame(rows, OBSERVED + ", ingredients string")
+    seen = _counted(monkeypatch, renames, "dense_ids")
+    got = link_renamed_products(df.drop("ingredients"), df).collect()
+    assert [(r.ancien_nom, r.nouveau_nom) for r in got] == [("n0", "n1")] and seen == [2]
