@@ -1,6 +1,8 @@
 """CSV feed reading: declared schema, quoting, tokens and over-long rows."""
 
+from vitrine.session import settings
 from vitrine.sources import feed_lines, read_catalogue_csv
+from vitrine.sources.catalogue import read_csv_records
 
 # Made-up feed lines: a quoted line break, doubled quotes, a token and a
 # line with one field too many.
@@ -36,3 +38,18 @@ def test_each_csv_file_has_its_own_layout(spark, tmp_path):
     assert [(r.line_no, r.name, r.brand, r.label, r.price, r.ingredients, r.dry) for r in one] == [
         (2, "", "A", "Serum", "1", "a", None), (3, "q" * 40000 + '"' + "x," * 9000, "A", "Serum", "1", "b", None)]
     assert one[0]._corrupt_record is None and one[1]._corrupt_record.endswith(",b,c")
+
+
+def test_csv_records_are_numbered_where_they_are_read(spark, tmp_path, capsys):
+    # Made-up files that are read in several splits.
+    for file_id in (1, 2):
+        lines = ["Label,Brand,Name", *(f"x,brand {file_id},name {i}" for i in range(2, 3000))]
+        (tmp_path / f"catalogue_{file_id}.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        records = read_csv_records(spark, str(tmp_path), multi_line=False)
+        records.explain("formatted")
+        rows = records.select("file_id", "line_no", "fields", "header").collect()
+    moved = [part for part in capsys.readouterr().out.split("\n\n") if " Exchange\n" in part]
+    assert moved and not any("record#" in part for part in moved)
+    assert len(rows) == 2 * 2999 and {tuple(r.header) for r in rows} == {("label", "brand", "name")}
+    assert all(r.fields[1:] == [f"brand {r.file_id}", f"name {r.line_no}"] for r in rows if r.line_no > 1)

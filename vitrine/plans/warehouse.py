@@ -61,7 +61,7 @@ class Warehouse:
         if not replace and self.exists(layer, table):
             raise TableExistsError(f"table {name} already exists")
         version = os.path.join(self.root, layer, table, f"v-{uuid.uuid4().hex}")
-        df.write.mode("errorifexists").parquet(version)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(version)
         stored = self.spark.read.parquet(version)
         if self.exists(layer, table) and self.spark.table(name).dtypes == stored.dtypes:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
