@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from vitrine.operators import renames
+from vitrine.operators import price_levels, renames
 from vitrine.operators.price_levels import best_levels, lasting_price_levels
 from vitrine.operators.renames import link_renamed_products
 from vitrine.plans import catalogue_jobs as J
@@ -128,3 +128,11 @@ def test_products_without_a_like_list_are_not_sorted(spark, monkeypatch):
     seen = _counted(monkeypatch, renames, "dense_ids")
     got = link_renamed_products(df.drop("ingredients"), df).collect()
     assert [(r.ancien_nom, r.nouveau_nom) for r in got] == [("n0", "n1")] and seen == [2]
+
+
+def test_products_seen_once_are_not_sorted(spark, monkeypatch):
+    # Made-up products, of which one is seen twice.
+    rows = [("A", f"n{max(i, 1)}", "x", EPOCH, 1, i, 5.0) for i in range(50)]
+    seen = _counted(monkeypatch, price_levels, "with_sorted_position")
+    got = lasting_price_levels(spark.createDataFrame(rows, OBSERVED)).collect()
+    assert [(r.name, r.nb_observations) for r in got] == [("n1", 2)] and seen[0] == 2
